@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantwise.operators import approx, audits, checks, constraints, hierarchy, lookups, reports
+from grantwise.operators.commands import access as _access
+from grantwise.operators.commands import catalog as _catalog
+from grantwise.operators.commands import organization as _org
 from grantwise.operators.search import search_resources as _search
 from grantwise.sources.tables import load_requests, load_tables
 
@@ -193,3 +196,137 @@ def approx_grant_count_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, path: str) -> DataFrame:
     return constraints.check_constraints(load_tables(spark, path))
+
+
+# Command batches: each job decides the feed's requests of one command
+# against the stored tables and returns the outcome rows.  The new tables
+# and audit rows are on the CommandResult returned by ``run_command``.
+
+
+COMMAND_JOBS = {
+    "grant_resource_access": _access.grant_resource_access,
+    "revoke_resource_access": _access.revoke_resource_access,
+    "revoke_granted_access": _access.revoke_granted_access,
+    "add_access_restriction": _access.add_access_restriction,
+    "remove_access_restriction": _access.remove_access_restriction,
+    "restrict_access": _access.restrict_access,
+    "update_access_setting": _access.update_access_setting,
+    "create_resource_version": _catalog.create_resource_version,
+    "add_resource_category": _catalog.add_resource_category,
+    "remove_resource_category": _catalog.remove_resource_category,
+    "add_tag_to_resource": _catalog.add_tag_to_resource,
+    "create_tag": _catalog.create_tag,
+    "add_comment": _catalog.add_comment,
+    "update_comment": _catalog.update_comment,
+    "attach_file": _catalog.attach_file,
+    "create_category": _catalog.create_category,
+    "update_category": _catalog.update_category,
+    "delete_category": _catalog.delete_category,
+    "add_department": _org.add_department,
+    "add_child_department": _org.add_child_department,
+    "add_employee": _org.add_employee,
+    "remove_employee": _org.remove_employee,
+    "add_resource": _org.add_resource,
+    "remove_resource": _org.remove_resource,
+}
+
+
+def run_command(spark: SparkSession, path: str, command: str):
+    """Decide the stored feed's ``command`` requests against the stored tables."""
+    return COMMAND_JOBS[command](load_tables(spark, path), load_requests(spark, path))
+
+
+def grant_resource_access(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "grant_resource_access").outcomes
+
+
+def revoke_resource_access(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "revoke_resource_access").outcomes
+
+
+def revoke_granted_access(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "revoke_granted_access").outcomes
+
+
+def add_access_restriction(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_access_restriction").outcomes
+
+
+def remove_access_restriction(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "remove_access_restriction").outcomes
+
+
+def restrict_access(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "restrict_access").outcomes
+
+
+def update_access_setting(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "update_access_setting").outcomes
+
+
+def create_resource_version(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "create_resource_version").outcomes
+
+
+def add_resource_category(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_resource_category").outcomes
+
+
+def remove_resource_category(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "remove_resource_category").outcomes
+
+
+def add_tag_to_resource(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_tag_to_resource").outcomes
+
+
+def create_tag(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "create_tag").outcomes
+
+
+def add_comment(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_comment").outcomes
+
+
+def update_comment(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "update_comment").outcomes
+
+
+def attach_file(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "attach_file").outcomes
+
+
+def create_category(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "create_category").outcomes
+
+
+def update_category(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "update_category").outcomes
+
+
+def delete_category(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "delete_category").outcomes
+
+
+def add_department(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_department").outcomes
+
+
+def add_child_department(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_child_department").outcomes
+
+
+def add_employee(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_employee").outcomes
+
+
+def remove_employee(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "remove_employee").outcomes
+
+
+def add_resource(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "add_resource").outcomes
+
+
+def remove_resource(spark: SparkSession, path: str) -> DataFrame:
+    return run_command(spark, path, "remove_resource").outcomes
