@@ -53,6 +53,7 @@ class FeedResult:
     tables: GovernanceTables
     audit: DataFrame
     rounds: int
+    last_ids: dict[str, int]
 
 
 def _visible(rid: Column, v_from: str = "v_from", v_to: str = "v_to") -> Column:
@@ -529,12 +530,23 @@ def decide_all(valid: DataFrame, t: Timeline, commands) -> DataFrame:
     )
 
 
-def apply_feed(tables: GovernanceTables, requests: DataFrame, max_rounds: int = MAX_ROUNDS) -> FeedResult:
-    """Apply the feed to ``tables`` in request order; see the module docstring."""
+def apply_feed(
+    tables: GovernanceTables,
+    requests: DataFrame,
+    max_rounds: int = MAX_ROUNDS,
+    last_ids: dict[str, int] | None = None,
+) -> FeedResult:
+    """Apply the feed to ``tables`` in request order; see the module docstring.
+
+    ``last_ids`` carries sequence values already used (by earlier feeds
+    whose newest rows may since have been deleted), so ids are never reused.
+    """
     valid, quarantined = split_feed(requests)
     valid = cut_lineage(valid.select(*_PARAMS))
     commands = [r["command"] for r in valid.select("command").distinct().collect()]
     starts = sequence_starts(tables)
+    if last_ids:
+        starts = {t: max(v, int(last_ids.get(t, 0))) for t, v in starts.items()}
     empty = valid.select(
         "request_id", F.lit(None).cast("string").alias("error_code"), F.lit(False).alias("creates"),
         F.lit(None).cast("int").alias("flag_value"), F.lit(REJECTED).alias("status"),
@@ -559,12 +571,18 @@ def apply_feed(tables: GovernanceTables, requests: DataFrame, max_rounds: int =
         if rounds >= max_rounds:
             raise RuntimeError(f"feed decisions did not settle in {max_rounds} rounds")
     decided = valid.join(decisions, "request_id")
-    final_tables, audit = _final_tables(tables, decided, starts)
+    final_tables, audit, created = _final_tables(tables, decided, starts)
     outcomes = decided.select("request_id", "command", "status", "error_code").unionByName(
         quarantined.select("request_id", "command", F.lit(INVALID).alias("status"),
                            F.lit(UNKNOWN_COMMAND).alias("error_code"))
     )
-    return FeedResult(outcomes=outcomes, tables=final_tables, audit=audit, rounds=rounds)
+    used = None
+    for table, df in list(created.items()) + [("logs", audit.select(F.col("log_id").alias("new_id")))]:
+        part = df.agg(F.max("new_id").alias("last")).select(F.lit(table).alias("table"), "last")
+        used = part if used is None else used.unionByName(part)
+    maxima = {r["table"]: r["last"] for r in used.collect()}
+    final_ids = {t: max(v, int(maxima.get(t) or 0)) for t, v in starts.items()}
+    return FeedResult(outcomes=outcomes, tables=final_tables, audit=audit, rounds=rounds, last_ids=final_ids)
 
 
 # --- final tables -------------------------------------------------------------
@@ -676,7 +694,7 @@ def _final_tables(
             "resource_comments": comments, "resource_files": files,
         }.items()
     }, logs=tables.logs.unionByName(numbered_audit))
-    return final, numbered_audit
+    return final, numbered_audit, created
 
 
 def feed_audit_rows(decided: DataFrame, created: dict[str, DataFrame], numbered_versions: DataFrame) -> DataFrame:
@@ -751,3 +769,38 @@ def feed_audit_rows(decided: DataFrame, created: dict[str, DataFrame], numbered_
         c("requested_at").alias("performed_at"),
         pick(4).alias("details"),
     )
+
+
+# --- the job ------------------------------------------------------------------
+
+FEED_COMPLETE_MARKER = "_FEED_APPLIED"
+
+
+def apply_command_requests_job(spark, source: str, target: str) -> DataFrame:
+    """Apply the feed stored under ``source`` and write the results under ``target``.
+
+    Writes ``outcomes``, ``quarantine``, ``audit`` and a ``tables/<name>``
+    snapshot of every governance table, then a completion marker.  A rerun
+    after a stop finds the marker and returns the written outcomes instead
+    of applying any request again; a run stopped before the marker simply
+    rewrites the same deterministic result.
+    """
+    import os
+
+    from grantwise.plans.feed import split_feed as _split
+    from grantwise.sources.tables import load_requests, load_tables
+
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, FEED_COMPLETE_MARKER))
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(marker):
+        return spark.read.parquet(os.path.join(target, "outcomes"))
+    requests = load_requests(spark, source, normalize=False)
+    result = apply_feed(load_tables(spark, source), requests)
+    result.outcomes.write.mode("overwrite").parquet(os.path.join(target, "outcomes"))
+    _split(requests)[1].write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+    result.audit.write.mode("overwrite").parquet(os.path.join(target, "audit"))
+    for name, df in result.tables.items():
+        df.write.mode("overwrite").parquet(os.path.join(target, "tables", f"{name}.parquet"))
+    fs.create(marker, True).close()
+    return spark.read.parquet(os.path.join(target, "outcomes"))

@@ -7,6 +7,8 @@ collected; the caller decides whether to write, count or show it.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grantwise.operators import approx, audits, checks, constraints, hierarchy, lookups, reports
@@ -14,6 +16,12 @@ from grantwise.operators.commands import access as _access
 from grantwise.operators.commands import catalog as _catalog
 from grantwise.operators.commands import organization as _org
 from grantwise.operators.search import search_resources as _search
+from grantwise.plans import feed as _feed
+from grantwise.plans import publish as _publish
+from grantwise.plans import replay as _replay
+from grantwise.sources import ingest as _ingest
+from grantwise.streaming import apply as _stream_apply
+from grantwise.streaming import feed as _stream_feed
 from grantwise.sources.tables import load_requests, load_tables
 
 # Text searched for by the stored-table search job: licence wording in any
@@ -330,3 +338,43 @@ def add_resource(spark: SparkSession, path: str) -> DataFrame:
 
 def remove_resource(spark: SparkSession, path: str) -> DataFrame:
     return run_command(spark, path, "remove_resource").outcomes
+
+
+def quarantine_malformed_requests(spark: SparkSession, path: str) -> DataFrame:
+    return _feed.quarantine_malformed_requests(load_requests(spark, path, normalize=False))
+
+
+def assign_ids(spark: SparkSession, path: str) -> DataFrame:
+    return _feed.assign_resource_ids(load_requests(spark, path), load_tables(spark, path).resources)
+
+
+def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
+    return _feed.new_employee_rows(load_requests(spark, path))
+
+
+def apply_command_requests(spark: SparkSession, path: str) -> DataFrame:
+    return _replay.apply_feed(load_tables(spark, path), load_requests(spark, path, normalize=False)).outcomes
+
+
+def audit_log(spark: SparkSession, path: str) -> DataFrame:
+    return _replay.apply_feed(load_tables(spark, path), load_requests(spark, path, normalize=False)).audit
+
+
+def ingest_governance_tables(spark: SparkSession, path: str) -> DataFrame:
+    return _ingest.ingest_stats(spark, path)
+
+
+def publish_access_reports(spark: SparkSession, path: str) -> DataFrame:
+    return _publish.report_row_counts(load_tables(spark, path))
+
+
+def stream_dedupe_requests(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_feed.stream_dedupe_requests(spark, os.path.join(path, "requests.parquet"))
+
+
+def stream_request_counts_hourly(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_feed.stream_request_counts_hourly(spark, os.path.join(path, "requests.parquet"))
+
+
+def stream_command_requests(spark: SparkSession, path: str) -> DataFrame:
+    return _stream_apply.stream_command_requests(spark, os.path.join(path, "requests.parquet"), path)
