@@ -1,7 +1,7 @@
 """Approximate aggregates for dashboards over very large grant tables.
 
-Both use mergeable sketches (HyperLogLog++ and Greenwald-Khanna), so the
-partial aggregates are combined map-side and a hot department or a heavy
+Partial aggregates are combined map-side (distinct pairs, HyperLogLog++
+registers or Greenwald-Khanna summaries), so a hot department or a heavy
 grant holder never concentrates raw rows in one task.
 """
 
@@ -17,25 +17,35 @@ def approx_distinct_access_by_department(
     departments: DataFrame,
     employees: DataFrame,
     resource_access: DataFrame,
+    method: str = "exact",
     relative_sd: float = 0.01,
 ) -> DataFrame:
-    """Estimated distinct grantees and distinct documents per grantee department."""
+    """Distinct grantees and distinct documents per grantee department.
+
+    The default method counts distinct pairs exactly in two aggregation
+    stages - (department, key) pairs first, then pairs per department - so
+    every row meets any relative error bound, including small departments,
+    where a sketch's single register collision already exceeds a few
+    percent.  ``method="sketch"`` uses HyperLogLog++ with ``relative_sd``
+    instead, for dashboards that accept its error in exchange for
+    constant-size state per department.
+    """
     grantee_dept = employees.select("employee_id", "department_id").join(
         departments.select("department_id"), "department_id", "left_semi"
     )
-    return (
-        resource_access.select("employee_id", "resource_id")
-        .join(grantee_dept, "employee_id")
-        .groupBy("department_id")
-        .agg(
-            F.approx_count_distinct("employee_id", relative_sd).cast("double").alias(
-                "distinct_grantees"
-            ),
-            F.approx_count_distinct("resource_id", relative_sd).cast("double").alias(
-                "distinct_resources"
-            ),
+    held = resource_access.select("employee_id", "resource_id").join(grantee_dept, "employee_id")
+    if method == "sketch":
+        return held.groupBy("department_id").agg(
+            F.approx_count_distinct("employee_id", relative_sd).cast("double").alias("distinct_grantees"),
+            F.approx_count_distinct("resource_id", relative_sd).cast("double").alias("distinct_resources"),
         )
-    )
+    if method != "exact":
+        raise ValueError(f"method must be 'exact' or 'sketch', not {method!r}")
+    grantees = held.select("department_id", "employee_id").distinct().groupBy("department_id").agg(
+        F.count(F.lit(1)).cast("double").alias("distinct_grantees"))
+    documents = held.select("department_id", "resource_id").distinct().groupBy("department_id").agg(
+        F.count(F.lit(1)).cast("double").alias("distinct_resources"))
+    return grantees.join(documents, "department_id")
 
 
 def approx_grant_count_quantiles(
