@@ -72,21 +72,23 @@ def _as_of(req: DataFrame, rows: DataFrame, key: str, row_key: str, cols: dict[s
 
 
 def _any_as_of(req: DataFrame, rows: DataFrame, keys: dict[str, str], out: str) -> DataFrame:
-    """Add never-NULL ``out``: some row matching ``keys`` (request col -> row col) is visible."""
+    """Add never-NULL ``out``: some row matching ``keys`` (request col -> row col) is visible.
+
+    Semi joins need no de-duplication on either side: the rows are first
+    narrowed to the keys asked about (a small, broadcastable side), then each
+    request keeps at most one hit.
+    """
     probe = req.select("request_id", *[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)])
-    asked = probe.select(*[F.col(f"_p{i}").alias(f"_r{i}") for i in range(len(keys))]).distinct()
-    cand = (
-        rows.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(keys.values())], "v_from", "v_to")
-        .join(asked, [f"_r{i}" for i in range(len(keys))], "left_semi")
-        .distinct()
-    )
+    asked = probe.select(*[F.col(f"_p{i}").alias(f"_r{i}") for i in range(len(keys))])
+    cand = rows.select(
+        *[F.col(c).alias(f"_r{i}") for i, c in enumerate(keys.values())], "v_from", "v_to"
+    ).join(asked, [f"_r{i}" for i in range(len(keys))], "left_semi")
     cond = None
     for i in range(len(keys)):
         c = F.col(f"_p{i}") == F.col(f"_r{i}")
         cond = c if cond is None else cond & c
-    hits = (
-        probe.join(cand, cond & _visible(F.col("request_id")))
-        .select("request_id").distinct().withColumn(out, F.lit(True))
+    hits = probe.join(cand, cond & _visible(F.col("request_id")), "left_semi").select(
+        "request_id", F.lit(True).alias(out)
     )
     return req.join(hits, "request_id", "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
 
@@ -306,6 +308,97 @@ def materialize(t: Timeline) -> Timeline:
     return Timeline(**dict(zip(names, done)))
 
 
+# --- narrowing ----------------------------------------------------------------
+
+
+def _keys(df: DataFrame, *cols: str) -> DataFrame:
+    """Distinct non-null values of ``cols`` (renamed to ``_k0``, ``_k1``...)."""
+    picked = df.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)])
+    for i in range(len(cols)):
+        picked = picked.where(F.col(f"_k{i}").isNotNull())
+    return picked.distinct()
+
+
+def _rows_with(rows: DataFrame, key: str, probes: list[tuple[list[str], DataFrame]]) -> DataFrame:
+    """Rows of ``rows`` matching any of the probe key sets, each row once (by ``key``)."""
+    parts = []
+    for cols, keyset in probes:
+        renamed = keyset.toDF(*cols)
+        parts.append(rows.join(renamed, cols, "left_semi"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.dropDuplicates([key])
+
+
+def narrow_for_feed(tables: GovernanceTables, valid: DataFrame) -> GovernanceTables:
+    """The rows any decision about ``valid`` can look at, from the large tables.
+
+    A decision only reads rows whose keys the requests name, or rows one
+    lookup away from those (the grantee and document of a grant being
+    revoked).  Narrowing once, before the rounds, makes every round's work
+    grow with the feed instead of the tables; the small fixed tables
+    (departments, categories, tags) are kept whole.  Keys the feed creates
+    itself come from the timeline, not from these tables.
+    """
+    ids = valid.select(
+        "command", "resource_id", "employee_id", "owner_id", "granted_by", "access_id",
+        "restriction_id", "restricted_employee_id", "category_id", "mapping_id", "tag_id", "comment_id",
+    )
+    removed_people = _keys(ids.where(F.col("command") == "remove_employee"), "employee_id")
+    removed_docs = _keys(ids.where(F.col("command") == "remove_resource"), "resource_id")
+    access_ids = _keys(ids, "access_id")
+    grants = _rows_with(tables.resource_access, "access_id", [
+        (["resource_id", "employee_id"], _keys(ids, "resource_id", "employee_id")),
+        (["access_id"], access_ids),
+        (["employee_id"], removed_people),
+        (["granted_by"], removed_people),
+    ])
+    revoked = tables.resource_access.join(access_ids.toDF("access_id"), "access_id", "left_semi")
+    people = (
+        _keys(ids, "employee_id").unionByName(_keys(ids, "owner_id"))
+        .unionByName(_keys(ids, "granted_by")).unionByName(_keys(ids, "restricted_employee_id"))
+        .unionByName(_keys(revoked, "employee_id")).distinct()
+    )
+    docs = _keys(ids, "resource_id").unionByName(_keys(revoked, "resource_id")).distinct()
+    return tables.replace(
+        employees=tables.employees.join(people.toDF("employee_id"), "employee_id", "left_semi"),
+        resources=_rows_with(tables.resources, "resource_id", [
+            (["resource_id"], docs),
+            (["owner_id"], removed_people),
+        ]),
+        resource_access=grants,
+        access_restrictions=_rows_with(tables.access_restrictions, "restriction_id", [
+            (["employee_id", "restricted_employee_id"], _keys(ids, "employee_id", "granted_by")),
+            (["employee_id", "restricted_employee_id"], _keys(ids, "employee_id", "restricted_employee_id")),
+            (["restriction_id"], _keys(ids, "restriction_id")),
+            (["employee_id"], removed_people),
+            (["restricted_employee_id"], removed_people),
+        ]),
+        resource_versions=_rows_with(tables.resource_versions, "version_id", [
+            (["resource_id"], removed_docs),
+            (["created_by"], removed_people),
+        ]),
+        resource_category_mapping=_rows_with(tables.resource_category_mapping, "mapping_id", [
+            (["resource_id", "category_id"], _keys(ids, "resource_id", "category_id")),
+            (["mapping_id"], _keys(ids, "mapping_id")),
+            (["category_id"], _keys(ids.where(F.col("command") == "delete_category"), "category_id")),
+            (["resource_id"], removed_docs),
+            (["assigned_by"], removed_people),
+        ]),
+        resource_tags=_rows_with(tables.resource_tags, "resource_tag_id", [
+            (["resource_id", "tag_id"], _keys(ids, "resource_id", "tag_id")),
+            (["resource_id"], removed_docs),
+            (["assigned_by"], removed_people),
+        ]),
+        resource_comments=_rows_with(tables.resource_comments, "comment_id", [
+            (["comment_id"], _keys(ids, "comment_id")),
+            (["resource_id"], removed_docs),
+            (["employee_id"], removed_people),
+        ]),
+    )
+
+
 # --- decisions --------------------------------------------------------------
 
 
@@ -497,7 +590,7 @@ def _employee_references(t: Timeline) -> DataFrame:
     for df, col in cols:
         part = df.select(F.col(col).alias("ref_id"), "v_from", "v_to")
         out = part if out is None else out.unionByName(part)
-    return out.distinct()
+    return out
 
 
 def _resource_children(t: Timeline) -> DataFrame:
@@ -505,7 +598,7 @@ def _resource_children(t: Timeline) -> DataFrame:
     for df in (t.versions, t.mappings, t.resource_tags, t.comments):
         part = df.select("resource_id", "v_from", "v_to")
         out = part if out is None else out.unionByName(part)
-    return out.distinct()
+    return out
 
 
 # Request columns each command reads.
@@ -547,6 +640,12 @@ def apply_feed(
     starts = sequence_starts(tables)
     if last_ids:
         starts = {t: max(v, int(last_ids.get(t, 0))) for t, v in starts.items()}
+    narrowed = narrow_for_feed(tables, valid)
+    names = ["employees", "resources", "resource_access", "access_restrictions", "resource_versions",
+             "resource_category_mapping", "resource_tags", "resource_comments"]
+    with ThreadPoolExecutor(max_workers=_PARALLEL_PLANS) as pool:
+        cut = list(pool.map(lambda n: cut_lineage(narrowed[n]), names))
+    narrowed = narrowed.replace(**dict(zip(names, cut)))
     empty = valid.select(
         "request_id", F.lit(None).cast("string").alias("error_code"), F.lit(False).alias("creates"),
         F.lit(None).cast("int").alias("flag_value"), F.lit(REJECTED).alias("status"),
@@ -556,7 +655,7 @@ def apply_feed(
     while True:
         rounds += 1
         decided = cut_lineage(valid.join(decisions, "request_id", "left"))
-        timeline = materialize(build_timeline(tables, decided, starts)[0])
+        timeline = materialize(build_timeline(narrowed, decided, starts)[0])
         fresh = cut_lineage(decide_all(valid, timeline, commands))
         if rounds > 1:
             changed = fresh.alias("a").join(decisions.alias("b"), "request_id").where(
