@@ -37,8 +37,37 @@ def _report(df: DataFrame, table: str, key: str, column: str, violation: str) ->
     )
 
 
+def _column_rules(df: DataFrame, table: str, key: str) -> DataFrame | None:
+    """Not-null and length violations of one table in a single pass over it."""
+    checks = [
+        F.when(F.col(column).isNull(), F.struct(F.lit(column).alias("c"), F.lit("NOT_NULL").alias("v")))
+        for column in NOT_NULL.get(table, ())
+    ] + [
+        F.when(F.char_length(column) > limit, F.struct(F.lit(column).alias("c"), F.lit("TOO_LONG").alias("v")))
+        for (t, column), limit in MAX_LENGTH.items()
+        if t == table
+    ]
+    if not checks:
+        return None
+    found = df.select(
+        F.col(key).cast("long").alias("row_id"),
+        F.explode(F.filter(F.array(*checks), lambda x: x.isNotNull())).alias("x"),
+    )
+    return found.select(
+        F.lit(table).alias("table_name"),
+        "row_id",
+        F.col("x.c").alias("column_name"),
+        F.col("x.v").alias("violation"),
+    )
+
+
 def check_constraints(tables, checked: tuple[str, ...] = CHECKED_TABLES) -> DataFrame:
-    """One row per distinct (table, row id, column, violation) found."""
+    """One row per distinct (table, row id, column, violation) found.
+
+    Per table: one aggregation for duplicate keys, one pass for every
+    not-null and length rule, and one anti join per foreign key against the
+    referenced table's distinct keys.
+    """
     parts: list[DataFrame] = []
     for table in checked:
         df = tables[table]
@@ -47,15 +76,9 @@ def check_constraints(tables, checked: tuple[str, ...] = CHECKED_TABLES) -> Data
             df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
         )
         parts.append(_report(dup_keys, table, key, key, "DUPLICATE_KEY"))
-        for column in NOT_NULL.get(table, ()):
-            parts.append(_report(df.where(F.col(column).isNull()), table, key, column, "NOT_NULL"))
-        for (t, column), limit in MAX_LENGTH.items():
-            if t == table:
-                parts.append(
-                    _report(
-                        df.where(F.char_length(column) > limit), table, key, column, "TOO_LONG"
-                    )
-                )
+        rules = _column_rules(df, table, key)
+        if rules is not None:
+            parts.append(rules)
         for (t, column), parent in FOREIGN_KEYS.items():
             if t != table:
                 continue
