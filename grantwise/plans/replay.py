@@ -669,21 +669,55 @@ def apply_feed(
         decisions = fresh
         if rounds >= max_rounds:
             raise RuntimeError(f"feed decisions did not settle in {max_rounds} rounds")
-    decided = valid.join(decisions, "request_id")
+    decided = cut_lineage(valid.join(decisions, "request_id"))
     final_tables, audit, created = _final_tables(tables, decided, starts)
     outcomes = decided.select("request_id", "command", "status", "error_code").unionByName(
         quarantined.select("request_id", "command", F.lit(INVALID).alias("status"),
                            F.lit(UNKNOWN_COMMAND).alias("error_code"))
     )
-    used = None
-    for table, df in list(created.items()) + [("logs", audit.select(F.col("log_id").alias("new_id")))]:
-        part = df.agg(F.max("new_id").alias("last")).select(F.lit(table).alias("table"), "last")
-        used = part if used is None else used.unionByName(part)
-    maxima = {r["table"]: r["last"] for r in used.collect()}
-    final_ids = {t: max(v, int(maxima.get(t) or 0)) for t, v in starts.items()}
+    final_ids = _last_ids(decided, starts)
     return FeedResult(outcomes=outcomes, tables=final_tables, audit=audit, rounds=rounds, last_ids=final_ids)
 
 
+# Commands that insert rows, by the table that receives them.
+_INSERTS = {
+    "employees": ("add_employee",),
+    "departments": ("add_department", "add_child_department"),
+    "resources": ("add_resource",),
+    "resource_access": ("grant_resource_access",),
+    "access_restrictions": ("add_access_restriction",),
+    "resource_versions": ("create_resource_version",),
+    "resource_categories": ("create_category",),
+    "resource_category_mapping": ("add_resource_category",),
+    "tags": ("create_tag",),
+    "resource_tags": ("add_tag_to_resource",),
+    "resource_comments": ("add_comment",),
+    "resource_files": ("attach_file",),
+}
+_UNLOGGED = ("revoke_granted_access", "restrict_access")
+
+
+def _last_ids(decided: DataFrame, starts: dict[str, int]) -> dict[str, int]:
+    """Sequence values after the feed: ids are consecutive, so start plus accepted inserts."""
+    counts = {
+        r["command"]: (r["n"], r["created"])
+        for r in decided.where(F.col("status") == ACCEPTED)
+        .groupBy("command")
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("creates"), F.lit(1))).alias("created"))
+        .collect()
+    }
+    last = {}
+    for table, start in starts.items():
+        if table == "logs":
+            added = sum(n for cmd, (n, _) in counts.items() if cmd not in _UNLOGGED)
+        else:
+            added = sum(counts.get(cmd, (0, 0))[0] for cmd in _INSERTS.get(table, ()))
+            if table == "access_restrictions":
+                added += counts.get("restrict_access", (0, 0))[1]
+        last[table] = start + added
+    return last
+
+
 # --- final tables -------------------------------------------------------------
 
 
