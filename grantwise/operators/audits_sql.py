@@ -157,3 +157,17 @@ SELECT p.anc AS department_id, COUNT(*) AS subtree_departments,
 FROM pairs p LEFT JOIN per_dept pd ON pd.department_id = p.member
 GROUP BY p.anc
 """
+
+DEDUPLICATED_LINK_ROWS_SQL = """
+SELECT 'resource_access' AS table_name, MIN(access_id) AS link_id, resource_id AS first_id, employee_id AS second_id
+FROM resource_access GROUP BY resource_id, employee_id
+UNION ALL
+SELECT 'resource_category_mapping', MIN(mapping_id), resource_id, category_id
+FROM resource_category_mapping GROUP BY resource_id, category_id
+UNION ALL
+SELECT 'resource_tags', MIN(resource_tag_id), resource_id, tag_id
+FROM resource_tags GROUP BY resource_id, tag_id
+UNION ALL
+SELECT 'access_restrictions', MIN(restriction_id), employee_id, restricted_employee_id
+FROM access_restrictions GROUP BY employee_id, restricted_employee_id
+"""

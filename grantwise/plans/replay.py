@@ -937,3 +937,20 @@ def apply_command_requests_job(spark, source: str, target: str) -> DataFrame:
         df.write.mode("overwrite").parquet(os.path.join(target, "tables", f"{name}.parquet"))
     fs.create(marker, True).close()
     return spark.read.parquet(os.path.join(target, "outcomes"))
+
+
+def feed_outcome_summary(outcomes: DataFrame) -> DataFrame:
+    """Requests per command, status and error code of an applied feed, for operations dashboards."""
+    return outcomes.groupBy("command", "status", "error_code").agg(
+        F.count(F.lit(1)).alias("requests")
+    )
+
+
+def write_deduplicated_links(tables: GovernanceTables, target: str) -> None:
+    """Write the four link tables keeping only the earliest row of each repeated pair."""
+    import os
+
+    from grantwise.operators.audits import deduplicated_links
+
+    for table, df in deduplicated_links(tables).items():
+        df.write.mode("overwrite").parquet(os.path.join(target, f"{table}.parquet"))

@@ -378,3 +378,11 @@ def stream_request_counts_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_command_requests(spark: SparkSession, path: str) -> DataFrame:
     return _stream_apply.stream_command_requests(spark, os.path.join(path, "requests.parquet"), path)
+
+
+def deduplicated_link_rows(spark: SparkSession, path: str) -> DataFrame:
+    return audits.deduplicated_link_rows(load_tables(spark, path))
+
+
+def feed_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
+    return _replay.feed_outcome_summary(apply_command_requests(spark, path))

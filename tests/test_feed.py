@@ -82,3 +82,12 @@ def test_stream_dedupe_and_hourly_counts(spark, small):
     got = {(r["command"] if r["command"] is not None else "\0", pd.Timestamp(r["hour"])): r["requests"]
            for r in stream_request_counts_hourly(spark, os.path.join(small, "requests.parquet")).collect()}
     assert got == expected
+
+
+def test_outcome_summary_counts_every_request(feed_result):
+    from grantwise.plans.replay import feed_outcome_summary
+
+    rows = feed_outcome_summary(feed_result.outcomes).collect()
+    assert sum(r["requests"] for r in rows) == feed_result.outcomes.count()
+    assert all(r["error_code"] is None for r in rows if r["status"] == "accepted")
+    assert {r["error_code"] for r in rows if r["status"] == "invalid"} <= {"UNKNOWN_COMMAND"}

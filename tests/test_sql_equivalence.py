@@ -40,6 +40,7 @@ CASES = {
     "opted_out_grant_holders": audits_sql.OPTED_OUT_GRANT_HOLDERS_SQL,
     "department_tree": audits_sql.DEPARTMENT_TREE_SQL,
     "department_subtree_access": audits_sql.DEPARTMENT_SUBTREE_ACCESS_SQL,
+    "deduplicated_link_rows": audits_sql.DEDUPLICATED_LINK_ROWS_SQL,
 }
 
 # Reports whose row order is part of the result: (column, descending).
