@@ -1,7 +1,6 @@
 """Bulk predicates: one never-NULL boolean per input row.
 
-Each check keeps the row count of its input: the right side of every join is
-reduced to distinct keys first, so repeated rows in a table never fan out.
+Each check keeps the row count of its input, also where a table repeats rows.
 """
 
 from __future__ import annotations
@@ -16,13 +15,11 @@ def exists_in(
     keys: DataFrame, key: str, table: DataFrame, table_key: str, out: str
 ) -> DataFrame:
     """Add boolean ``out``: ``keys[key]`` is non-null and found in ``table[table_key]``."""
-    found = table.select(F.col(table_key).alias("_found_key")).distinct().withColumn(
-        "_found", F.lit(True)
-    )
-    return (
-        keys.join(found, F.col(key) == F.col("_found_key"), "left")
-        .withColumn(out, flag(F.col("_found")))
-        .drop("_found_key", "_found")
+    found = table.select(F.col(table_key).alias("_found_key"))
+    same = F.col(key) == F.col("_found_key")
+    # Semi and anti joins keep the row count without a distinct step, so Spark can split hot keys.
+    return keys.join(found, same, "left_semi").withColumn(out, F.lit(True)).unionByName(
+        keys.join(found, same, "left_anti").withColumn(out, F.lit(False))
     )
 
 
@@ -76,13 +73,10 @@ def can_manage_access(
     True when both exist and they are the same person or the actor manages
     the target's own department.
     """
-    actors = employees.select(F.col("employee_id").alias("_actor_id")).distinct()
     targets = department_managers(employees, departments).select(
         F.col("employee_id").alias("_target_id"), "dept_manager_id"
     )
-    joined = pairs.join(
-        actors.withColumn("_actor_ok", F.lit(True)), F.col(actor) == F.col("_actor_id"), "left"
-    ).join(
+    joined = exists_in(pairs, actor, employees, "employee_id", "_actor_ok").join(
         targets.withColumn("_target_ok", F.lit(True)), F.col(target) == F.col("_target_id"), "left"
     )
     cond = (
@@ -91,7 +85,7 @@ def can_manage_access(
         & ((F.col(actor) == F.col(target)) | (F.col("dept_manager_id") == F.col(actor)))
     )
     return joined.withColumn(out, flag(cond)).drop(
-        "_actor_id", "_actor_ok", "_target_id", "_target_ok", "dept_manager_id"
+        "_actor_ok", "_target_id", "_target_ok", "dept_manager_id"
     )
 
 

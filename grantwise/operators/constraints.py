@@ -66,7 +66,7 @@ def check_constraints(tables, checked: tuple[str, ...] = CHECKED_TABLES) -> Data
 
     Per table: one aggregation for duplicate keys, one pass for every
     not-null and length rule, and one anti join per foreign key against the
-    referenced table's distinct keys.
+    referenced table's keys.
     """
     parts: list[DataFrame] = []
     for table in checked:
@@ -82,7 +82,7 @@ def check_constraints(tables, checked: tuple[str, ...] = CHECKED_TABLES) -> Data
         for (t, column), parent in FOREIGN_KEYS.items():
             if t != table:
                 continue
-            parent_keys = tables[parent].select(F.col(key_column(parent)).alias(column)).distinct()
+            parent_keys = tables[parent].select(F.col(key_column(parent)).alias(column))
             dangling = df.where(F.col(column).isNotNull()).join(parent_keys, column, "left_anti")
             parts.append(_report(dangling, table, key, column, "PARENT_MISSING"))
     tags = tables["tags"]

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from grantwise.session import cut_lineage
 
 ROOT, DANGLING, CYCLE, PENDING = "root", "dangling", "cycle", "pending"
-MAX_ROUNDS = 64
 
 
 def climb(departments: DataFrame) -> DataFrame:
@@ -37,9 +36,7 @@ def climb(departments: DataFrame) -> DataFrame:
         .alias("status"),
     )
     state = cut_lineage(state)
-    for _ in range(MAX_ROUNDS):
-        if state.where(F.col("status") == PENDING).limit(1).count() == 0:
-            break
+    while state.where(F.col("status") == PENDING).limit(1).count():
         state = cut_lineage(_jump(state))
     return state.select("department_id", "chain", "status")
 

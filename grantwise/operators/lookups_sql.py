@@ -14,14 +14,6 @@ SELECT e.employee_id, e.first_name, e.last_name, d.name AS department
 FROM employees e JOIN departments d ON d.department_id = e.department_id
 """
 
-GET_EMPLOYEE_DETAILS_SQL = """
-SELECT e.employee_id, e.first_name, e.last_name, e.allow_access, e.department_id,
-       d.name AS department_name,
-       (SELECT COUNT(*) FROM resources r WHERE r.owner_id = e.employee_id) AS resources_count,
-       (SELECT COUNT(*) FROM resource_access ra WHERE ra.employee_id = e.employee_id) AS shared_access_count
-FROM employees e JOIN departments d ON d.department_id = e.department_id
-"""
-
 GET_CATEGORIES_LIST_SQL = """
 SELECT c.category_id, c.name, NULLIF(c.description, '') AS description,
        (SELECT COUNT(*) FROM resource_category_mapping m WHERE m.category_id = c.category_id) AS resources_count

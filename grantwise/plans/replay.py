@@ -42,7 +42,6 @@ _PARALLEL_PLANS = 8
 
 BEGIN = -(1 << 62)
 END = 1 << 62
-MAX_ROUNDS = 1000
 
 
 @dataclasses.dataclass(frozen=True)
@@ -229,7 +228,7 @@ def build_timeline(
         .withColumn("_next", F.lead("at").over(per_emp))
         .join(removed, "employee_id", "left")
         .select("employee_id", "department_id", "allow_access", F.col("at").alias("v_from"),
-                F.coalesce("_next", "_gone", F.lit(END)).alias("v_to"))
+                F.least("_next", "_gone", F.lit(END)).alias("v_to"))
     )
 
     departments = tables.departments.select("department_id", "manager_id", begin.alias("v_from")).unionByName(
@@ -623,10 +622,13 @@ def decide_all(valid: DataFrame, t: Timeline, commands) -> DataFrame:
     )
 
 
+# Commands whose new rows later requests build on.
+_CREATIONS = ("add_department", "add_child_department", "add_employee", "add_resource", "create_category", "create_tag")
+
+
 def apply_feed(
     tables: GovernanceTables,
     requests: DataFrame,
-    max_rounds: int = MAX_ROUNDS,
     last_ids: dict[str, int] | None = None,
 ) -> FeedResult:
     """Apply the feed to ``tables`` in request order; see the module docstring.
@@ -635,6 +637,9 @@ def apply_feed(
     whose newest rows may since have been deleted), so ids are never reused.
     """
     valid, quarantined = split_feed(requests)
+    # The source database stores '' as NULL; only the command name is taken as given.
+    texts = [f.name for f in valid.schema.fields if f.dataType.typeName() == "string" and f.name != "command"]
+    valid = valid.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
     valid = cut_lineage(valid.select(*_PARAMS))
     commands = [r["command"] for r in valid.select("command").distinct().collect()]
     starts = sequence_starts(tables)
@@ -646,11 +651,11 @@ def apply_feed(
     with ThreadPoolExecutor(max_workers=_PARALLEL_PLANS) as pool:
         cut = list(pool.map(lambda n: cut_lineage(narrowed[n]), names))
     narrowed = narrowed.replace(**dict(zip(names, cut)))
-    empty = valid.select(
+    # Start as if everything that can be created were: chains of valid creations then settle at once.
+    decisions = valid.where(F.col("command").isin(*_CREATIONS)).select(
         "request_id", F.lit(None).cast("string").alias("error_code"), F.lit(False).alias("creates"),
-        F.lit(None).cast("int").alias("flag_value"), F.lit(REJECTED).alias("status"),
-    ).where(F.lit(False))
-    decisions = empty
+        F.lit(None).cast("int").alias("flag_value"), F.lit(ACCEPTED).alias("status"),
+    )
     rounds = 0
     while True:
         rounds += 1
@@ -667,8 +672,6 @@ def apply_feed(
                 decisions = fresh
                 break
         decisions = fresh
-        if rounds >= max_rounds:
-            raise RuntimeError(f"feed decisions did not settle in {max_rounds} rounds")
     decided = cut_lineage(valid.join(decisions, "request_id"))
     final_tables, audit, created = _final_tables(tables, decided, starts)
     outcomes = decided.select("request_id", "command", "status", "error_code").unionByName(

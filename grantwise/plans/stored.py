@@ -11,11 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantwise.operators import approx, audits, checks, constraints, hierarchy, lookups, reports
+from grantwise.operators import approx, audits, checks, constraints, hierarchy, lookups, reports, reviews
 from grantwise.operators.commands import access as _access
 from grantwise.operators.commands import catalog as _catalog
 from grantwise.operators.commands import organization as _org
 from grantwise.operators.search import search_resources as _search
+from grantwise.plans import batches as _batches
 from grantwise.plans import feed as _feed
 from grantwise.plans import publish as _publish
 from grantwise.plans import replay as _replay
@@ -170,7 +171,23 @@ def manager_flag_mismatch(spark: SparkSession, path: str) -> DataFrame:
 
 
 def duplicate_links(spark: SparkSession, path: str) -> DataFrame:
-    return audits.duplicate_links(load_tables(spark, path))
+    tables = load_tables(spark, path)
+    _replay.write_deduplicated_links(tables, _batches.fresh_folder(spark, "links"))
+    return audits.duplicate_links(tables)
+
+
+def access_review_queue(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return reviews.access_review_queue(t.resource_access, t.employees, t.access_restrictions, t.resources, t.departments)
+
+
+def removal_blockers(spark: SparkSession, path: str) -> DataFrame:
+    return reviews.removal_blockers(load_tables(spark, path), load_requests(spark, path))
+
+
+def document_catalog(spark: SparkSession, path: str) -> DataFrame:
+    catalog = reviews.document_catalog(load_tables(spark, path))
+    return _batches.write_table(catalog, _batches.fresh_folder(spark, "catalog"))
 
 
 def version_number_anomalies(spark: SparkSession, path: str) -> DataFrame:
@@ -203,12 +220,12 @@ def approx_grant_count_quantiles(spark: SparkSession, path: str) -> DataFrame:
 
 
 def check_constraints(spark: SparkSession, path: str) -> DataFrame:
-    return constraints.check_constraints(load_tables(spark, path))
+    report = constraints.check_constraints(load_tables(spark, path))
+    return _batches.write_table(report, _batches.fresh_folder(spark, "violations"))
 
 
-# Command batches: each job decides the feed's requests of one command
-# against the stored tables and returns the outcome rows.  The new tables
-# and audit rows are on the CommandResult returned by ``run_command``.
+# Command batches: each job applies the feed's requests of one command to the
+# stored tables, saves what that changes and returns the outcome rows.
 
 
 COMMAND_JOBS = {
@@ -244,104 +261,110 @@ def run_command(spark: SparkSession, path: str, command: str):
     return COMMAND_JOBS[command](load_tables(spark, path), load_requests(spark, path))
 
 
+def apply_command(spark: SparkSession, path: str, command: str) -> DataFrame:
+    """Apply one command's batch, save it in a fresh folder of the session's checkpoint folder, return the outcomes."""
+    return _batches.write_batch(run_command(spark, path, command), _batches.fresh_folder(spark, command))
+
+
 def grant_resource_access(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "grant_resource_access").outcomes
+    return apply_command(spark, path, "grant_resource_access")
 
 
 def revoke_resource_access(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "revoke_resource_access").outcomes
+    return apply_command(spark, path, "revoke_resource_access")
 
 
 def revoke_granted_access(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "revoke_granted_access").outcomes
+    return apply_command(spark, path, "revoke_granted_access")
 
 
 def add_access_restriction(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_access_restriction").outcomes
+    return apply_command(spark, path, "add_access_restriction")
 
 
 def remove_access_restriction(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "remove_access_restriction").outcomes
+    return apply_command(spark, path, "remove_access_restriction")
 
 
 def restrict_access(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "restrict_access").outcomes
+    return apply_command(spark, path, "restrict_access")
 
 
 def update_access_setting(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "update_access_setting").outcomes
+    return apply_command(spark, path, "update_access_setting")
 
 
 def create_resource_version(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "create_resource_version").outcomes
+    return apply_command(spark, path, "create_resource_version")
 
 
 def add_resource_category(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_resource_category").outcomes
+    return apply_command(spark, path, "add_resource_category")
 
 
 def remove_resource_category(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "remove_resource_category").outcomes
+    return apply_command(spark, path, "remove_resource_category")
 
 
 def add_tag_to_resource(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_tag_to_resource").outcomes
+    return apply_command(spark, path, "add_tag_to_resource")
 
 
 def create_tag(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "create_tag").outcomes
+    return apply_command(spark, path, "create_tag")
 
 
 def add_comment(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_comment").outcomes
+    return apply_command(spark, path, "add_comment")
 
 
 def update_comment(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "update_comment").outcomes
+    return apply_command(spark, path, "update_comment")
 
 
 def attach_file(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "attach_file").outcomes
+    return apply_command(spark, path, "attach_file")
 
 
 def create_category(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "create_category").outcomes
+    return apply_command(spark, path, "create_category")
 
 
 def update_category(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "update_category").outcomes
+    return apply_command(spark, path, "update_category")
 
 
 def delete_category(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "delete_category").outcomes
+    return apply_command(spark, path, "delete_category")
 
 
 def add_department(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_department").outcomes
+    return apply_command(spark, path, "add_department")
 
 
 def add_child_department(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_child_department").outcomes
+    return apply_command(spark, path, "add_child_department")
 
 
 def add_employee(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_employee").outcomes
+    return apply_command(spark, path, "add_employee")
 
 
 def remove_employee(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "remove_employee").outcomes
+    return apply_command(spark, path, "remove_employee")
 
 
 def add_resource(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "add_resource").outcomes
+    return apply_command(spark, path, "add_resource")
 
 
 def remove_resource(spark: SparkSession, path: str) -> DataFrame:
-    return run_command(spark, path, "remove_resource").outcomes
+    return apply_command(spark, path, "remove_resource")
 
 
 def quarantine_malformed_requests(spark: SparkSession, path: str) -> DataFrame:
-    return _feed.quarantine_malformed_requests(load_requests(spark, path, normalize=False))
+    quarantined = _feed.quarantine_malformed_requests(load_requests(spark, path, normalize=False))
+    return _batches.write_table(quarantined, _batches.fresh_folder(spark, "quarantine"))
 
 
 def assign_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -361,11 +384,11 @@ def audit_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def ingest_governance_tables(spark: SparkSession, path: str) -> DataFrame:
-    return _ingest.ingest_stats(spark, path)
+    return _ingest.ingest_governance_tables(spark, path, _batches.fresh_folder(spark, "ingested"))
 
 
 def publish_access_reports(spark: SparkSession, path: str) -> DataFrame:
-    return _publish.report_row_counts(load_tables(spark, path))
+    return _publish.publish_access_reports(spark, load_tables(spark, path), _batches.fresh_folder(spark, "reports"))
 
 
 def stream_dedupe_requests(spark: SparkSession, path: str) -> DataFrame:

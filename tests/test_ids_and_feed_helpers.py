@@ -50,5 +50,7 @@ def test_defaults_fill_and_stamp(spark):
         "access_id long, is_manager_granted int, granted_at timestamp_ntz, created_at timestamp_ntz",
     )
     got = apply_defaults(df, "resource_access", "insert", F.lit(now)).orderBy("access_id").collect()
-    assert (got[0]["is_manager_granted"], got[0]["granted_at"]) == (0, now)
+    assert (got[0]["is_manager_granted"], got[0]["granted_at"]) == (None, now)
     assert (got[1]["is_manager_granted"], got[1]["granted_at"]) == (0, dt.datetime(2020, 1, 1))
+    omitted = apply_defaults(df.drop("is_manager_granted"), "resource_access", "insert", F.lit(now))
+    assert [r["is_manager_granted"] for r in omitted.collect()] == [0, 0]

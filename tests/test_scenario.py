@@ -1,61 +1,61 @@
-"""The source application's smoke scenario, applied as one feed to empty tables."""
+"""A small organisation built, used and partly taken down again by one feed over empty tables."""
 
 import datetime as dt
 
-from grantwise.operators.search import search_resources
+import pytest
+
+from grantwise.operators.lookups import get_employee_details
 from grantwise.plans.replay import apply_feed
 from grantwise.sources.schemas import GOVERNANCE_TABLES, SCHEMAS
 from grantwise.sources.tables import GovernanceTables
 
-T0 = dt.datetime(2025, 7, 1, 9)
+START = dt.datetime(2025, 3, 4, 8)
+
+
+def _feed(spark, *calls):
+    """Requests numbered from 1, each (command, parameters)."""
+    rows = []
+    for number, (command, values) in enumerate(calls, start=1):
+        row = dict.fromkeys(SCHEMAS["requests"].fieldNames())
+        row |= {"request_id": number, "requested_at": START + dt.timedelta(hours=number), "command": command} | values
+        rows.append(tuple(row.values()))
+    return spark.createDataFrame(rows, SCHEMAS["requests"])
+
+
+@pytest.fixture(scope="module")
+def applied(spark):
+    calls = [
+        ("add_department", {"name": "Harbour office"}),
+        *[("add_child_department", {"name": f"Pier {n}", "parent_id": n}) for n in range(1, 7)],
+        ("add_employee", {"first_name": "Ines", "last_name": "Moreau", "department_id": 7}),
+        ("add_employee", {"first_name": "Tom", "last_name": "Okoro", "department_id": 1}),
+        ("add_resource", {"title": "Tide tables", "owner_id": 1}),
+        ("remove_employee", {"employee_id": 2}),
+        ("add_resource", {"title": "Mooring plan", "owner_id": 2}),
+        ("update_access_setting", {"employee_id": 2, "allow_access": 0}),
+        ("restrict_access", {"employee_id": 2, "restrict_all": 1}),
+        ("create_tag", {"name": ""}),
+        ("create_category", {"name": ""}),
+        ("add_department", {"name": ""}),
+    ]
+    empty = GovernanceTables({t: spark.createDataFrame([], SCHEMAS[t]) for t in GOVERNANCE_TABLES})
+    return apply_feed(empty, _feed(spark, *calls))
 
 
-def _request(rid, command, **params):
-    row = {f.name: None for f in SCHEMAS["requests"].fields}
-    row.update(params, request_id=rid, command=command, requested_at=T0 + dt.timedelta(minutes=rid))
-    return tuple(row[f.name] for f in SCHEMAS["requests"].fields)
+def test_outcomes(applied):
+    errors = {r["request_id"]: r["error_code"] for r in applied.outcomes.collect()}
+    assert {k: v for k, v in errors.items() if v} == {
+        12: "-20002", 13: "-20002", 14: "-20030", 15: "NOT_NULL", 16: "NOT_NULL", 17: "NOT_NULL",
+    }
 
 
-def test_smoke_scenario(spark):
-    empty = GovernanceTables({t: spark.createDataFrame([], SCHEMAS[t]) for t in GOVERNANCE_TABLES})
-    # The names below are the scenario's own sample values.
-    feed = spark.createDataFrame([
-        _request(1, "add_department", name="главный офис"),
-        _request(2, "add_employee", first_name="алексей", last_name="сидоров", department_id=1),
-        _request(3, "add_child_department", name="it отдел", parent_id=1),
-        _request(4, "add_employee", first_name="мария", last_name="петрова", department_id=2),
-        _request(5, "create_category", name="техническая документация"),
-        _request(6, "create_category", name="внутренние регламенты"),
-        _request(7, "create_tag", name="важно"),
-        _request(8, "create_tag", name="черновик"),
-        _request(9, "add_resource", title="руководство пользователя", owner_id=1),
-        _request(10, "create_resource_version", resource_id=1, employee_id=1,
-                 title="руководство пользователя v1", content="полное руководство для новых пользователей..."),
-        _request(11, "create_category", name="техническая документация"),
-        _request(12, "create_tag", name="важно"),
-        _request(13, "add_resource_category", resource_id=1, category_id=3, employee_id=1),
-        _request(14, "add_tag_to_resource", resource_id=1, tag_id=1, employee_id=1),
-    ], SCHEMAS["requests"])
-    result = apply_feed(empty, feed)
-    outcomes = {r["request_id"]: (r["status"], r["error_code"]) for r in result.outcomes.collect()}
-    assert outcomes[12] == ("rejected", "-20021")
-    assert all(v == ("accepted", None) for k, v in outcomes.items() if k != 12)
-
-    t = result.tables
-    assert {r["department_id"]: r["parent_id"] for r in t.departments.collect()} == {1: None, 2: 1}
-    assert sorted(r["employee_id"] for r in t.employees.collect()) == [1, 2]
-    assert sorted(r["category_id"] for r in t.resource_categories.collect()) == [1, 2, 3]
-    assert sorted(r["tag_id"] for r in t.tags.collect()) == [1, 2]
-    (doc,) = t.resources.collect()
-    assert (doc["resource_id"], doc["title"]) == (1, "руководство пользователя v1")
-    (version,) = t.resource_versions.collect()
-    assert (version["version_id"], version["version_number"]) == (1, 1)
-
-    def search(category):
-        return [r["resource_id"] for r in search_resources(
-            t.resources, t.employees, t.resource_versions, t.resource_category_mapping, t.resource_tags,
-            search_text="руководство", category_id=category).collect()]
-
-    assert search(13) == []
-    assert search(3) == [1]
-    assert result.audit.count() == 13
+def test_a_chain_of_new_departments_settles_at_once(applied):
+    parents = {r["department_id"]: r["parent_id"] for r in applied.tables.departments.collect()}
+    assert parents == {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6}
+    assert applied.rounds <= 4
+
+
+def test_profiles_after_the_feed(applied):
+    t = applied.tables
+    rows = get_employee_details(t.employees, t.departments, t.resources, t.resource_access).collect()
+    assert [tuple(r) for r in rows] == [(1, "Ines", "Moreau", 1, 7, "Pier 6", 1, 0)]

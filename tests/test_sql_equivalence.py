@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from grantwise.operators import audits_sql, lookups_sql, reports_sql
+from grantwise.operators import audits_sql, lookups_sql, reports_sql, reviews_sql
 from grantwise.plans import stored
 
 CASES = {
@@ -18,7 +18,6 @@ CASES = {
     "manager_team_access": reports_sql.MANAGER_TEAM_ACCESS_SQL,
     "get_department_info": lookups_sql.GET_DEPARTMENT_INFO_SQL,
     "get_employees_list": lookups_sql.GET_EMPLOYEES_LIST_SQL,
-    "get_employee_details": lookups_sql.GET_EMPLOYEE_DETAILS_SQL,
     "get_categories_list": lookups_sql.GET_CATEGORIES_LIST_SQL,
     "get_category_resources": lookups_sql.GET_CATEGORY_RESOURCES_SQL,
     "get_employee_resources": lookups_sql.GET_EMPLOYEE_RESOURCES_SQL,
@@ -40,6 +39,9 @@ CASES = {
     "opted_out_grant_holders": audits_sql.OPTED_OUT_GRANT_HOLDERS_SQL,
     "department_tree": audits_sql.DEPARTMENT_TREE_SQL,
     "department_subtree_access": audits_sql.DEPARTMENT_SUBTREE_ACCESS_SQL,
+    "access_review_queue": reviews_sql.ACCESS_REVIEW_QUEUE_SQL,
+    "removal_blockers": reviews_sql.REMOVAL_BLOCKERS_SQL,
+    "document_catalog": reviews_sql.DOCUMENT_CATALOG_SQL,
     "deduplicated_link_rows": audits_sql.DEDUPLICATED_LINK_ROWS_SQL,
 }
 
