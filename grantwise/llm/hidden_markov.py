@@ -39,7 +39,8 @@ SPELLING_CLASSES = 2048
 BLOCK_CHARS = 32_000_000
 #: Tokens whose states are worked out at once.
 CHUNK_TOKENS = 400_000
-#: Tokens of the sample that the first states are taken from.
+#: About so many documents, and no more than so many of their tokens, give the first states.
+SAMPLE_DOCUMENTS = 400
 SAMPLE_TOKENS = 300_000
 SMOOTHING = 0.05
 
@@ -195,7 +196,9 @@ def _sequences(batch: pd.DataFrame) -> list[np.ndarray]:
 def train(encoded: DataFrame, classes: int, states: int = STATES, passes: int = PASSES) -> HiddenMarkovModel:
     """Baum-Welch over all documents of ``encoded`` that are not held out."""
     training = encoded.where("not held_out")
-    rows = training.select("n_tokens", "classes").orderBy(F.xxhash64("doc_id")).limit(400).toPandas()
+    share = SAMPLE_DOCUMENTS / max(SAMPLE_DOCUMENTS, training.count())
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
+    rows = training.where(drawn).select("classes").toPandas()
     sample, size = [], 0
     for sequence in _sequences(rows):
         if size < SAMPLE_TOKENS:

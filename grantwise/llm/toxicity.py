@@ -31,7 +31,8 @@ CURVE_SHARE = 0.3
 ORDER = 5
 #: Up to this many characters, both classes share their counts.
 SHARED_ORDER = 2
-DISCOUNT = 0.75
+#: The largest discount: what a single document shows is left to the backoff.
+DISCOUNT = 1.0
 ALPHABET = 200
 #: Expressions remembered at a time; bounds the memory of a task.
 REMEMBERED = 500_000
@@ -138,7 +139,7 @@ def fit_toxicity(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
             counts[int(label)].update(set(expressions(text)))
     model = ToxicityModel(counts[1], counts[0])
     chosen = [t for t, held in zip(texts, for_curve, strict=True) if held]
-    model.slope, model.shift = fit_logistic(model.worst(chosen), labels[for_curve])
+    model.slope, model.shift = fit_logistic(model.worst(chosen), labels[for_curve], penalty=1e-4)
     return model
 
 
