@@ -65,6 +65,8 @@ def test_stream_matches_batch_however_split(spark, small, feed_result):
     cut = table.num_rows // 2
     pq.write_table(table.slice(0, cut), os.path.join(folder, "part-0.parquet"))
     pq.write_table(table.slice(cut), os.path.join(folder, "part-1.parquet"))
+    # Files arrive in order of their modification times, which may be equal for two quick writes.
+    os.utime(os.path.join(folder, "part-0.parquet"), (1_700_000_000, 1_700_000_000))
     streamed = {tuple(r) for r in stream_command_requests(spark, folder, small, max_files_per_trigger=1).collect()}
     batch = {tuple(r) for r in feed_result.outcomes.collect()}
     assert streamed == batch
