@@ -8,6 +8,7 @@ any is known, then ever shorter ones.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -39,12 +40,12 @@ def _grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
-def _log_shares(counts: list[Counter], least: int) -> dict[str, np.ndarray]:
+def _log_shares(counts: list[Counter], least: int) -> dict[str, list[float]]:
     """Log frequency in each language of everything seen ``least`` times or more."""
     keys = [k for k, n in sum(counts, Counter()).items() if n >= least]
     table = np.array([[c[k] for c in counts] for k in keys], dtype=np.float64).reshape(-1, len(counts)) + 0.1
     totals = np.array([sum(c.values()) for c in counts]) + 0.1 * (len(keys) + 1)
-    return dict(zip(keys, np.log(table / totals).astype(np.float32), strict=True))
+    return dict(zip(keys, np.log(table / totals).tolist(), strict=True))
 
 
 class LanguageModel:
@@ -66,40 +67,36 @@ class LanguageModel:
                         found[gram] += n
             self.grams[size] = _log_shares(of_size, KNOWN_WORD) if counts else {}
 
-    def word_score(self, word: str) -> np.ndarray:
+    def word_score(self, word: str) -> list[float]:
         known = self.words.get(word)
         if known is not None:
             return known
-        for table in self.grams.values():
-            size = len(next(iter(table), ""))
-            found = [table[g] for g in _grams(word, size) if g in table] if size else []
+        for size, table in self.grams.items():
+            found = [table[g] for g in _grams(word, size) if g in table]
             if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return [sum(scores) / len(found) for scores in zip(*found, strict=True)]
+        return [0.0] * len(self.languages)
 
     def predict(self, texts: Iterator[str | None]) -> tuple[list[str], list[float]]:
         """(language, its probability) of each text."""
         codes, scores = [], []
-        rows: list[np.ndarray] = []
+        table = array("f")  # the scores of every known word, one after another
 
         def number(word: str) -> int:
-            rows.append(self.word_score(word))
-            return len(rows) - 1
+            table.extend(self.word_score(word))
+            return len(known)
 
-        known, table = Remembered(number), np.zeros((0, len(self.languages)), dtype=np.float32)
+        known = Remembered(number)
         for text in texts:
-            if len(rows) > REMEMBERED:
+            if len(known) > REMEMBERED:
                 known.clear()
-                rows.clear()
-                table = table[:0]
+                del table[:]
             if not self.languages or not any(map(str.isalpha, text or "")):
                 codes.append(UNDETERMINED)
                 scores.append(0.0)
                 continue
             at = np.fromiter(map(known.__getitem__, _words(text)), dtype=np.int64)
-            if len(rows) > len(table):
-                table = np.concatenate([table, np.array(rows[len(table) :], dtype=np.float32)])
-            total = table[at].sum(axis=0, dtype=np.float64)
+            total = np.frombuffer(table, dtype=np.float32).reshape(len(known), -1)[at].sum(axis=0, dtype=np.float64)
             chances = np.exp(total - total.max())
             best = int(np.argmax(chances))
             codes.append(self.languages[best])
