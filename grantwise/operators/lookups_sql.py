@@ -105,3 +105,14 @@ SELECT q.request_id, q.resource_id, q.employee_id,
 FROM requests q
 WHERE q.command IN ('add_comment', 'attach_file')
 """
+
+ANSWER_EMPLOYEE_LOOKUPS_SQL = """
+SELECT q.employee_id, CASE WHEN e.employee_id IS NULL THEN '-20002' END AS error_code,
+       CASE WHEN e.employee_id IS NOT NULL THEN
+           (SELECT COUNT(*) FROM resources s WHERE s.owner_id = q.employee_id) END AS owned_documents,
+       CASE WHEN e.employee_id IS NOT NULL THEN
+           (SELECT COUNT(*) FROM resource_access a JOIN resources s USING (resource_id) JOIN employees o ON o.employee_id = s.owner_id
+            WHERE a.employee_id = q.employee_id) END AS shared_documents
+FROM (SELECT DISTINCT employee_id FROM requests WHERE employee_id IS NOT NULL) q
+LEFT JOIN employees e ON e.employee_id = q.employee_id
+"""

@@ -76,6 +76,31 @@ def access_review_queue(
     )
 
 
+def access_peer_comparison(
+    employees: DataFrame, departments: DataFrame, resources: DataFrame, resource_access: DataFrame
+) -> DataFrame:
+    """For each employee and document with access, how many department colleagues have it too.
+
+    Owning a document or holding a grant on it is access; the employee counts as a colleague.
+    """
+    people = employees.select("employee_id", "department_id").join(
+        departments.select("department_id"), "department_id", "left_semi"
+    )
+    members = people.groupBy("department_id").agg(F.count(F.lit(1)).alias("department_members"))
+    held = (
+        resource_access.select("employee_id", "resource_id")
+        .unionByName(resources.select(F.col("owner_id").alias("employee_id"), "resource_id"))
+        .distinct()
+        .join(people, "employee_id")
+    )
+    usual = held.groupBy("department_id", "resource_id").agg(F.count(F.lit(1)).alias("members_with_access"))
+    return (
+        held.join(usual, ["department_id", "resource_id"])
+        .join(members, "department_id")
+        .select("employee_id", "resource_id", "department_id", "department_members", "members_with_access")
+    )
+
+
 def removal_blockers(tables: GovernanceTables, requests: DataFrame) -> DataFrame:
     """Stored rows that hold an id which requests ask to remove, counted per table and column."""
     parts = []

@@ -62,3 +62,15 @@ LEFT JOIN departments d ON d.department_id = e.department_id
 LEFT JOIN (SELECT *, ROW_NUMBER() OVER (PARTITION BY resource_id ORDER BY version_number DESC, version_id DESC) AS nth
            FROM resource_versions) v ON v.resource_id = s.resource_id AND v.nth = 1
 """
+
+ACCESS_PEER_COMPARISON_SQL = """
+WITH held AS (
+    SELECT DISTINCT employee_id, resource_id, e.department_id
+    FROM (SELECT employee_id, resource_id FROM resource_access UNION ALL SELECT owner_id, resource_id FROM resources)
+    JOIN employees e USING (employee_id) JOIN departments d ON d.department_id = e.department_id
+)
+SELECT employee_id, resource_id, department_id,
+       (SELECT COUNT(*) FROM employees e WHERE e.department_id = held.department_id) AS department_members,
+       COUNT(*) OVER (PARTITION BY department_id, resource_id) AS members_with_access
+FROM held
+"""

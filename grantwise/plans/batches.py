@@ -6,9 +6,23 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantwise.operators.commands import CommandResult
+from grantwise.operators.commands.common import ACCEPTED
 from grantwise.session import checkpoint_dir
+from grantwise.sources.schemas import SCHEMAS
+from grantwise.sources.tables import GovernanceTables
+
+# Commands that set values in rows that stay: those rows' table and key, and which of the requests do so.
+UPDATES = {
+    "update_access_setting": ("employees", "employee_id", "true"),
+    "restrict_access": ("employees", "employee_id", "restricted_employee_id is null"),
+    "create_resource_version": ("resources", "resource_id", "true"),
+    "update_category": ("resource_categories", "category_id", "true"),
+    "update_comment": ("resource_comments", "comment_id", "true"),
+}
+CHANGES = ("accepted", "rejected", "inserted", "updated", "deleted", "audit_rows")
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -33,3 +47,47 @@ def write_batch(result: CommandResult, target: str) -> DataFrame:
         write_table(result.tables[name], os.path.join(target, "tables", f"{name}.parquet"))
     write_table(result.audit, os.path.join(target, "audit"))
     return write_table(result.outcomes, os.path.join(target, "outcomes"))
+
+
+def batch_changes(
+    tables: GovernanceTables, requests: DataFrame, command: str, changed: tuple[str, ...], target: str
+) -> DataFrame:
+    """(command, change) for everything a batch saved by ``write_batch`` did to ``tables``.
+
+    One row per accepted or rejected request, per row inserted, updated or
+    deleted, and per audit entry.
+    """
+    spark = requests.sparkSession
+    outcomes = spark.read.parquet(os.path.join(target, "outcomes"))
+    parts = [
+        outcomes.select(F.col("status").alias("change")),
+        spark.read.schema(SCHEMAS["logs"]).parquet(os.path.join(target, "audit")).select(F.lit("audit_rows").alias("change")),
+    ]
+    for name in changed:
+        if name == "logs":
+            continue
+        key = SCHEMAS[name].names[0]
+        new = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(target, "tables", f"{name}.parquet"))
+        new = new.select(F.col(key).alias("new"))
+        old = tables[name].select(F.col(key).alias("old"))
+        parts.append(new.join(old, F.col("new") == F.col("old"), "left_anti").select(F.lit("inserted").alias("change")))
+        parts.append(old.join(new, F.col("new") == F.col("old"), "left_anti").select(F.lit("deleted").alias("change")))
+    if command in UPDATES:
+        table, key, which = UPDATES[command]
+        accepted = outcomes.where(F.col("status") == ACCEPTED)
+        named = requests.where(F.col("command") == command).where(which).join(accepted, "request_id", "left_semi")
+        updated = named.select(key).distinct().join(tables[table], key, "left_semi")
+        parts.append(updated.select(F.lit("updated").alias("change")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.withColumn("command", F.lit(command))
+
+
+def count_changes(changes: DataFrame, commands: list[str]) -> DataFrame:
+    """One row per command with the number of its changes of each kind, zeros for a command without any."""
+    every = changes.sparkSession.createDataFrame([(c,) for c in commands], "command string")
+    counts = changes.groupBy("command").agg(*[F.count_if(F.col("change") == kind).alias(kind) for kind in CHANGES])
+    return every.join(counts, "command", "left").select(
+        "command", *[F.coalesce(kind, F.lit(0)).cast("long").alias(kind) for kind in CHANGES]
+    )

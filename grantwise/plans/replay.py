@@ -46,9 +46,16 @@ END = 1 << 62
 
 @dataclasses.dataclass(frozen=True)
 class FeedResult:
-    """Outcome per distinct request, the final tables and the new audit rows."""
+    """Outcome per distinct request, the final tables and the new audit rows.
+
+    ``rejections`` (request_id, command, error_code, missing) also tells which
+    person a rejected request named in vain.  ``grants`` holds every grant
+    there ever was, with the requests that created and ended it.
+    """
 
     outcomes: DataFrame
+    rejections: DataFrame
+    grants: DataFrame
     tables: GovernanceTables
     audit: DataFrame
     rounds: int
@@ -419,6 +426,7 @@ def _decide(cmd: str, r: DataFrame, t: Timeline) -> DataFrame:
     c = F.col
     creates = F.lit(False)
     flag_value = F.lit(None).cast("int")
+    missing = F.lit(None).cast("string")
     if cmd == "grant_resource_access":
         r = _as_of(r, t.resources, "resource_id", "resource_id", {"resource_id": "_res", "owner_id": "_owner"})
         r = _exists(r, t.employees, "owner_id", "employee_id", "_owner_ok")
@@ -437,6 +445,7 @@ def _decide(cmd: str, r: DataFrame, t: Timeline) -> DataFrame:
             (c("_held"), "-20009"),
         )
         flag_value = F.when(mgr, 1).otherwise(0)
+        missing = F.when(~c("_owner_ok"), "owner").when(c("_ge_id").isNull(), "employee").when(~c("_by_ok"), "grantor")
     elif cmd in ("revoke_resource_access", "revoke_granted_access"):
         r = _as_of(r, t.grants, "access_id", "access_id",
                    {"access_id": "_g", "resource_id": "_g_res", "employee_id": "_g_emp",
@@ -465,6 +474,7 @@ def _decide(cmd: str, r: DataFrame, t: Timeline) -> DataFrame:
         r = _any_as_of(r, t.restrictions, {"employee_id": "employee_id",
                                            "restricted_employee_id": "restricted_employee_id"}, "_held")
         code = _failures((~c("_e_ok") | ~c("_t_ok"), "-20002"), (c("_held"), "-20012"))
+        missing = F.when(~c("_e_ok"), "employee").when(~c("_t_ok"), "restricted employee")
     elif cmd == "remove_access_restriction":
         r = _as_of(r, t.restrictions, "restriction_id", "restriction_id",
                    {"restriction_id": "_found", "employee_id": "_owner"})
@@ -559,6 +569,7 @@ def _decide(cmd: str, r: DataFrame, t: Timeline) -> DataFrame:
     elif cmd == "add_resource":
         r = _exists(r, t.employees, "owner_id", "employee_id", "_o_ok")
         code = _failures((~c("_o_ok"), "-20002"), (c("title").isNull(), "NOT_NULL"), (too_long("title", 255), "TOO_LONG"))
+        missing = F.when(~c("_o_ok"), "owner")
     elif cmd == "remove_resource":
         r = _as_of(r, t.resources, "resource_id", "resource_id", {"resource_id": "_res", "owner_id": "_owner"})
         children = _resource_children(t)
@@ -575,6 +586,7 @@ def _decide(cmd: str, r: DataFrame, t: Timeline) -> DataFrame:
         code.alias("error_code"),
         F.coalesce(creates, F.lit(False)).alias("creates"),
         flag_value.cast("int").alias("flag_value"),
+        F.when(code == "-20002", missing).alias("missing"),
     )
 
 
@@ -654,7 +666,8 @@ def apply_feed(
     # Start as if everything that can be created were: chains of valid creations then settle at once.
     decisions = valid.where(F.col("command").isin(*_CREATIONS)).select(
         "request_id", F.lit(None).cast("string").alias("error_code"), F.lit(False).alias("creates"),
-        F.lit(None).cast("int").alias("flag_value"), F.lit(ACCEPTED).alias("status"),
+        F.lit(None).cast("int").alias("flag_value"), F.lit(None).cast("string").alias("missing"),
+        F.lit(ACCEPTED).alias("status"),
     )
     rounds = 0
     while True:
@@ -673,13 +686,19 @@ def apply_feed(
                 break
         decisions = fresh
     decided = cut_lineage(valid.join(decisions, "request_id"))
-    final_tables, audit, created = _final_tables(tables, decided, starts)
+    final_tables, audit, timeline = _final_tables(tables, decided, starts)
+    grants = timeline.grants.select(
+        "access_id", "resource_id", "employee_id", "granted_by",
+        F.nullif("v_from", F.lit(BEGIN)).alias("granted_request_id"), F.nullif("v_to", F.lit(END)).alias("ended_request_id"),
+    )
+    rejections = decided.where(F.col("status") == REJECTED).select("request_id", "command", "error_code", "missing")
     outcomes = decided.select("request_id", "command", "status", "error_code").unionByName(
         quarantined.select("request_id", "command", F.lit(INVALID).alias("status"),
                            F.lit(UNKNOWN_COMMAND).alias("error_code"))
     )
     final_ids = _last_ids(decided, starts)
-    return FeedResult(outcomes=outcomes, tables=final_tables, audit=audit, rounds=rounds, last_ids=final_ids)
+    return FeedResult(outcomes=outcomes, rejections=rejections, grants=grants, tables=final_tables, audit=audit,
+                      rounds=rounds, last_ids=final_ids)
 
 
 # Commands that insert rows, by the table that receives them.
@@ -745,7 +764,7 @@ def _alive(rows: DataFrame, timeline_rows: DataFrame, key: str) -> DataFrame:
 
 def _final_tables(
     tables: GovernanceTables, decided: DataFrame, starts: dict[str, int]
-) -> tuple[GovernanceTables, DataFrame]:
+) -> tuple[GovernanceTables, DataFrame, Timeline]:
     t, created = build_timeline(tables, decided, starts)
     rid, at = F.col("request_id"), F.col("requested_at")
     c = created
@@ -830,7 +849,7 @@ def _final_tables(
             "resource_comments": comments, "resource_files": files,
         }.items()
     }, logs=tables.logs.unionByName(numbered_audit))
-    return final, numbered_audit, created
+    return final, numbered_audit, t
 
 
 def feed_audit_rows(decided: DataFrame, created: dict[str, DataFrame], numbered_versions: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ collected; the caller decides whether to write, count or show it.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantwise.operators import approx, audits, checks, constraints, hierarchy, lookups, reports, reviews
+from grantwise.operators import approx, audits, checks, constraints, hierarchy, history, lookups, reports, reviews
 from grantwise.operators.commands import access as _access
 from grantwise.operators.commands import catalog as _catalog
 from grantwise.operators.commands import organization as _org
@@ -181,6 +183,21 @@ def access_review_queue(spark: SparkSession, path: str) -> DataFrame:
     return reviews.access_review_queue(t.resource_access, t.employees, t.access_restrictions, t.resources, t.departments)
 
 
+def access_peer_comparison(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return reviews.access_peer_comparison(t.employees, t.departments, t.resources, t.resource_access)
+
+
+def answer_employee_lookups(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return lookups.answer_employee_lookups(load_requests(spark, path), t.employees, t.resources, t.resource_access)
+
+
+def backfill_audit_log(spark: SparkSession, path: str) -> DataFrame:
+    entries = history.backfill_audit_log(load_tables(spark, path))
+    return _batches.write_table(entries, _batches.fresh_folder(spark, "backfilled-audit"))
+
+
 def removal_blockers(spark: SparkSession, path: str) -> DataFrame:
     return reviews.removal_blockers(load_tables(spark, path), load_requests(spark, path))
 
@@ -362,6 +379,21 @@ def remove_resource(spark: SparkSession, path: str) -> DataFrame:
     return apply_command(spark, path, "remove_resource")
 
 
+def write_command_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Apply and save the batch of every command on its own; return what each changed."""
+    tables, requests = load_tables(spark, path), load_requests(spark, path)
+
+    def saved(command: str) -> DataFrame:
+        target = _batches.fresh_folder(spark, command)
+        result = COMMAND_JOBS[command](tables, requests)
+        _batches.write_batch(result, target)
+        return _batches.batch_changes(tables, requests, command, result.changed, target)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:  # batches are independent
+        changes = list(pool.map(saved, COMMAND_JOBS))
+    return _batches.count_changes(reduce(DataFrame.unionByName, changes), list(COMMAND_JOBS))
+
+
 def quarantine_malformed_requests(spark: SparkSession, path: str) -> DataFrame:
     quarantined = _feed.quarantine_malformed_requests(load_requests(spark, path, normalize=False))
     return _batches.write_table(quarantined, _batches.fresh_folder(spark, "quarantine"))
@@ -383,6 +415,18 @@ def audit_log(spark: SparkSession, path: str) -> DataFrame:
     return _replay.apply_feed(load_tables(spark, path), load_requests(spark, path, normalize=False)).audit
 
 
+def explain_rejected_requests(spark: SparkSession, path: str) -> DataFrame:
+    applied = _replay.apply_feed(load_tables(spark, path), load_requests(spark, path, normalize=False))
+    return history.explain_rejected_requests(applied.rejections)
+
+
+def grant_history(spark: SparkSession, path: str) -> DataFrame:
+    tables, requests = load_tables(spark, path), load_requests(spark, path, normalize=False)
+    periods = _replay.apply_feed(tables, requests).grants
+    held = history.grant_history(periods, tables.resource_access, requests)
+    return _batches.write_table(held, _batches.fresh_folder(spark, "grant-history"))
+
+
 def ingest_governance_tables(spark: SparkSession, path: str) -> DataFrame:
     return _ingest.ingest_governance_tables(spark, path, _batches.fresh_folder(spark, "ingested"))
 

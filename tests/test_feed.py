@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from grantwise.operators.history import grant_history
 from grantwise.plans.replay import apply_command_requests_job, apply_feed
 from grantwise.sources.tables import load_requests, load_tables
 from grantwise.streaming.apply import stream_command_requests
@@ -42,6 +43,22 @@ def test_feed_matches_model(small, feed_result):
     assert flags == {k: v["allow_access"] for k, v in model.emp.items()}
 
 
+def test_grant_history_ends_in_the_final_grants(spark, small, feed_result):
+    given = load_tables(spark, small).resource_access
+    history = grant_history(feed_result.grants, given, load_requests(spark, small, normalize=False)).toPandas()
+    assert not history.duplicated(["access_id", "granted_request_id"]).any()
+    assert history["access_id"].notna().sum() == given.count()
+    outcomes = feed_result.outcomes.where("status = 'accepted'").toPandas()
+    granted = set(outcomes.loc[outcomes["command"] == "grant_resource_access", "request_id"])
+    assert set(history["granted_request_id"].dropna()) == granted
+    revoked = outcomes["command"].isin(["revoke_resource_access", "revoke_granted_access"])
+    assert set(outcomes.loc[revoked, "request_id"]) <= set(history["ended_request_id"].dropna()) <= set(outcomes["request_id"])
+    held = history[history["ended_request_id"].isna()]
+    final = feed_result.tables.resource_access.toPandas()
+    pairs = ["resource_id", "employee_id", "granted_by"]
+    assert sorted(map(tuple, held[pairs].to_numpy())) == sorted(map(tuple, final[pairs].to_numpy()))
+
+
 def test_audit_has_one_row_per_logged_acceptance(feed_result):
     accepted = feed_result.outcomes.where(
         "status = 'accepted' AND command NOT IN ('revoke_granted_access', 'restrict_access')").count()

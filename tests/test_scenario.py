@@ -4,7 +4,8 @@ import datetime as dt
 
 import pytest
 
-from grantwise.operators.lookups import get_employee_details
+from grantwise.operators.history import explain_rejected_requests
+from grantwise.operators.lookups import UnknownEmployee, get_employee_details, get_employee_resources
 from grantwise.plans.replay import apply_feed
 from grantwise.sources.schemas import GOVERNANCE_TABLES, SCHEMAS
 from grantwise.sources.tables import GovernanceTables
@@ -49,6 +50,19 @@ def test_outcomes(applied):
     }
 
 
+def test_rejected_requests_are_explained(applied):
+    messages = {r["request_id"]: r["error_message"] for r in explain_rejected_requests(applied.rejections).collect()}
+    assert messages.keys() == {12, 13, 14, 15, 16, 17} and all(messages.values())
+    assert (messages[12], messages[13]) == ("owner not found", "employee not found")
+
+
+def test_lookup_of_one_employee(applied):
+    t = applied.tables
+    assert [r["title"] for r in get_employee_resources(t.employees, t.resources, 1).collect()] == ["Tide tables"]
+    with pytest.raises(UnknownEmployee, match="-20002"):
+        get_employee_resources(t.employees, t.resources, 2)
+
+
 def test_a_chain_of_new_departments_settles_at_once(applied):
     parents = {r["department_id"]: r["parent_id"] for r in applied.tables.departments.collect()}
     assert parents == {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 6}

@@ -41,6 +41,8 @@ CASES = {
     "department_subtree_access": audits_sql.DEPARTMENT_SUBTREE_ACCESS_SQL,
     "access_review_queue": reviews_sql.ACCESS_REVIEW_QUEUE_SQL,
     "removal_blockers": reviews_sql.REMOVAL_BLOCKERS_SQL,
+    "access_peer_comparison": reviews_sql.ACCESS_PEER_COMPARISON_SQL,
+    "answer_employee_lookups": lookups_sql.ANSWER_EMPLOYEE_LOOKUPS_SQL,
     "document_catalog": reviews_sql.DOCUMENT_CATALOG_SQL,
     "deduplicated_link_rows": audits_sql.DEDUPLICATED_LINK_ROWS_SQL,
 }
