@@ -4,8 +4,10 @@ All text with the same path of tags from the root is judged together: by how
 much text each of its nodes holds and how much punctuation that text has.
 Both ratios are smoothed over the page and multiplied, and paths above a
 threshold are content.  Parts that are never the article, such as menus, forms
-and adverts, have no say and are always left out.  The element that holds
-nearly all content then gives its short blocks too, such as headings.
+and adverts, have no say and are always left out.  Class names, ids and roles
+tell such parts too, but only where they do not hold most of the page's text.
+The element that holds nearly all content then gives its short blocks too, such
+as headings.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ MARKUP = re.compile(
     r"|<[!?/a-z][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden)\b(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
@@ -43,6 +45,8 @@ CLOSED_BY = {
 }
 #: Where an element may not end others any more.
 SCOPES = frozenset("html body div article section main table td th ul ol dl blockquote header footer nav aside form".split())
+#: These hold the article whatever their attributes say.
+WHOLE_PAGE = frozenset("html body main".split())
 NEVER_CONTENT = frozenset("head nav footer aside form button select option dialog menu object canvas audio video".split())
 #: Parts of class names, ids and roles that mark what is not the article.
 NOT_CONTENT_NAMES = frozenset(
@@ -51,6 +55,13 @@ NOT_CONTENT_NAMES = frozenset(
     pager pagination popup promo promoted promotion recommended related replies search share sharing sidebar signup social
     sponsor sponsored subscribe toolbar widget""".split()
 )
+#: Next to "header" in a name, these tell that it is the article's own.
+ARTICLE_NAMES = frozenset("article content entry post story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: An element is left out for its name, such as "with-sidebar", if it holds at most this share of the page's text.
+NAMED_SHARE = 0.5
+#: The same for names that begin with what they tell, such as "comment-list": comments and adverts can be longer than the article.
+NAMED_FIRST_SHARE = 0.9
 
 #: A path is content at this share of the strongest path's score.
 THRESHOLD = 0.1
@@ -67,26 +78,74 @@ class Block:
     texts: list[tuple[tuple[str, ...], str]] = field(default_factory=list)
 
 
-def _left_out(tag: str, attributes: str, inside: list[tuple[str, str, bool]]) -> bool:
-    if tag in NEVER_CONTENT:
-        return True
-    if tag == "header":
-        return not any(t in ("article", "main") for t, _, _ in inside)
-    if tag in ("html", "body", "main") or not attributes.strip():
-        return False
-    for name, *values in ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden" or NOT_CONTENT_NAMES & {p.lower() for p in NAME_PART.findall("".join(values))}:
-            return True
-    return False
+@dataclass
+class Named:
+    """An element whose class, id or role tells that it is not the article."""
+
+    share: float  # of the page's text, up to which it is left out
+    around: tuple[int, ...]  # the named elements it lies in
+    size: int = 0
+
+
+def _attributes(raw: str) -> dict[str, str]:
+    """Values by name in lower case; of repeated attributes the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _named_share(tag: str, attributes: dict[str, str], in_article: bool) -> float:
+    """Share of the page's text up to which the element's names leave it out; 0 if they do not."""
+    share = 0.0
+    for attribute in ("class", "id", "role"):
+        if attribute == "id" and tag in HEADINGS:  # an anchor made from the heading's words
+            continue
+        for name in attributes.get(attribute, "").split():
+            parts = [p.lower() for p in NAME_PART.findall(name)]
+            telling = NOT_CONTENT_NAMES.intersection(parts)
+            if telling == {"header"} and (in_article or ARTICLE_NAMES.intersection(parts)):
+                continue
+            if telling:
+                share = max(share, NAMED_FIRST_SHARE if parts[0] in telling else NAMED_SHARE)
+    return share
+
+
+def _left_out(named: list[Named], total: int) -> set[int]:
+    """Which of the ``named`` elements do not hold most of the page's ``total`` text.
+
+    The plainest names are judged first, and small elements before large ones, each by the text that is left.
+    """
+    out = set()
+    for i in sorted(range(len(named)), key=lambda i: (-named[i].share, named[i].size, -i)):
+        size = named[i].size
+        if size <= named[i].share * total:
+            out.add(i)
+            total -= size
+            for k in (i, *named[i].around):
+                named[k].size -= size
+    return out
 
 
 def content_blocks(page: str) -> list[Block]:
     """Blocks of text outside the parts that are never content, in page order."""
-    blocks, open_tags = [Block()], []  # (tag, name, numbered if it can hold an article, whether left out)
+    blocks = [Block()]
+    open_tags = []  # (tag, name, numbered if it can hold an article, whether left out, named elements it lies in or is)
+    named: list[Named] = []
+    apart: dict[tuple[int, int], tuple[int, ...]] = {}  # by block and text, the named elements around it
+    total = 0
 
     def text(raw: str) -> None:
+        nonlocal total
         if raw and not (open_tags and open_tags[-1][2]):
-            blocks[-1].texts.append((tuple(t[1] for t in open_tags), html.unescape(raw)))
+            texts = blocks[-1].texts
+            size = len(raw.strip())
+            total += size
+            if open_tags and open_tags[-1][3]:
+                apart[len(blocks) - 1, len(texts)] = open_tags[-1][3]
+                for i in open_tags[-1][3]:
+                    named[i].size += size
+            texts.append((tuple(t[1] for t in open_tags), html.unescape(raw)))
 
     at = elements = 0
     for m in MARKUP.finditer(page):
@@ -113,10 +172,22 @@ def content_blocks(page: str) -> list[Block]:
                 break
         if tag not in VOID and not m["attributes"].endswith("/"):
             elements += 1
-            out = bool(open_tags and open_tags[-1][2]) or _left_out(tag, m["attributes"], open_tags)
+            out, around = open_tags[-1][2:] if open_tags else (False, ())
+            in_article = any(t[0] in ("article", "main") for t in open_tags)
+            out = out or tag in NEVER_CONTENT or (tag == "header" and not in_article)
+            if not out and tag not in WHOLE_PAGE and m["attributes"].strip():
+                attributes = _attributes(m["attributes"])
+                out = "hidden" in attributes
+                if share := 0.0 if out else _named_share(tag, attributes, in_article):
+                    named.append(Named(share, around))
+                    around = (*around, len(named) - 1)
             name = tag if tag not in SCOPES else f"{tag} {elements}"
-            open_tags.append((tag, name, out))
+            open_tags.append((tag, name, out, around))
     text(page[at:])
+    left_out = _left_out(named, total)
+    for (block, k), around in reversed(apart.items()):
+        if not left_out.isdisjoint(around):
+            del blocks[block].texts[k]
     return [b for b in blocks if any(t.strip() for _, t in b.texts)]
 
 
