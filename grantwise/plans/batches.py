@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantwise.functions.ids import next_id
 from grantwise.operators.commands import CommandResult
 from grantwise.operators.commands.common import ACCEPTED
+from grantwise.plans.feed import apply_defaults
 from grantwise.session import checkpoint_dir
-from grantwise.sources.schemas import SCHEMAS
+from grantwise.sources.schemas import GOVERNANCE_TABLES, SCHEMAS, key_column
 from grantwise.sources.tables import GovernanceTables
 
 # Commands that set values in rows that stay: those rows' table and key, and which of the requests do so.
@@ -22,6 +25,25 @@ UPDATES = {
     "update_category": ("resource_categories", "category_id", "true"),
     "update_comment": ("resource_comments", "comment_id", "true"),
 }
+# The table that each command adds rows to, besides the audit log.
+INSERTS = {
+    "grant_resource_access": "resource_access",
+    "add_access_restriction": "access_restrictions",
+    "restrict_access": "access_restrictions",
+    "create_resource_version": "resource_versions",
+    "add_resource_category": "resource_category_mapping",
+    "add_tag_to_resource": "resource_tags",
+    "create_tag": "tags",
+    "add_comment": "resource_comments",
+    "attach_file": "resource_files",
+    "create_category": "resource_categories",
+    "add_department": "departments",
+    "add_child_department": "departments",
+    "add_employee": "employees",
+    "add_resource": "resources",
+}
+# Columns that hold the time of the request that inserted a row.
+INSERT_TIMES = ("created_at", "granted_at", "assigned_at", "uploaded_at", "performed_at")
 CHANGES = ("accepted", "rejected", "inserted", "updated", "deleted", "audit_rows")
 
 
@@ -49,6 +71,45 @@ def write_batch(result: CommandResult, target: str) -> DataFrame:
     return write_table(result.outcomes, os.path.join(target, "outcomes"))
 
 
+def updated_keys(requests: DataFrame, command: str, outcomes: DataFrame) -> DataFrame:
+    """Distinct keys that accepted requests of a command in ``UPDATES`` name."""
+    _, key, which = UPDATES[command]
+    accepted = outcomes.where(F.col("status") == ACCEPTED)
+    named = requests.where(F.col("command") == command).where(which).join(accepted, "request_id", "left_semi")
+    return named.select(key).distinct()
+
+
+def written_rows(tables: GovernanceTables, requests: DataFrame, command: str, result: CommandResult) -> DataFrame:
+    """Every row that a command's batch inserted into or updated in any table, audit log included.
+
+    Returns command, table_name, mode (insert or update) and the columns of all
+    tables, NULL where the row's table has no such column.  Defaults are filled
+    and times stamped with the request's time.
+    """
+    written = [("logs", "insert", result.audit)]
+    if command in INSERTS:
+        name = INSERTS[command]
+        key = key_column(name)  # new ids lie above all stored ones
+        written.append((name, "insert", result.tables[name].where(F.col(key) > next_id(tables[name], key))))
+    if command in UPDATES:
+        name, key, _ = UPDATES[command]
+        keys = updated_keys(requests, command, result.outcomes)
+        written.append((name, "update", result.tables[name].join(keys, key, "left_semi")))
+
+    every = {f.name: f.dataType for name in GOVERNANCE_TABLES for f in SCHEMAS[name].fields}
+    parts = []
+    for name, mode, rows in written:
+        times = [c for c in (INSERT_TIMES if mode == "insert" else ("updated_at",)) if c in rows.columns]
+        rows = apply_defaults(rows, name, mode, F.col(times[0]) if times else F.lit(None))
+        parts.append(
+            rows.select(
+                F.lit(command).alias("command"), F.lit(name).alias("table_name"), F.lit(mode).alias("mode"),
+                *[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in every.items()],
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
 def batch_changes(
     tables: GovernanceTables, requests: DataFrame, command: str, changed: tuple[str, ...], target: str
 ) -> DataFrame:
@@ -73,10 +134,8 @@ def batch_changes(
         parts.append(new.join(old, F.col("new") == F.col("old"), "left_anti").select(F.lit("inserted").alias("change")))
         parts.append(old.join(new, F.col("new") == F.col("old"), "left_anti").select(F.lit("deleted").alias("change")))
     if command in UPDATES:
-        table, key, which = UPDATES[command]
-        accepted = outcomes.where(F.col("status") == ACCEPTED)
-        named = requests.where(F.col("command") == command).where(which).join(accepted, "request_id", "left_semi")
-        updated = named.select(key).distinct().join(tables[table], key, "left_semi")
+        table, key, _ = UPDATES[command]
+        updated = updated_keys(requests, command, outcomes).join(tables[table], key, "left_semi")
         parts.append(updated.select(F.lit("updated").alias("change")))
     out = parts[0]
     for part in parts[1:]:

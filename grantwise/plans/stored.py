@@ -404,7 +404,15 @@ def assign_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
-    return _feed.new_employee_rows(load_requests(spark, path))
+    """Rows that each command's batch inserts or updates, with defaults filled and times stamped."""
+    tables, requests = load_tables(spark, path), load_requests(spark, path)
+
+    def saved(command: str) -> DataFrame:
+        rows = _batches.written_rows(tables, requests, command, COMMAND_JOBS[command](tables, requests))
+        return _batches.write_table(rows, _batches.fresh_folder(spark, f"{command}-rows"))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:  # batches are independent
+        return reduce(DataFrame.unionByName, pool.map(saved, COMMAND_JOBS))
 
 
 def apply_command_requests(spark: SparkSession, path: str) -> DataFrame:

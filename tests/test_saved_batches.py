@@ -5,6 +5,7 @@ import os
 import pandas as pd
 
 from grantwise.plans import stored
+from grantwise.plans.batches import UPDATES
 from tests.sequential_model import Model
 from tests.test_commands import TABLES
 
@@ -40,3 +41,24 @@ def test_every_stored_row_gets_an_audit_entry(spark, data_dir):
     entry = log[(log["table_name"] == "resource_access") & (log["row_id"] == grant["access_id"])].iloc[0]
     assert entry["details"] == f"access granted to resource {grant['resource_id']} for employee {grant['employee_id']}"
     assert entry["performed_by"] == grant["granted_by"]
+
+
+def test_rows_of_every_command_are_stamped(spark, data_dir):
+    path = os.path.join(data_dir, "odd")
+    rows = stored.apply_defaults(spark, path).toPandas()
+    counts = rows.groupby(["command", "table_name", "mode"]).size().to_dict()
+    frames = {t: pd.read_parquet(os.path.join(path, f"{t}.parquet")) for t in TABLES}
+    requests = pd.read_parquet(os.path.join(path, "requests.parquet"))
+    for command in stored.COMMAND_JOBS:
+        accepted = [v[0] for v in Model(frames).apply(requests, commands={command}).values()].count("accepted")
+        logged = command not in ("revoke_granted_access", "restrict_access")
+        assert counts.get((command, "logs", "insert"), 0) == accepted * logged, command
+        if command in INSERTS:
+            assert sum(n for (c, t, m), n in counts.items() if c == command and t != "logs" and m == "insert") == accepted, command
+        if command in UPDATES and command != "restrict_access":
+            assert bool(accepted) == ((command, UPDATES[command][0], "update") in counts) or command == "update_category"
+    stamped = rows[rows["table_name"].isin(["employees", "resources", "resource_comments"])]
+    untimed = requests["requested_at"].isna().sum()  # rows of these requests have no time
+    assert stamped[stamped["mode"] == "insert"]["created_at"].isna().sum() <= untimed
+    assert stamped[stamped["mode"] == "update"]["updated_at"].isna().sum() <= untimed
+    assert (rows[(rows["command"] == "add_employee") & (rows["table_name"] == "employees")]["allow_access"] == 1).all()
