@@ -95,10 +95,14 @@ def _marginals(x: np.ndarray, layout: Layout, weights: np.ndarray, step: np.ndar
     return marginals[layout.place, 1], moves
 
 
-def fit_field(texts: list[str], labels: np.ndarray) -> LineField:
-    """Fit the field to documents labelled 1 (good) or 0 (bad)."""
+def fit_field(texts: list[str], labels: np.ndarray, prior: float | None = None) -> LineField:
+    """Fit the field to documents labelled 1 (good) or 0 (bad).
+
+    ``prior`` is the quality of a document without text, by default the share of good ones given.
+    """
     found = [(line_features(t), y) for t, y in zip(texts, labels, strict=True) if t]
-    prior = float(np.mean(labels)) if len(labels) else 0.5
+    if prior is None:
+        prior = float(np.mean(labels)) if len(labels) else 0.5
     if not found or len({y for _, y in found}) < 2:
         width = len(line_features("a")[0][0])
         return LineField(np.zeros(width), np.zeros((2, 2)), 0.0, float(np.log((prior + 0.01) / (1.01 - prior))), prior)
@@ -135,7 +139,8 @@ def fit_field(texts: list[str], labels: np.ndarray) -> LineField:
 def quality_model(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> LineField:
     """Fit on a bounded sample of ``docs`` (doc_id, text) that ``labels`` (doc_id, label) names."""
     sample = labelled_sample(docs, labels, per_label).select("text", "label").toPandas()
-    return fit_field([t or "" for t in sample["text"]], sample["label"].to_numpy(np.float64))
+    good = labels.agg(F.avg("label")).first()[0]  # of all labelled documents: the sample has as many bad ones
+    return fit_field([t or "" for t in sample["text"]], sample["label"].to_numpy(np.float64), good)
 
 
 def quality_score(text: Column, model: LineField) -> Column:
