@@ -37,6 +37,13 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+def drawn(doc_id: Column, wanted: int, size: int) -> Column:
+    """Whether a document is among about ``wanted`` of ``size``, by the whole 64-bit hash of its id."""
+    if size <= wanted:
+        return F.lit(True)
+    return F.xxhash64(doc_id, F.lit("sample")) < F.lit((wanted << 64) // size - (1 << 63))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     """(doc_id, text, label) of about ``per_label`` documents for each label value.
 
@@ -45,11 +52,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataF
     """
     known = labels.where(F.col("label").isNotNull())
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
-    draw = F.pmod(F.xxhash64(F.col("doc_id"), F.lit("sample")), F.lit(1_000_000))
     chosen = F.lit(False)
     for value, size in sizes.items():
-        share = min(1.0, per_label / size)
-        chosen = chosen | ((F.col("label") == F.lit(value)) & (draw < int(share * 1_000_000)))
+        chosen = chosen | ((F.col("label") == F.lit(value)) & drawn(F.col("doc_id"), per_label, size))
     return docs.select("doc_id", "text").join(F.broadcast(known.where(chosen)), "doc_id")
 
 
