@@ -107,16 +107,29 @@ def pack_documents(
     max_segments: int = MAX_SEGMENTS,
     max_loss_tokens: int | None = None,
     end_id: int = END_ID,
+    loss_spans: str | None = None,
 ) -> DataFrame:
     """Pack every row of ``docs`` (doc_id, text); one row per piece of a document.
 
     A document is its token ids and then ``end_id``, so an empty or null text
     has one token.  ``ids`` are the piece's ids as little-endian unsigned 32-bit
     numbers, ``start`` its place in the document and ``offset`` in the sequence.
-    All tokens of a document bear loss.  Repeated rows are packed once each.
+    Repeated rows are packed once each.
+
+    ``loss_spans`` names a column of the text's parts that bear loss, an array of
+    structs of their first character and the one after their last, counted from 0.
+    The end token bears loss if a part reaches the text's end.  Without the column,
+    or where it is null, all tokens do.
     """
     path = tokenizer or default_tokenizer()
 
+    def example(encoder: Encoder, doc_id: int, text: str | None, spans: np.ndarray | None) -> tuple:
+        ids = np.append(encoder.encode(text), np.uint16(end_id))
+        if spans is None:
+            return doc_id, ids, None
+        spans = np.asarray(spans, dtype=np.int64).reshape(-1, 2)
+        return doc_id, ids, np.append(encoder.within(text, spans), (spans[:, 1] >= len(text or "")).any())
+
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(path)
         packer = Packer(sequence_tokens, max_segments, max_loss_tokens or sequence_tokens, TaskContext.get().partitionId() << 40)
@@ -129,16 +142,17 @@ def pack_documents(
         for batch in batches:
             for first in range(0, len(batch), POOL):
                 part = batch.iloc[first : first + POOL]
-                packer.add(
-                    [(i, np.append(encoder.encode(t), np.uint16(end_id)), None) for i, t in zip(part["doc_id"], part["text"], strict=True)]
-                )
+                packer.add([example(encoder, *row) for row in zip(part["doc_id"], part["text"], part["spans"], strict=True)])
                 while len(packer.examples) > POOL:
                     packer.fill()
                 yield placed()
         packer.finish()
         yield placed()
-
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECE_SCHEMA)
+    spans = F.lit(None).cast("array<long>")
+    if loss_spans:
+        ends = F.transform(loss_spans, lambda s: F.array(*[s[c].cast("long") for c in docs.schema[loss_spans].dataType.elementType.names]))
+        spans = F.flatten(ends)
+    return docs.select("doc_id", "text", spans.alias("spans")).mapInPandas(pack, PIECE_SCHEMA)
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:

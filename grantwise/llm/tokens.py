@@ -60,6 +60,14 @@ class Encoder:
             return self.pieces[lower]
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(lower)))
 
+    def within(self, text: str | None, spans: np.ndarray) -> np.ndarray:
+        """Whether each token of ``text`` shares characters with one of the ``spans`` (first, end)."""
+        places = np.array(self.tokenizer.encode(text or "", add_special_tokens=False).offsets, dtype=np.int64).reshape(-1, 2)
+        found = np.zeros(len(places), dtype=bool)
+        for first, end in spans:
+            found |= (places[:, 0] < end) & (places[:, 1] > first)
+        return found
+
     def encode(self, text: str | None) -> np.ndarray:
         if len(self.chunks) > REMEMBERED:
             self.chunks.clear()
