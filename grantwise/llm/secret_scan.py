@@ -105,7 +105,7 @@ def scan_blobs(blobs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
 def update_ledger(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Ledger rows that ``versions`` (version_id, blob, text) adds: only unseen blob and rule-version pairs."""
-    first_holder = versions.groupBy("blob").agg(F.min("version_id").alias("version_id"))
+    first_holder = versions.groupBy("blob").agg(F.min("version_id").alias("holder"))
     if ledger is None:
         todo = first_holder.withColumn("seen", F.array().cast("array<string>"))
     else:
@@ -114,7 +114,10 @@ def update_ledger(versions: DataFrame, ledger: DataFrame | None = None, rules: t
             "seen", F.coalesce("seen", F.array().cast("array<string>"))
         )
         todo = todo.where(F.size(F.array_except(F.array(*[F.lit(r.key) for r in rules]), "seen")) > 0)
-    return scan_blobs(versions.join(todo, ["version_id", "blob"]), rules).distinct()
+    todo = todo.withColumnRenamed("blob", "held")
+    # A blob that only versions without an id hold has a null holder.
+    holds = (F.col("blob") == F.col("held")) & F.col("version_id").eqNullSafe(F.col("holder"))
+    return scan_blobs(versions.join(todo, holds), rules).distinct()
 
 
 def findings_by_version(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
