@@ -39,9 +39,8 @@ SPELLING_CLASSES = 2048
 BLOCK_CHARS = 32_000_000
 #: Tokens whose states are worked out at once.
 CHUNK_TOKENS = 400_000
-#: About so many documents, and no more than so many of their tokens, give the first states.
+#: About so many whole documents give the first states.
 SAMPLE_DOCUMENTS = 400
-SAMPLE_TOKENS = 300_000
 SMOOTHING = 0.05
 
 BLOCK_SCHEMA = "block long, doc_ids binary, held_out binary, lengths binary, tokens binary, words array<binary>, counts array<long>"
@@ -146,9 +145,9 @@ class HiddenMarkovModel:
         )
 
     @classmethod
-    def first(cls, sample: list[np.ndarray], classes: int, states: int) -> HiddenMarkovModel:
-        """States that each stand for a kind of document in a small sample."""
-        counts = np.stack([np.bincount(s, minlength=classes) for s in sample]).astype(np.float64) if sample else np.zeros((0, classes))
+    def first(cls, counts: np.ndarray, states: int) -> HiddenMarkovModel:
+        """States that each stand for a kind of document in a small sample: ``counts`` has a row of class counts for each."""
+        classes = counts.shape[1]
         rng = np.random.default_rng(0)
         kinds = rng.dirichlet(np.ones(states), len(counts))
         for _ in range(30):
@@ -198,13 +197,17 @@ def train(encoded: DataFrame, classes: int, states: int = STATES, passes: int =
     training = encoded.where("not held_out")
     share = SAMPLE_DOCUMENTS / max(SAMPLE_DOCUMENTS, training.count())
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
-    rows = training.where(drawn).select("classes").toPandas()
-    sample, size = [], 0
-    for sequence in _sequences(rows):
-        if size < SAMPLE_TOKENS:
-            sample.append(sequence[: SAMPLE_TOKENS - size])
-            size += len(sample[-1])
-    model = HiddenMarkovModel.first(sample, classes, states)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.unique(s, return_counts=True) for s in _sequences(batch)]
+            yield pd.DataFrame({"seen": [k.tobytes() for k, _ in found], "n": [n.astype(np.int64).tobytes() for _, n in found]})
+
+    rows = training.where(drawn).select("classes").mapInPandas(count, "seen binary, n binary").toPandas()
+    counts = np.zeros((len(rows), classes))
+    for row, seen, n in zip(counts, rows["seen"], rows["n"], strict=True):
+        row[np.frombuffer(seen, dtype="<u2")] = np.frombuffer(n, dtype=np.int64)
+    model = HiddenMarkovModel.first(counts, states)
     for _ in range(passes):
 
         def expect(batches: Iterator[pd.DataFrame], model=model) -> Iterator[pd.DataFrame]:
