@@ -19,15 +19,27 @@ from grantwise.llm import (
     line_quality,
     main_text,
     packing,
+    ranked_search,
     secret_scan,
     simhash_dedup,
+    token_alignment,
     toxicity,
+    url_filter,
 )
 from grantwise.llm.corpus import in_fold, read_documents, read_labels
 
 #: Documents are called toxic from this score on.
 TOXIC_FROM = 0.7
 
+#: (action, host, path) of the rules by which pages are judged.
+URL_RULES = (
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+)
+
 
 def labels_held_out() -> Column:
     """A third of all documents, whose labels no model may learn from."""
@@ -98,3 +110,19 @@ def language_model_scores(spark: SparkSession, path: str) -> DataFrame:
 def secrets(spark: SparkSession, path: str) -> DataFrame:
     """Credentials in every document, with their positions."""
     return secret_scan.scan_documents(read_documents(spark, path))
+
+
+def aligned_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    return token_alignment.link_strengths(read_documents(spark, path))
+
+
+def benchmark_search(spark: SparkSession, path: str) -> DataFrame:
+    """The documents that best match each benchmark item."""
+    return ranked_search.rank_documents(read_benchmark(spark, path), read_documents(spark, path))
+
+
+def judged_pages(spark: SparkSession, path: str) -> DataFrame:
+    """Whether the address of each web page is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "action string, host string, path string")
+    return url_filter.judge_urls(spark.read.parquet(os.path.join(path, "pages.parquet")), rules)
