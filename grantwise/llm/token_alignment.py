@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from grantwise.llm.corpus import stored
 
 #: How the byte-level vocabulary cuts a text before merging: contractions, words, numbers, signs, white space.
 BYTE_LEVEL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for the library's search for pieces.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 #: Bytes of text merged as one entry of the vector.
 STRETCH = 2048
 #: Bytes of text held as tokens at a time, which bounds a task's memory; a longer text is held alone.
@@ -62,12 +65,21 @@ class Tokenizers:
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))
         ]
 
+    def encode_a(self, text: str) -> list[int]:
+        """Ids of A; white space of any length is one piece up to the character before the next word."""
+        ids, first = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            end = run.end() - (run.end() < len(text))
+            ids += self.a.encode_ordinary(text[first : run.start()]) + self.a._encode_single_piece(text[run.start() : end])
+            first = end
+        return ids + self.a.encode_ordinary(text[first:])
+
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of A and B for the text after a space; none if it is empty or either loses a byte of it."""
         if not text:
             return [], []
         whole = b" " + text.encode()
-        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
+        a, b = self.encode_a(" " + text), self.b.encode(text)
         if b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
             return [], []
         return a, b

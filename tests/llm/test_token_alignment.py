@@ -12,6 +12,7 @@ from grantwise.llm import token_alignment
 TEXTS = [
     None, "", " ", "  a  b ", "plain words and 12345 numbers, it's", "Straße — naïve, 日本語 😀 \x1c  end", "a▁b", "ﬁne\r\n\tx",
     "<|endoftext|> </s> <s> <0x41> <unk>", "a\x00b", "é   ﻿", "word " * 30_000, "ab" * 3000, "\n" * 5000 + "x",
+    "x" + " " * 12_000 + "y\n" + "\n" * 12_000 + "z" + "\t " * 9000, "\u2003" * 11_000,
 ] + ["plain words and more words"] * 3
 
 
