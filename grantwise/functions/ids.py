@@ -1,19 +1,20 @@
 """Sequence-style id assignment without a single-partition window.
 
 New rows get consecutive ids ``start + 1, start + 2, ...`` in the order of a
-unique column (the request id).  Rows are grouped into fixed-width buckets of
-that column; a per-bucket ``row_number`` plus the running total of the
-(small) table of bucket sizes gives each row its rank.  Every bucket holds at
-most ``BUCKET_WIDTH`` rows, so no task sorts more than that, whatever the
-size of the batch.
+unique column (the request id).  That column is cut into ranges that hold about
+equally many rows, however sparse or uneven its values are; a ``row_number``
+per range plus the rows of all earlier ranges gives each row its rank, so no
+task sorts much more than ``RANGE_ROWS`` rows.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_WIDTH = 1 << 20
+#: Rows of a range, about.
+RANGE_ROWS = 1 << 20
 
 
 def next_id(table: DataFrame, key: str) -> int:
@@ -22,30 +23,46 @@ def next_id(table: DataFrame, key: str) -> int:
     return int(value or 0)
 
 
+def id_ranges(df: DataFrame, column: str, rows: int | None = None) -> list[float]:
+    """Bounds, infinite at both ends, of ranges of ``column`` with about ``rows`` rows each, by approximate quantiles."""
+    ranges = -(-df.count() // (rows or RANGE_ROWS))
+    if ranges < 2:
+        return [float("-inf"), float("inf")]
+    shares = [i / ranges for i in range(1, ranges)]
+    inner = df.select(F.col(column).cast("double").alias("id")).approxQuantile("id", shares, 0.1 / ranges)
+    return [float("-inf"), *sorted(set(inner)), float("inf")]
+
+
+def with_range(df: DataFrame, column: str, splits: list[float], out: str) -> DataFrame:
+    """Add ``out``, the number of the range that the row's ``column`` falls into."""
+    if len(splits) < 3:
+        return df.withColumn(out, F.lit(0))
+    as_double = df.withColumn("_as_double", F.col(column).cast("double"))
+    found = Bucketizer(splits=splits, inputCol="_as_double", outputCol=out).transform(as_double)
+    return found.drop("_as_double").withColumn(out, F.col(out).cast("int"))
+
+
 def assign_sequence(
-    df: DataFrame, order_col: str, id_col: str, start: int, width: int = BUCKET_WIDTH
+    df: DataFrame, order_col: str, id_col: str, start: int, splits: list[float] | None = None, within: str | None = None
 ) -> DataFrame:
     """Add ``id_col`` numbering the rows of ``df`` from ``start + 1`` by ``order_col``.
 
-    ``order_col`` must be unique and non-null.
+    ``order_col`` must be unique and non-null.  With ``within``, each value of
+    that column has its own numbers.  ``splits`` are the bounds found by
+    ``id_ranges``, if known already.
     """
-    bucket = F.floor(F.col(order_col) / F.lit(width)).cast("long")
-    keyed = df.withColumn("_id_bucket", bucket)
-    offsets = (
-        keyed.groupBy("_id_bucket")
-        .agg(F.count(F.lit(1)).alias("_id_n"))
-        .withColumn(
-            "_id_offset",
-            F.sum("_id_n").over(Window.orderBy("_id_bucket")) - F.col("_id_n"),
-        )
-        .drop("_id_n")
-    )
-    ranked = keyed.withColumn(
-        "_id_rank",
-        F.row_number().over(Window.partitionBy("_id_bucket").orderBy(order_col)),
-    )
+    splits = splits or id_ranges(df, order_col)
+    groups = [within] if within else []
+    ranged = with_range(df, order_col, splits, "_range")
+    in_range = Window.partitionBy(*groups, "_range").orderBy(order_col)
+    ranked = ranged.withColumn("_rank", F.row_number().over(in_range))
+    if len(splits) < 3:
+        return ranked.withColumn(id_col, F.lit(start) + F.col("_rank").cast("long")).drop("_range", "_rank")
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy(*groups, "_range").count()
+    before = sizes.select(*groups, "_range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
     return (
-        ranked.join(offsets, "_id_bucket")
-        .withColumn(id_col, F.lit(start) + F.col("_id_offset") + F.col("_id_rank"))
-        .drop("_id_bucket", "_id_offset", "_id_rank")
+        ranked.join(before, [*groups, "_range"])
+        .withColumn(id_col, F.lit(start) + F.col("_before") + F.col("_rank"))
+        .drop("_range", "_rank", "_before")
     )

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwise.operators.checks import department_managers
+from grantwise.operators.changes import TableChange, inserts, updates
 from grantwise.operators.commands.common import (
     CommandResult,
+    accepted,
     audit_rows,
     batch,
     finish,
@@ -18,6 +20,7 @@ from grantwise.operators.commands.common import (
     lookup,
     outcomes,
     pair_flag,
+    settle,
     text,
     with_new_ids,
 )
@@ -75,14 +78,8 @@ def grant_resource_access(tables: GovernanceTables, requests: DataFrame) -> Comm
         F.when(F.col("_static").isNotNull(), F.col("_static"))
         .when(F.col("_held") | (F.col("request_id") != F.col("_winner")), F.lit("-20009")),
     )
-    accepted = with_new_ids(r.where(F.col("error_code").isNull()), tables.resource_access,
-                            "access_id", "access_id")
-    new_grants = accepted.select(
-        "access_id", "resource_id", "employee_id", "granted_by",
-        F.col("requested_at").alias("granted_at"),
-        F.when(F.col("_is_manager"), 1).otherwise(0).alias("is_manager_granted"),
-    )
-    decided = r.join(accepted.select("request_id", "access_id"), "request_id", "left")
+    r = r.withColumn("is_manager_granted", F.col("_is_manager").cast("int"))
+    decided = with_new_ids(r, tables.resource_access, "access_id")
     audit = audit_rows(
         decided, "grant", "access", F.col("access_id"), F.col("granted_by"),
         text("access granted to resource ", F.col("resource_id"), " for employee ", F.col("employee_id")),
@@ -90,7 +87,7 @@ def grant_resource_access(tables: GovernanceTables, requests: DataFrame) -> Comm
     return finish(
         tables,
         outcomes(decided, F.col("access_id")),
-        {"resource_access": tables.resource_access.unionByName(new_grants, allowMissingColumns=True)},
+        {"resource_access": TableChange(inserts("resource_access", accepted(decided)))},
         audit,
     )
 
@@ -130,13 +127,13 @@ def revoke_resource_access(tables: GovernanceTables, requests: DataFrame) -> Com
         (by.isNull() | (~is_manager & (by != F.col("_g_by")) & (by != F.col("_g_emp"))), "-20010"),
         ((F.col("_g_flag") == 1) & ~is_manager, "-20011"),
     )
-    decided = _decide_once(r, "access_id", "NOT_FOUND", static)
-    gone = decided.where(F.col("error_code").isNull()).select("access_id")
+    decided = settle(_decide_once(r, "access_id", "NOT_FOUND", static))
+    gone = accepted(decided).select("access_id")
     audit = audit_rows(decided, "revoke", "access", F.col("access_id"), by, F.lit("access revoked"))
     return finish(
         tables,
         outcomes(decided, F.col("access_id")),
-        {"resource_access": tables.resource_access.join(gone, "access_id", "left_anti")},
+        {"resource_access": TableChange(deleted=gone)},
         audit,
     )
 
@@ -158,12 +155,12 @@ def revoke_granted_access(tables: GovernanceTables, requests: DataFrame) -> Comm
         (by.isNull() | (~is_owner & ~is_manager & ~is_grantee), "-20034"),
         ((F.col("_g_flag") == 1) & ~is_manager, "-20035"),
     )
-    decided = _decide_once(r, "access_id", "-20033", static)
-    gone = decided.where(F.col("error_code").isNull()).select("access_id")
+    decided = settle(_decide_once(r, "access_id", "-20033", static))
+    gone = accepted(decided).select("access_id")
     return finish(
         tables,
         outcomes(decided, F.col("access_id")),
-        {"resource_access": tables.resource_access.join(gone, "access_id", "left_anti")},
+        {"resource_access": TableChange(deleted=gone)},
         None,
     )
 
@@ -190,11 +187,7 @@ def add_access_restriction(tables: GovernanceTables, requests: DataFrame) -> Com
         F.when(F.col("_static").isNotNull(), F.col("_static"))
         .when(F.col("_held") | (F.col("request_id") != F.col("_winner")), F.lit("-20012")),
     )
-    accepted = with_new_ids(r.where(F.col("error_code").isNull()), tables.access_restrictions,
-                            "restriction_id", "restriction_id")
-    new_rows = accepted.select("restriction_id", "employee_id", "restricted_employee_id",
-                               F.col("requested_at").alias("created_at"))
-    decided = r.join(accepted.select("request_id", "restriction_id"), "request_id", "left")
+    decided = with_new_ids(r, tables.access_restrictions, "restriction_id")
     audit = audit_rows(
         decided, "add", "restriction", F.col("restriction_id"), F.col("employee_id"),
         text("added restriction for employee ", F.col("restricted_employee_id")),
@@ -202,7 +195,7 @@ def add_access_restriction(tables: GovernanceTables, requests: DataFrame) -> Com
     return finish(
         tables,
         outcomes(decided, F.col("restriction_id")),
-        {"access_restrictions": tables.access_restrictions.unionByName(new_rows)},
+        {"access_restrictions": TableChange(inserts("access_restrictions", accepted(decided)))},
         audit,
     )
 
@@ -220,14 +213,14 @@ def remove_access_restriction(tables: GovernanceTables, requests: DataFrame) ->
                {"restriction_id": "_found", "employee_id": "_owner"})
     by = F.col("requested_by")
     static = first_failure((by.isNull() | (by != F.col("_owner")), "-20013"))
-    decided = _decide_once(r, "restriction_id", "NOT_FOUND", static)
-    gone = decided.where(F.col("error_code").isNull()).select("restriction_id")
+    decided = settle(_decide_once(r, "restriction_id", "NOT_FOUND", static))
+    gone = accepted(decided).select("restriction_id")
     audit = audit_rows(decided, "remove", "restriction", F.col("restriction_id"), by,
                        F.lit("access restriction removed"))
     return finish(
         tables,
         outcomes(decided, F.col("restriction_id")),
-        {"access_restrictions": tables.access_restrictions.join(gone, "restriction_id", "left_anti")},
+        {"access_restrictions": TableChange(deleted=gone)},
         audit,
     )
 
@@ -248,31 +241,19 @@ def restrict_access(tables: GovernanceTables, requests: DataFrame) -> CommandRes
     r = _grantee_context(r, tables, "employee_id")
     r = key_flag(r, tables.employees, "restricted_employee_id", "employee_id", "_target_ok")
     target = F.col("restricted_employee_id")
-    decided = r.withColumn(
+    decided = settle(r.withColumn(
         "error_code",
         first_failure(
             (F.col("_emp_found").isNull(), "-20030"),
             (target.isNotNull() & ~F.col("_target_ok"), "-20031"),
             (target.isNotNull() & (F.col("_mgr") == target), "-20032"),
         ),
-    )
-    ok = decided.where(F.col("error_code").isNull())
+    ))
+    ok = accepted(decided)
     adds = F.coalesce(F.col("restrict_all") == 1, F.lit(False))
 
     # Flag mode: the last accepted request per employee sets allow_access.
-    flags = last_accepted(ok.where(target.isNull()), "employee_id").select(
-        F.col("employee_id").alias("_e"),
-        F.when(adds, 0).otherwise(1).alias("_allow_new"),
-        F.col("requested_at").alias("_updated"),
-    )
-    employees = (
-        tables.employees.join(flags, F.col("employee_id") == F.col("_e"), "left")
-        .withColumn("allow_access", F.when(F.col("_e").isNotNull(), F.col("_allow_new"))
-                    .otherwise(F.col("allow_access")))
-        .withColumn("updated_at", F.when(F.col("_e").isNotNull(), F.col("_updated"))
-                    .otherwise(F.col("updated_at")))
-        .drop("_e", "_allow_new", "_updated")
-    )
+    flags = last_accepted(ok.where(target.isNull()), "employee_id").withColumn("allow_access", F.when(adds, 0).otherwise(1))
 
     # Pair mode: per pair, the last request decides presence.  Existing rows
     # survive only when no removal happened; a new row comes from the first
@@ -298,16 +279,15 @@ def restrict_access(tables: GovernanceTables, requests: DataFrame) -> CommandRes
         (F.col("request_id") == F.col("_creator"))
         & (F.col("_last_removal").isNotNull() | ~F.col("_held"))
     )
-    created = with_new_ids(creators, tables.access_restrictions, "restriction_id", "restriction_id").select(
-        "restriction_id", "employee_id", "restricted_employee_id", F.col("requested_at").alias("created_at")
-    )
-    restrictions = tables.access_restrictions.join(
-        cleared, ["employee_id", "restricted_employee_id"], "left_anti"
-    ).unionByName(created)
+    created = with_new_ids(creators, tables.access_restrictions, "restriction_id")
+    ended = tables.access_restrictions.join(cleared, ["employee_id", "restricted_employee_id"], "left_semi")
     return finish(
         tables,
         outcomes(decided, F.col("employee_id")),
-        {"employees": employees, "access_restrictions": restrictions},
+        {
+            "employees": TableChange(updated=updates("employees", flags, "allow_access")),
+            "access_restrictions": TableChange(inserts("access_restrictions", created), None, ended.select("restriction_id")),
+        },
         None,
     )
 
@@ -321,19 +301,8 @@ def update_access_setting(tables: GovernanceTables, requests: DataFrame) -> Comm
         "request_id", "requested_at", "employee_id", "allow_access"
     )
     r = key_flag(r, tables.employees, "employee_id", "employee_id", "_emp_ok")
-    decided = r.withColumn("error_code", first_failure((~F.col("_emp_ok"), "-20002")))
-    final = last_accepted(decided.where(F.col("error_code").isNull()), "employee_id").select(
-        F.col("employee_id").alias("_e"), F.col("allow_access").alias("_allow_new"),
-        F.col("requested_at").alias("_updated"),
-    )
-    employees = (
-        tables.employees.join(final, F.col("employee_id") == F.col("_e"), "left")
-        .withColumn("allow_access", F.when(F.col("_e").isNotNull(), F.col("_allow_new"))
-                    .otherwise(F.col("allow_access")))
-        .withColumn("updated_at", F.when(F.col("_e").isNotNull(), F.col("_updated"))
-                    .otherwise(F.col("updated_at")))
-        .drop("_e", "_allow_new", "_updated")
-    )
+    decided = settle(r.withColumn("error_code", first_failure((~F.col("_emp_ok"), "-20002"))))
+    final = updates("employees", last_accepted(accepted(decided), "employee_id"), "allow_access")
     audit = audit_rows(decided, "update", "employee", F.col("employee_id"), None,
                        text("access setting updated to: ", F.col("allow_access")))
-    return finish(tables, outcomes(decided, F.col("employee_id")), {"employees": employees}, audit)
+    return finish(tables, outcomes(decided, F.col("employee_id")), {"employees": TableChange(updated=final)}, audit)

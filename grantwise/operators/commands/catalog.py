@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from grantwise.functions.columns import too_long
 from grantwise.operators.checks import has_resource_access
+from grantwise.operators.changes import TableChange, inserts, updates
 from grantwise.operators.commands.common import (
     CommandResult,
+    accepted,
     audit_rows,
     batch,
     finish,
@@ -19,6 +21,7 @@ from grantwise.operators.commands.common import (
     lookup,
     outcomes,
     pair_flag,
+    settle,
     text,
     with_new_ids,
 )
@@ -47,7 +50,8 @@ def create_resource_version(tables: GovernanceTables, requests: DataFrame) -> Co
             (too_long("title", 255), "TOO_LONG"),
         ),
     )
-    ok = decided.where(F.col("error_code").isNull())
+    decided = settle(decided)
+    ok = accepted(decided)
     top = (
         tables.resource_versions.join(ok.select("resource_id").distinct(), "resource_id", "left_semi")
         .groupBy("resource_id")
@@ -58,30 +62,19 @@ def create_resource_version(tables: GovernanceTables, requests: DataFrame) -> Co
         F.coalesce(F.col("_top"), F.lit(0))
         + F.row_number().over(Window.partitionBy("resource_id").orderBy("request_id")),
     )
-    numbered = with_new_ids(numbered, tables.resource_versions, "version_id", "version_id")
-    versions = numbered.select(
-        "version_id", "resource_id", "title", "content", "version_number",
-        F.col("requested_at").alias("created_at"), F.col("employee_id").alias("created_by"),
-    )
-    newest = last_accepted(numbered, "resource_id").select(
-        F.col("resource_id").alias("_r"), F.col("title").alias("_title"),
-        F.col("requested_at").alias("_updated"),
-    )
-    resources = (
-        tables.resources.join(newest, F.col("resource_id") == F.col("_r"), "left")
-        .withColumn("title", F.when(F.col("_r").isNotNull(), F.col("_title")).otherwise(F.col("title")))
-        .withColumn("updated_at", F.when(F.col("_r").isNotNull(), F.col("_updated"))
-                    .otherwise(F.col("updated_at")))
-        .drop("_r", "_title", "_updated")
-    )
-    decided = decided.join(numbered.select("request_id", "version_id", "version_number"),
-                           "request_id", "left")
+    numbered = numbered.select("request_id", "version_number")
+    decided = with_new_ids(decided.join(numbered, "request_id", "left"), tables.resource_versions, "version_id")
+    versions = accepted(decided).withColumn("created_by", F.col("employee_id"))
+    newest = last_accepted(accepted(decided), "resource_id")
     audit = audit_rows(decided, "version", "resource", F.col("resource_id"), F.col("employee_id"),
                        text("created new version ", F.col("version_number")))
     return finish(
         tables,
         outcomes(decided, F.col("version_id"), "version_number"),
-        {"resource_versions": tables.resource_versions.unionByName(versions), "resources": resources},
+        {
+            "resource_versions": TableChange(inserts("resource_versions", versions)),
+            "resources": TableChange(updated=updates("resources", newest, "title")),
+        },
         audit,
     )
 
@@ -116,19 +109,14 @@ def _add_link(
             (~F.col("_res_ok") | ~F.col("_emp_ok"), "PARENT_MISSING"),
         ),
     )
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables[link_table],
-                            link_key, link_key)
-    links = accepted.select(
-        link_key, "resource_id", target_col,
-        F.col("requested_at").alias("assigned_at"), F.col("employee_id").alias("assigned_by"),
-    )
-    decided = decided.join(accepted.select("request_id", link_key), "request_id", "left")
+    decided = with_new_ids(decided, tables[link_table], link_key)
+    links = accepted(decided).withColumn("assigned_by", F.col("employee_id"))
     audit = audit_rows(decided, "add", entity_type, F.col(target_col), F.col("employee_id"),
                        text(details_prefix, F.col("resource_id")))
     return finish(
         tables,
         outcomes(decided, F.col(link_key)),
-        {link_table: tables[link_table].unionByName(links)},
+        {link_table: TableChange(inserts(link_table, links))},
         audit,
     )
 
@@ -179,13 +167,14 @@ def remove_resource_category(tables: GovernanceTables, requests: DataFrame) -> C
         F.when(F.col("_found").isNull() | (F.col("request_id") > F.col("_winner")), F.lit("NOT_FOUND"))
         .otherwise(F.col("_static")),
     )
-    gone = decided.where(F.col("error_code").isNull()).select("mapping_id")
+    decided = settle(decided)
+    gone = accepted(decided).select("mapping_id")
     audit = audit_rows(decided, "remove", "category", F.col("_m_cat"), F.col("employee_id"),
                        text("removed category from resource ", F.col("_m_res")))
     return finish(
         tables,
         outcomes(decided, F.col("mapping_id")),
-        {"resource_category_mapping": tables.resource_category_mapping.join(gone, "mapping_id", "left_anti")},
+        {"resource_category_mapping": TableChange(deleted=gone)},
         audit,
     )
 
@@ -211,14 +200,13 @@ def create_tag(tables: GovernanceTables, requests: DataFrame) -> CommandResult:
             (too_long("name", 50), "TOO_LONG"),
         ),
     )
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables.tags, "tag_id", "tag_id")
-    decided = decided.join(accepted.select("request_id", "tag_id"), "request_id", "left")
+    decided = with_new_ids(decided, tables.tags, "tag_id")
     audit = audit_rows(decided, "create", "tag", F.col("tag_id"), None,
                        text("created new tag: ", F.col("name")))
     return finish(
         tables,
         outcomes(decided, F.col("tag_id")),
-        {"tags": tables.tags.unionByName(accepted.select("tag_id", "name"))},
+        {"tags": TableChange(inserts("tags", accepted(decided)))},
         audit,
     )
 
@@ -238,20 +226,13 @@ def add_comment(tables: GovernanceTables, requests: DataFrame) -> CommandResult:
         "error_code",
         first_failure((~F.col("_may_use"), "-20017"), (F.col("comment_text").isNull(), "NOT_NULL")),
     )
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables.resource_comments,
-                            "comment_id", "comment_id")
-    comments = accepted.select(
-        "comment_id", "resource_id", "employee_id", "comment_text",
-        F.col("requested_at").alias("created_at"), F.lit(None).alias("updated_at"),
-    )
-    decided = decided.join(accepted.select("request_id", "comment_id"), "request_id", "left")
+    decided = with_new_ids(decided, tables.resource_comments, "comment_id")
     audit = audit_rows(decided, "add", "comment", F.col("comment_id"), F.col("employee_id"),
                        text("added comment to resource ", F.col("resource_id")))
     return finish(
         tables,
         outcomes(decided, F.col("comment_id")),
-        {"resource_comments": tables.resource_comments.unionByName(
-            comments.withColumn("updated_at", F.col("updated_at").cast("timestamp_ntz")))},
+        {"resource_comments": TableChange(inserts("resource_comments", accepted(decided)))},
         audit,
     )
 
@@ -275,21 +256,11 @@ def update_comment(tables: GovernanceTables, requests: DataFrame) -> CommandResu
             (F.col("comment_text").isNull(), "NOT_NULL"),
         ),
     )
-    final = last_accepted(decided.where(F.col("error_code").isNull()), "comment_id").select(
-        F.col("comment_id").alias("_c"), F.col("comment_text").alias("_text"),
-        F.col("requested_at").alias("_updated"),
-    )
-    comments = (
-        tables.resource_comments.join(final, F.col("comment_id") == F.col("_c"), "left")
-        .withColumn("comment_text", F.when(F.col("_c").isNotNull(), F.col("_text"))
-                    .otherwise(F.col("comment_text")))
-        .withColumn("updated_at", F.when(F.col("_c").isNotNull(), F.col("_updated"))
-                    .otherwise(F.col("updated_at")))
-        .drop("_c", "_text", "_updated")
-    )
+    decided = settle(decided)
+    final = updates("resource_comments", last_accepted(accepted(decided), "comment_id"), "comment_text")
     audit = audit_rows(decided, "update", "comment", F.col("comment_id"), F.col("employee_id"),
                        F.lit("comment updated"))
-    return finish(tables, outcomes(decided, F.col("comment_id")), {"resource_comments": comments}, audit)
+    return finish(tables, outcomes(decided, F.col("comment_id")), {"resource_comments": TableChange(updated=final)}, audit)
 
 
 def attach_file(tables: GovernanceTables, requests: DataFrame) -> CommandResult:
@@ -309,19 +280,14 @@ def attach_file(tables: GovernanceTables, requests: DataFrame) -> CommandResult:
             (too_long("file_name", 255) | too_long("file_type", 100), "TOO_LONG"),
         ),
     )
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables.resource_files,
-                            "file_id", "file_id")
-    files = accepted.select(
-        "file_id", "resource_id", "file_name", "file_size", "file_type", "file_content",
-        F.col("requested_at").alias("uploaded_at"), F.col("employee_id").alias("uploaded_by"),
-    )
-    decided = decided.join(accepted.select("request_id", "file_id"), "request_id", "left")
+    decided = with_new_ids(decided, tables.resource_files, "file_id")
+    files = accepted(decided).withColumn("uploaded_by", F.col("employee_id"))
     audit = audit_rows(decided, "attach", "file", F.col("file_id"), F.col("employee_id"),
                        text("attached file to resource ", F.col("resource_id")))
     return finish(
         tables,
         outcomes(decided, F.col("file_id")),
-        {"resource_files": tables.resource_files.unionByName(files)},
+        {"resource_files": TableChange(inserts("resource_files", files))},
         audit,
     )
 
@@ -340,16 +306,13 @@ def create_category(tables: GovernanceTables, requests: DataFrame) -> CommandRes
             (too_long("name", 100) | too_long("description", 500), "TOO_LONG"),
         ),
     )
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables.resource_categories,
-                            "category_id", "category_id")
-    decided = decided.join(accepted.select("request_id", "category_id"), "request_id", "left")
+    decided = with_new_ids(decided, tables.resource_categories, "category_id")
     audit = audit_rows(decided, "create", "category", F.col("category_id"), None,
                        text("created new category: ", F.col("name")))
     return finish(
         tables,
         outcomes(decided, F.col("category_id")),
-        {"resource_categories": tables.resource_categories.unionByName(
-            accepted.select("category_id", "name", "description"))},
+        {"resource_categories": TableChange(inserts("resource_categories", accepted(decided)))},
         audit,
     )
 
@@ -372,18 +335,11 @@ def update_category(tables: GovernanceTables, requests: DataFrame) -> CommandRes
             (F.col("_known") & (too_long("name", 100) | too_long("description", 500)), "TOO_LONG"),
         ),
     )
-    final = last_accepted(decided.where(F.col("error_code").isNull() & F.col("_known")), "category_id").select(
-        F.col("category_id").alias("_c"), F.col("name").alias("_name"), F.col("description").alias("_desc"),
-    )
-    categories = (
-        tables.resource_categories.join(final, F.col("category_id") == F.col("_c"), "left")
-        .withColumn("name", F.when(F.col("_c").isNotNull(), F.col("_name")).otherwise(F.col("name")))
-        .withColumn("description", F.when(F.col("_c").isNotNull(), F.col("_desc"))
-                    .otherwise(F.col("description")))
-        .drop("_c", "_name", "_desc")
-    )
+    decided = settle(decided)
+    newest = last_accepted(accepted(decided).where("_known"), "category_id")
+    final = updates("resource_categories", newest, "name", "description")
     audit = audit_rows(decided, "update", "category", F.col("category_id"), None, F.lit("category updated"))
-    return finish(tables, outcomes(decided, F.col("category_id")), {"resource_categories": categories}, audit)
+    return finish(tables, outcomes(decided, F.col("category_id")), {"resource_categories": TableChange(updated=final)}, audit)
 
 
 def delete_category(tables: GovernanceTables, requests: DataFrame) -> CommandResult:
@@ -394,14 +350,12 @@ def delete_category(tables: GovernanceTables, requests: DataFrame) -> CommandRes
     """
     r = batch(requests, "delete_category").select("request_id", "requested_at", "category_id")
     r = key_flag(r, tables.resource_category_mapping, "category_id", "category_id", "_in_use")
-    decided = r.withColumn("error_code", first_failure((F.col("_in_use"), "-20022")))
-    gone = decided.where(F.col("error_code").isNull() & F.col("category_id").isNotNull()).select(
-        "category_id"
-    )
+    decided = settle(r.withColumn("error_code", first_failure((F.col("_in_use"), "-20022"))))
+    gone = accepted(decided).where(F.col("category_id").isNotNull()).select("category_id")
     audit = audit_rows(decided, "delete", "category", F.col("category_id"), None, F.lit("category deleted"))
     return finish(
         tables,
         outcomes(decided, F.col("category_id")),
-        {"resource_categories": tables.resource_categories.join(gone, "category_id", "left_anti")},
+        {"resource_categories": TableChange(deleted=gone)},
         audit,
     )

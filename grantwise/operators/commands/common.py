@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwise.functions.ids import assign_sequence, next_id
-from grantwise.sources.schemas import SCHEMAS
+from grantwise.operators.changes import TableChange, apply_changes, inserts
+from grantwise.session import cut_lineage
 from grantwise.sources.tables import GovernanceTables
 
 ACCEPTED, REJECTED, INVALID = "accepted", "rejected", "invalid"
@@ -17,17 +18,17 @@ OUTCOME_COLUMNS = ("request_id", "status", "error_code", "entity_id")
 
 @dataclasses.dataclass(frozen=True)
 class CommandResult:
-    """What a command batch decided and the state it leaves.
+    """What a command batch decided and what that changes.
 
     ``outcomes`` has one row per distinct request: request_id, status,
-    error_code (NULL when accepted) and entity_id.  ``tables`` is the whole
-    new state; ``changed`` names the tables whose content differs.  ``audit``
-    holds the new ``logs`` rows, already part of ``tables.logs``.
+    error_code (NULL when accepted) and entity_id.  ``changes`` holds the
+    changes to each table, the audit log among them, and ``tables`` the given
+    tables with these applied.  ``audit`` holds the new ``logs`` rows.
     """
 
     outcomes: DataFrame
     tables: GovernanceTables
-    changed: tuple[str, ...]
+    changes: dict[str, TableChange]
     audit: DataFrame
 
 
@@ -127,14 +128,20 @@ def lookup(keys: DataFrame, table: DataFrame, left: str, right: str, cols: dict[
     return keys.join(picked, F.col(left) == F.col("_lk"), "left").drop("_lk")
 
 
-def with_new_ids(accepted: DataFrame, table: DataFrame, key: str, out: str) -> DataFrame:
-    """Give accepted requests consecutive new ids above the highest id of ``table``."""
-    return assign_sequence(accepted, "request_id", out, next_id(table, key))
+def settle(decided: DataFrame) -> DataFrame:
+    """Keep a decided batch, so that outcomes, rows and audit entries all come from deciding it once."""
+    return cut_lineage(decided)
 
 
-def conform(df: DataFrame, table: str) -> DataFrame:
-    """Select and cast ``df``'s columns to the declared schema of ``table``."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
+def accepted(decided: DataFrame) -> DataFrame:
+    return decided.where(F.col("error_code").isNull())
+
+
+def with_new_ids(decided: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Settle the batch and give its accepted requests consecutive new ids, as ``key``, above the highest of ``table``."""
+    decided = settle(decided)
+    numbered = assign_sequence(accepted(decided), "request_id", key, next_id(table, key))
+    return numbered.unionByName(decided.where(F.col("error_code").isNotNull()), allowMissingColumns=True)
 
 
 def audit_rows(
@@ -152,7 +159,7 @@ def audit_rows(
         F.lit(entity_type).alias("entity_type"),
         entity_id.cast("long").alias("entity_id"),
         (performed_by if performed_by is not None else F.lit(None)).cast("long").alias("performed_by"),
-        F.col("requested_at").alias("performed_at"),
+        "requested_at",
         details.alias("details"),
     )
 
@@ -165,24 +172,12 @@ def text(*parts) -> Column:
 
 
 def finish(
-    tables: GovernanceTables,
-    decided_outcomes: DataFrame,
-    changes: dict[str, DataFrame],
-    audit: DataFrame | None,
+    tables: GovernanceTables, decided_outcomes: DataFrame, changes: dict[str, TableChange], audit: DataFrame | None
 ) -> CommandResult:
-    """Assemble the result: conform changed tables and append numbered audit rows."""
-    new_tables = {name: conform(df, name) for name, df in changes.items()}
+    """Assemble the result, with numbered audit rows."""
     if audit is None:
-        audit = tables.logs.sparkSession.createDataFrame([], SCHEMAS["logs"])
-        changed = tuple(new_tables)
+        rows = tables.logs.limit(0)
     else:
-        numbered = assign_sequence(audit, "request_id", "log_id", next_id(tables.logs, "log_id"))
-        audit = conform(numbered, "logs")
-        new_tables["logs"] = tables.logs.unionByName(audit)
-        changed = tuple(new_tables)
-    return CommandResult(
-        outcomes=decided_outcomes,
-        tables=tables.replace(**new_tables),
-        changed=changed,
-        audit=audit,
-    )
+        rows = inserts("logs", assign_sequence(audit, "request_id", "log_id", next_id(tables.logs, "log_id")))
+        changes = changes | {"logs": TableChange(inserted=rows)}
+    return CommandResult(outcomes=decided_outcomes, tables=apply_changes(tables, changes), changes=changes, audit=rows)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwise.functions.columns import too_long
+from grantwise.operators.changes import TableChange, inserts
 from grantwise.operators.commands.common import (
     CommandResult,
+    accepted,
     audit_rows,
     batch,
     finish,
@@ -16,6 +18,7 @@ from grantwise.operators.commands.common import (
     key_flag,
     lookup,
     outcomes,
+    settle,
     text,
     with_new_ids,
 )
@@ -23,17 +26,12 @@ from grantwise.sources.tables import GovernanceTables
 
 
 def _insert_departments(tables, decided: DataFrame, details) -> CommandResult:
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables.departments,
-                            "department_id", "new_department_id")
-    rows = accepted.select(
-        F.col("new_department_id").alias("department_id"), "name", "manager_id", "parent_id"
-    )
-    decided = decided.join(accepted.select("request_id", "new_department_id"), "request_id", "left")
-    audit = audit_rows(decided, "add", "department", F.col("new_department_id"), None, details)
+    decided = with_new_ids(decided, tables.departments, "department_id")
+    audit = audit_rows(decided, "add", "department", F.col("department_id"), None, details)
     return finish(
         tables,
-        outcomes(decided, F.col("new_department_id")),
-        {"departments": tables.departments.unionByName(rows)},
+        outcomes(decided, F.col("department_id")),
+        {"departments": TableChange(inserts("departments", accepted(decided)))},
         audit,
     )
 
@@ -94,20 +92,13 @@ def add_employee(tables: GovernanceTables, requests: DataFrame) -> CommandResult
             (too_long("first_name", 50) | too_long("last_name", 50), "TOO_LONG"),
         ),
     )
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables.employees,
-                            "employee_id", "new_employee_id")
-    rows = accepted.select(
-        F.col("new_employee_id").alias("employee_id"), "first_name", "last_name", "department_id",
-        F.lit(1).alias("allow_access"), F.col("requested_at").alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at"),
-    )
-    decided = decided.join(accepted.select("request_id", "new_employee_id"), "request_id", "left")
-    audit = audit_rows(decided, "add", "employee", F.col("new_employee_id"), None,
+    decided = with_new_ids(decided, tables.employees, "employee_id")
+    audit = audit_rows(decided, "add", "employee", F.col("employee_id"), None,
                        text("added new employee: ", F.col("first_name"), " ", F.col("last_name")))
     return finish(
         tables,
-        outcomes(decided, F.col("new_employee_id")),
-        {"employees": tables.employees.unionByName(rows)},
+        outcomes(decided, F.col("employee_id")),
+        {"employees": TableChange(inserts("employees", accepted(decided)))},
         audit,
     )
 
@@ -160,12 +151,13 @@ def remove_employee(tables: GovernanceTables, requests: DataFrame) -> CommandRes
         F.when(~F.col("_found") | (F.col("request_id") > F.col("_winner")), F.lit("-20002"))
         .otherwise(F.col("_static")),
     )
-    gone = decided.where(F.col("error_code").isNull()).select("employee_id")
+    decided = settle(decided)
+    gone = accepted(decided).select("employee_id")
     audit = audit_rows(decided, "delete", "employee", F.col("employee_id"), None, F.lit("employee removed"))
     return finish(
         tables,
         outcomes(decided, F.col("employee_id")),
-        {"employees": tables.employees.join(gone, "employee_id", "left_anti")},
+        {"employees": TableChange(deleted=gone)},
         audit,
     )
 
@@ -186,19 +178,13 @@ def add_resource(tables: GovernanceTables, requests: DataFrame) -> CommandResult
             (too_long("title", 255), "TOO_LONG"),
         ),
     )
-    accepted = with_new_ids(decided.where(F.col("error_code").isNull()), tables.resources,
-                            "resource_id", "new_resource_id")
-    rows = accepted.select(
-        F.col("new_resource_id").alias("resource_id"), "title", "owner_id",
-        F.col("requested_at").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at"),
-    )
-    decided = decided.join(accepted.select("request_id", "new_resource_id"), "request_id", "left")
-    audit = audit_rows(decided, "add", "resource", F.col("new_resource_id"), F.col("owner_id"),
+    decided = with_new_ids(decided, tables.resources, "resource_id")
+    audit = audit_rows(decided, "add", "resource", F.col("resource_id"), F.col("owner_id"),
                        text("added new resource: ", F.col("title")))
     return finish(
         tables,
-        outcomes(decided, F.col("new_resource_id")),
-        {"resources": tables.resources.unionByName(rows)},
+        outcomes(decided, F.col("resource_id")),
+        {"resources": TableChange(inserts("resources", accepted(decided)))},
         audit,
     )
 
@@ -234,15 +220,17 @@ def remove_resource(tables: GovernanceTables, requests: DataFrame) -> CommandRes
         F.when(F.col("_res").isNull() | (F.col("request_id") > F.col("_winner")), F.lit("-20004"))
         .otherwise(F.col("_static")),
     )
-    gone = decided.where(F.col("error_code").isNull()).select("resource_id")
+    decided = settle(decided)
+    gone = accepted(decided).select("resource_id")
     audit = audit_rows(decided, "delete", "resource", F.col("resource_id"), F.col("employee_id"),
                        F.lit("resource removed"))
     return finish(
         tables,
         outcomes(decided, F.col("resource_id")),
         {
-            "resource_access": tables.resource_access.join(gone, "resource_id", "left_anti"),
-            "resources": tables.resources.join(gone, "resource_id", "left_anti"),
+            "resource_access": TableChange(
+                deleted=tables.resource_access.join(gone, "resource_id", "left_semi").select("access_id")),
+            "resources": TableChange(deleted=gone),
         },
         audit,
     )

@@ -1,49 +1,20 @@
-"""Saving what a job changed: new tables, outcomes and audit rows."""
+"""Applying the batch of one command and saving what it changed."""
 
 from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantwise.functions.ids import next_id
+from grantwise.operators.changes import apply_change, union_all
 from grantwise.operators.commands import CommandResult
-from grantwise.operators.commands.common import ACCEPTED
-from grantwise.plans.feed import apply_defaults
+from grantwise.plans.store import merge_changes, save_changes, write_table
 from grantwise.session import checkpoint_dir
 from grantwise.sources.schemas import GOVERNANCE_TABLES, SCHEMAS, key_column
 from grantwise.sources.tables import GovernanceTables
 
-# Commands that set values in rows that stay: those rows' table and key, and which of the requests do so.
-UPDATES = {
-    "update_access_setting": ("employees", "employee_id", "true"),
-    "restrict_access": ("employees", "employee_id", "restricted_employee_id is null"),
-    "create_resource_version": ("resources", "resource_id", "true"),
-    "update_category": ("resource_categories", "category_id", "true"),
-    "update_comment": ("resource_comments", "comment_id", "true"),
-}
-# The table that each command adds rows to, besides the audit log.
-INSERTS = {
-    "grant_resource_access": "resource_access",
-    "add_access_restriction": "access_restrictions",
-    "restrict_access": "access_restrictions",
-    "create_resource_version": "resource_versions",
-    "add_resource_category": "resource_category_mapping",
-    "add_tag_to_resource": "resource_tags",
-    "create_tag": "tags",
-    "add_comment": "resource_comments",
-    "attach_file": "resource_files",
-    "create_category": "resource_categories",
-    "add_department": "departments",
-    "add_child_department": "departments",
-    "add_employee": "employees",
-    "add_resource": "resources",
-}
-# Columns that hold the time of the request that inserted a row.
-INSERT_TIMES = ("created_at", "granted_at", "assigned_at", "uploaded_at", "performed_at")
 CHANGES = ("accepted", "rejected", "inserted", "updated", "deleted", "audit_rows")
 
 
@@ -52,95 +23,58 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "grantwise-jobs", name, uuid.uuid4().hex)
 
 
-def write_table(df: DataFrame, location: str) -> DataFrame:
-    """Write ``df`` and return it as read back."""
-    df.write.mode("errorifexists").parquet(location)
-    return df.sparkSession.read.schema(df.schema).parquet(location)
+def write_batch(tables: GovernanceTables, result: CommandResult, target: str, store: str | None = None) -> DataFrame:
+    """Save a command batch that was applied to ``tables`` and return its outcomes.
 
-
-def write_batch(result: CommandResult, target: str) -> DataFrame:
-    """Save an applied command batch under ``target`` and return its outcomes.
-
-    Writes ``tables/<name>.parquet`` for every table the command changes, the
-    audit log with its new rows among them, then ``audit`` and ``outcomes``.
-    Outcomes come last, so their presence tells that the batch is complete.
+    Writes ``changes`` and ``outcomes`` under ``target`` and merges the changes, new
+    audit rows among them, into ``store``, by default ``target/tables``.  A store that
+    holds the tables already has only the parts rewritten that hold a changed row.
     """
-    for name in result.changed:
-        write_table(result.tables[name], os.path.join(target, "tables", f"{name}.parquet"))
-    write_table(result.audit, os.path.join(target, "audit"))
-    return write_table(result.outcomes, os.path.join(target, "outcomes"))
-
+    outcomes = write_table(result.outcomes, os.path.join(target, "outcomes"))
+    save_changes(tables, result.changes, os.path.join(target, "changes"))
+    merge_changes(tables, os.path.join(target, "changes"), store or os.path.join(target, "tables"))
+    return outcomes
 
-def updated_keys(requests: DataFrame, command: str, outcomes: DataFrame) -> DataFrame:
-    """Distinct keys that accepted requests of a command in ``UPDATES`` name."""
-    _, key, which = UPDATES[command]
-    accepted = outcomes.where(F.col("status") == ACCEPTED)
-    named = requests.where(F.col("command") == command).where(which).join(accepted, "request_id", "left_semi")
-    return named.select(key).distinct()
 
-
-def written_rows(tables: GovernanceTables, requests: DataFrame, command: str, result: CommandResult) -> DataFrame:
-    """Every row that a command's batch inserted into or updated in any table, audit log included.
+def written_rows(tables: GovernanceTables, command: str, result: CommandResult) -> DataFrame:
+    """Every row that a command's batch inserted or updated in any table, audit log included.
 
     Returns command, table_name, mode (insert or update) and the columns of all
-    tables, NULL where the row's table has no such column.  Defaults are filled
-    and times stamped with the request's time.
+    tables, NULL where the row's table has no such column.
     """
-    written = [("logs", "insert", result.audit)]
-    if command in INSERTS:
-        name = INSERTS[command]
-        key = key_column(name)  # new ids lie above all stored ones
-        written.append((name, "insert", result.tables[name].where(F.col(key) > next_id(tables[name], key))))
-    if command in UPDATES:
-        name, key, _ = UPDATES[command]
-        keys = updated_keys(requests, command, result.outcomes)
-        written.append((name, "update", result.tables[name].join(keys, key, "left_semi")))
-
     every = {f.name: f.dataType for name in GOVERNANCE_TABLES for f in SCHEMAS[name].fields}
-    parts = []
-    for name, mode, rows in written:
-        times = [c for c in (INSERT_TIMES if mode == "insert" else ("updated_at",)) if c in rows.columns]
-        rows = apply_defaults(rows, name, mode, F.col(times[0]) if times else F.lit(None))
-        parts.append(
-            rows.select(
-                F.lit(command).alias("command"), F.lit(name).alias("table_name"), F.lit(mode).alias("mode"),
-                *[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in every.items()],
-            )
+    parts = [("logs", "insert", result.audit)]
+    for name, change in result.changes.items():
+        if change.inserted is not None and name != "logs":
+            parts.append((name, "insert", change.inserted))
+        if change.updated is not None:
+            named = tables[name].join(change.updated, key_column(name), "left_semi")
+            parts.append((name, "update", apply_change(named, name, change.__class__(updated=change.updated))))
+    return union_all([
+        rows.select(
+            F.lit(command).alias("command"), F.lit(name).alias("table_name"), F.lit(mode).alias("mode"),
+            *[(F.col(c) if c in rows.columns else F.lit(None)).cast(kind).alias(c) for c, kind in every.items()],
         )
-    return reduce(DataFrame.unionByName, parts)
+        for name, mode, rows in parts
+    ])
 
 
-def batch_changes(
-    tables: GovernanceTables, requests: DataFrame, command: str, changed: tuple[str, ...], target: str
-) -> DataFrame:
-    """(command, change) for everything a batch saved by ``write_batch`` did to ``tables``.
+def batch_changes(tables: GovernanceTables, command: str, result: CommandResult) -> DataFrame:
+    """(command, change) for everything a batch did to ``tables``.
 
     One row per accepted or rejected request, per row inserted, updated or
     deleted, and per audit entry.
     """
-    spark = requests.sparkSession
-    outcomes = spark.read.parquet(os.path.join(target, "outcomes"))
-    parts = [
-        outcomes.select(F.col("status").alias("change")),
-        spark.read.schema(SCHEMAS["logs"]).parquet(os.path.join(target, "audit")).select(F.lit("audit_rows").alias("change")),
-    ]
-    for name in changed:
-        if name == "logs":
-            continue
-        key = SCHEMAS[name].names[0]
-        new = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(target, "tables", f"{name}.parquet"))
-        new = new.select(F.col(key).alias("new"))
-        old = tables[name].select(F.col(key).alias("old"))
-        parts.append(new.join(old, F.col("new") == F.col("old"), "left_anti").select(F.lit("inserted").alias("change")))
-        parts.append(old.join(new, F.col("new") == F.col("old"), "left_anti").select(F.lit("deleted").alias("change")))
-    if command in UPDATES:
-        table, key, _ = UPDATES[command]
-        updated = updated_keys(requests, command, outcomes).join(tables[table], key, "left_semi")
-        parts.append(updated.select(F.lit("updated").alias("change")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("command", F.lit(command))
+    parts = [result.outcomes.select(F.col("status").alias("change")), result.audit.select(F.lit("audit_rows").alias("change"))]
+    for name, change in result.changes.items():
+        key = key_column(name)
+        kinds = {"inserted": change.inserted, "updated": change.updated, "deleted": change.deleted}
+        for kind, rows in kinds.items() if name != "logs" else ():
+            if rows is not None:
+                keys = rows.select(key).distinct()
+                keys = keys if kind == "inserted" else keys.join(tables[name], key, "left_semi")
+                parts.append(keys.select(F.lit(kind).alias("change")))
+    return union_all(parts).withColumn("command", F.lit(command))
 
 
 def count_changes(changes: DataFrame, commands: list[str]) -> DataFrame:

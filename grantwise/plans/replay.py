@@ -1,873 +1,177 @@
 """Apply the whole command feed, all commands mixed, in request order.
 
-Requests of different commands interact: a document removed earlier cannot
-be granted later, an employee added by the feed can receive grants, an
-opt-out changes later grant decisions.  Applying requests one at a time does
-not scale, so the feed is decided as a whole by iterating to a fixpoint:
-
-1. A *timeline* holds every row any table has held, with the request-id
-   interval in which it is visible: rows of the starting tables from the
-   beginning, rows created by accepted requests from their request on, and
-   each row until the accepted request that deletes or changes it.
-2. Every request is decided against the state as of its own id, found by
-   equi-joins on the looked-up key plus an interval condition.
-3. The decisions define a new timeline; repeat until no decision changes.
-
-The sequential result is the only fixpoint: the earliest request is decided
-against the starting tables alone, and by induction every later one sees
-exactly the effects of the correct earlier decisions.  Each round settles at
-least the earliest request that was still wrong, and in practice all
-requests settle in a few rounds, since most requests do not depend on one
-another.  Decisions are checkpointed every round to keep plans short.
+``decisions`` finds out which requests are accepted.  Here their effects become
+changes to the tables, audit rows and outcomes, and are saved.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from concurrent.futures import ThreadPoolExecutor
+import os
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grantwise.functions.columns import too_long
+from grantwise.functions.files import exists, mark
 from grantwise.functions.ids import assign_sequence
-from grantwise.operators.commands.common import ACCEPTED, INVALID, REJECTED, conform, text
+from grantwise.operators.audits import deduplicated_links
+from grantwise.operators.changes import TableChange, apply_changes, inserts, updates
+from grantwise.operators.commands.common import ACCEPTED, INVALID, REJECTED, text
+from grantwise.plans.decisions import CREATES, decide_feed, last_ids, sequence_starts
 from grantwise.plans.feed import UNKNOWN_COMMAND, split_feed
-from grantwise.session import cut_lineage
-from grantwise.sources.tables import GovernanceTables
-
-# Plans of independent branches are built, and independent checkpoints run,
-# from a few driver threads at once; Spark schedules concurrent jobs.
-_PARALLEL_PLANS = 8
-
-BEGIN = -(1 << 62)
-END = 1 << 62
+from grantwise.plans.store import merge_changes, save_changes, write_table
+from grantwise.session import cut_lineage, materialize
+from grantwise.sources.schemas import key_column
+from grantwise.sources.tables import GovernanceTables, empty_strings_to_null, load_requests, load_tables
 
 
 @dataclasses.dataclass(frozen=True)
 class FeedResult:
-    """Outcome per distinct request, the final tables and the new audit rows.
+    """Outcome per distinct request, the changes to the tables and the new audit rows.
 
     ``rejections`` (request_id, command, error_code, missing) also tells which
     person a rejected request named in vain.  ``grants`` holds every grant
-    there ever was, with the requests that created and ended it.
+    there ever was, with the requests that created and ended it.  ``tables`` are
+    the given tables with the changes and audit rows applied.
     """
 
     outcomes: DataFrame
     rejections: DataFrame
+    quarantined: DataFrame
     grants: DataFrame
     tables: GovernanceTables
+    changes: dict[str, TableChange]
     audit: DataFrame
     rounds: int
     last_ids: dict[str, int]
 
 
-def _visible(rid: Column, v_from: str = "v_from", v_to: str = "v_to") -> Column:
-    """A row created at ``v_from`` and ended at ``v_to`` is seen by requests in between."""
-    return (F.col(v_from) < rid) & (rid <= F.col(v_to))
-
-
-def _as_of(req: DataFrame, rows: DataFrame, key: str, row_key: str, cols: dict[str, str]) -> DataFrame:
-    """Left-join the version of the row keyed ``row_key == req[key]`` visible to each request."""
-    picked = rows.select(
-        F.col(row_key).alias("_ak"), F.col("v_from").alias("_af"), F.col("v_to").alias("_at"),
-        *[F.col(c).alias(n) for c, n in cols.items()],
-    )
-    cond = (F.col(key) == F.col("_ak")) & _visible(F.col("request_id"), "_af", "_at")
-    return req.join(picked, cond, "left").drop("_ak", "_af", "_at")
-
+def apply_feed(tables: GovernanceTables, requests: DataFrame, used_ids: dict[str, int] | None = None) -> FeedResult:
+    """Apply the feed to ``tables`` in request order.
 
-def _any_as_of(req: DataFrame, rows: DataFrame, keys: dict[str, str], out: str) -> DataFrame:
-    """Add never-NULL ``out``: some row matching ``keys`` (request col -> row col) is visible.
-
-    Semi joins need no de-duplication on either side: the rows are first
-    narrowed to the keys asked about (a small, broadcastable side), then each
-    request keeps at most one hit.
+    ``used_ids`` carries sequence values already used (by earlier feeds
+    whose newest rows may since have been deleted), so ids are never reused.
     """
-    probe = req.select("request_id", *[F.col(k).alias(f"_p{i}") for i, k in enumerate(keys)])
-    asked = probe.select(*[F.col(f"_p{i}").alias(f"_r{i}") for i in range(len(keys))])
-    cand = rows.select(
-        *[F.col(c).alias(f"_r{i}") for i, c in enumerate(keys.values())], "v_from", "v_to"
-    ).join(asked, [f"_r{i}" for i in range(len(keys))], "left_semi")
-    cond = None
-    for i in range(len(keys)):
-        c = F.col(f"_p{i}") == F.col(f"_r{i}")
-        cond = c if cond is None else cond & c
-    hits = probe.join(cand, cond & _visible(F.col("request_id")), "left_semi").select(
-        "request_id", F.lit(True).alias(out)
+    valid, quarantined = split_feed(requests)
+    # The source database stores '' as NULL; only the command name is taken as given.
+    valid = empty_strings_to_null(valid)
+    starts = {name: max(last, (used_ids or {}).get(name, 0)) for name, last in sequence_starts(tables).items()}
+    decisions, rounds = decide_feed(tables, valid, starts)
+    decided = materialize(valid.join(decisions, "request_id"))  # texts and files come in once, after all is decided
+    changes, grants = feed_changes(tables, decided)
+    audit = inserts("logs", assign_sequence(feed_audit_rows(decided, changes["resource_versions"].inserted), "request_id", "log_id", starts["logs"]))
+    outcomes = decided.select(
+        "request_id", "command", F.when(F.col("error_code").isNull(), ACCEPTED).otherwise(REJECTED).alias("status"), "error_code"
+    ).unionByName(
+        quarantined.select("request_id", "command", F.lit(INVALID).alias("status"), F.lit(UNKNOWN_COMMAND).alias("error_code")))
+    outcomes = cut_lineage(outcomes)
+    logged = outcomes.where(F.col("status") == ACCEPTED).where(~F.col("command").isin(*UNLOGGED)).count()
+    return FeedResult(
+        outcomes=outcomes,
+        rejections=decided.where("error_code is not null").select("request_id", "command", "error_code", "missing"),
+        quarantined=quarantined,
+        grants=grants,
+        tables=apply_changes(tables, changes | {"logs": TableChange(inserted=audit)}),
+        changes=changes,
+        audit=audit,
+        rounds=rounds,
+        last_ids=last_ids(decided, starts) | {"logs": starts["logs"] + logged},
     )
-    return req.join(hits, "request_id", "left").withColumn(out, F.coalesce(F.col(out), F.lit(False)))
-
-
-def _failures(*checks: tuple[Column, str]) -> Column:
-    chain = None
-    for cond, code in checks:
-        cond = F.coalesce(cond, F.lit(False))
-        chain = F.when(cond, F.lit(code)) if chain is None else chain.when(cond, F.lit(code))
-    return chain
 
 
-# --- the timeline -----------------------------------------------------------
-
-
-@dataclasses.dataclass(frozen=True)
-class Timeline:
-    employees: DataFrame      # employee_id, department_id, allow_access, v_from, v_to
-    departments: DataFrame    # department_id, manager_id, v_from, v_to
-    resources: DataFrame      # resource_id, owner_id, v_from, v_to
-    grants: DataFrame         # access_id, resource_id, employee_id, granted_by, is_manager_granted, v_from, v_to
-    restrictions: DataFrame   # restriction_id, employee_id, restricted_employee_id, v_from, v_to
-    versions: DataFrame       # resource_id, created_by, v_from, v_to
-    categories: DataFrame     # category_id, v_from, v_to
-    mappings: DataFrame       # mapping_id, resource_id, category_id, assigned_by, v_from, v_to
-    tags: DataFrame           # tag_id, lname, v_from, v_to
-    resource_tags: DataFrame  # resource_id, tag_id, assigned_by, v_from, v_to
-    comments: DataFrame       # comment_id, resource_id, employee_id, v_from, v_to
-
-
-def _accepted(decided: DataFrame, *commands: str) -> DataFrame:
-    return decided.where((F.col("status") == ACCEPTED) & F.col("command").isin(*commands))
-
-
-# Key column of every table that receives new rows.
-_SEQUENCES = {
-    "employees": "employee_id", "departments": "department_id", "resources": "resource_id",
-    "resource_access": "access_id", "access_restrictions": "restriction_id",
-    "resource_versions": "version_id", "resource_categories": "category_id",
-    "resource_category_mapping": "mapping_id", "tags": "tag_id", "resource_tags": "resource_tag_id",
-    "resource_comments": "comment_id", "resource_files": "file_id", "logs": "log_id",
-}
-
-
-def sequence_starts(tables: GovernanceTables) -> dict[str, int]:
-    """The last id of every table's sequence, read once per feed in one job."""
-    parts = [
-        tables[table].agg(F.max(key).alias("last")).select(F.lit(table).alias("table"), "last")
-        for table, key in _SEQUENCES.items()
-    ]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    found = {r["table"]: int(r["last"] or 0) for r in union.collect()}
-    return {table: found.get(table, 0) for table in _SEQUENCES}
-
-
-def _new_ids(starts: dict[str, int], rows: DataFrame, table: str, key: str, out: str) -> DataFrame:
-    return assign_sequence(rows, "request_id", out, starts[table])
-
-
-def _ended(rows: DataFrame, key: str, by_key: DataFrame | None, by_group: list[tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Set ``v_to``: the first deleting event after the row's creation.
-
-    ``by_key`` holds (key, at) deletions of single rows; each ``by_group``
-    entry holds deletions of every visible row sharing some columns.
-    """
-    ends = []
-    if by_key is not None:
-        ends.append(
-            rows.select(key, "v_from").join(by_key.withColumnRenamed("at", "_end"), key)
-            .where(F.col("_end") > F.col("v_from")).select(key, "_end")
-        )
-    for events, cols in by_group:
-        ends.append(
-            rows.select(key, "v_from", *cols).join(events.withColumnRenamed("at", "_end"), cols)
-            .where(F.col("_end") > F.col("v_from")).select(key, "_end")
-        )
-    if not ends:
-        return rows.withColumn("v_to", F.lit(END))
-    all_ends = ends[0]
-    for e in ends[1:]:
-        all_ends = all_ends.unionByName(e)
-    first_end = all_ends.groupBy(key).agg(F.min("_end").alias("_first_end"))
-    return rows.join(first_end, key, "left").withColumn(
-        "v_to", F.coalesce(F.col("_first_end"), F.lit(END))
-    ).drop("_first_end")
-
-
-def build_timeline(
-    tables: GovernanceTables, decided: DataFrame, starts: dict[str, int]
-) -> tuple[Timeline, dict[str, DataFrame]]:
-    """The versioned state implied by ``decided`` and the rows accepted requests create."""
-    rid = F.col("request_id")
-    begin = F.lit(BEGIN)
-
-    # Rows created by accepted requests, with their sequence ids.
-    inserts = {
-        "employees": (_accepted(decided, "add_employee"), "employee_id"),
-        "departments": (_accepted(decided, "add_department", "add_child_department"), "department_id"),
-        "resources": (_accepted(decided, "add_resource"), "resource_id"),
-        "resource_access": (_accepted(decided, "grant_resource_access"), "access_id"),
-        "access_restrictions": (
-            _accepted(decided, "add_access_restriction").unionByName(
-                _accepted(decided, "restrict_access").where(F.col("creates"))),
-            "restriction_id"),
-        "resource_versions": (_accepted(decided, "create_resource_version"), "version_id"),
-        "resource_categories": (_accepted(decided, "create_category"), "category_id"),
-        "resource_category_mapping": (_accepted(decided, "add_resource_category"), "mapping_id"),
-        "tags": (_accepted(decided, "create_tag"), "tag_id"),
-        "resource_tags": (_accepted(decided, "add_tag_to_resource"), "resource_tag_id"),
-        "resource_comments": (_accepted(decided, "add_comment"), "comment_id"),
-        "resource_files": (_accepted(decided, "attach_file"), "file_id"),
+# --- effects --------------------------------------------------------------------
+
+#: Commands that leave no audit row.
+UNLOGGED = ("revoke_granted_access", "restrict_access")
+
+
+def _newest(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the row of the last request."""
+    last = Window.partitionBy(key).orderBy(F.desc("request_id"))
+    return rows.withColumn("_n", F.row_number().over(last)).where("_n = 1").drop("_n")
+
+
+def feed_changes(tables: GovernanceTables, decided: DataFrame) -> tuple[dict[str, TableChange], DataFrame]:
+    """What the accepted of the ``decided`` requests change, and every grant with its start and end."""
+    accepted = decided.where("error_code is null")
+
+    def of(*commands: str) -> DataFrame:
+        return accepted.where(F.col("command").isin(*commands))
+
+    def created(table: str, **renamed: str) -> DataFrame:
+        rows = of(*[command for command, name in CREATES.items() if name == table]).where("new_id is not null")
+        names = {new: F.col(old) for new, old in renamed.items()}
+        return rows.withColumns({key_column(table): F.col("new_id"), **names})
+
+    adds = F.col("restrict_all") == 1
+    opted = of("restrict_access").where("restricted_employee_id is null").withColumn("allow_access", F.when(adds, 0).otherwise(1))
+    settings = _newest(of("update_access_setting").unionByName(opted), "employee_id")
+    versions = created("resource_versions", created_by="employee_id")
+    # Versions are numbered on from the document's highest number.
+    tops = tables.resource_versions.join(versions, "resource_id", "left_semi").groupBy("resource_id").agg(
+        F.max("version_number").alias("_top"))
+    in_order = Window.partitionBy("resource_id").orderBy("request_id")
+    numbered = versions.join(tops, "resource_id", "left").withColumn(
+        "version_number", F.coalesce("_top", F.lit(0)) + F.row_number().over(in_order))
+    renamed = _newest(of("update_category").where("total > 0"), "category_id")
+
+    # Grants end by a revocation or with their document, restrictions one by one or all of a pair at once.
+    new_grants = created("resource_access", is_manager_granted="flag_value")
+    held = ["access_id", "resource_id", "employee_id", "granted_by"]
+    grants = tables.resource_access.select(*held, F.lit(None).cast("long").alias("granted_request_id")).unionByName(
+        new_grants.select(*held, F.col("request_id").alias("granted_request_id")))
+    removed = of("remove_resource").select("resource_id", F.col("request_id").alias("_removed"))
+    revoked = of("revoke_resource_access", "revoke_granted_access").select("access_id", F.col("request_id").alias("_revoked"))
+    since = F.coalesce("granted_request_id", F.lit(-1))
+    history = grants.join(revoked, "access_id", "left").join(removed, "resource_id", "left").select(
+        *held, "granted_request_id", F.least("_revoked", F.when(F.col("_removed") > since, F.col("_removed"))).alias("ended_request_id"))
+
+    new_restrictions = created("access_restrictions")
+    pair = ["employee_id", "restricted_employee_id"]
+    lifted = of("restrict_access").where(F.col("restricted_employee_id").isNotNull() & ~F.coalesce(adds, F.lit(False)))
+    restrictions = tables.access_restrictions.select("restriction_id", *pair, F.lit(None).cast("long").alias("_since")).unionByName(
+        new_restrictions.select("restriction_id", *pair, F.col("request_id").alias("_since")))
+    last_lift = lifted.groupBy(*pair).agg(F.max("request_id").alias("_lifted"))
+    lifted_rows = restrictions.join(last_lift, pair).where(F.coalesce(F.col("_lifted") > F.col("_since"), F.lit(True)))
+
+    changes = {
+        "departments": TableChange(inserts("departments", created("departments"))),
+        "employees": TableChange(
+            inserts("employees", created("employees").drop("allow_access")),
+            updates("employees", settings, "allow_access"),
+            of("remove_employee").select("employee_id")),
+        "resources": TableChange(
+            inserts("resources", created("resources")),
+            updates("resources", _newest(versions, "resource_id"), "title"),
+            of("remove_resource").select("resource_id")),
+        "resource_access": TableChange(
+            inserts("resource_access", new_grants), None, history.where("ended_request_id is not null").select("access_id")),
+        "access_restrictions": TableChange(
+            inserts("access_restrictions", new_restrictions), None,
+            of("remove_access_restriction").select("restriction_id").unionByName(lifted_rows.select("restriction_id"))),
+        "resource_versions": TableChange(inserts("resource_versions", numbered)),
+        "resource_categories": TableChange(
+            inserts("resource_categories", created("resource_categories")),
+            updates("resource_categories", renamed, "name", "description"),
+            of("delete_category").where("total > 0").select("category_id")),
+        "resource_category_mapping": TableChange(
+            inserts("resource_category_mapping", created("resource_category_mapping", assigned_by="employee_id")), None,
+            of("remove_resource_category").select("mapping_id")),
+        "tags": TableChange(inserts("tags", created("tags"))),
+        "resource_tags": TableChange(inserts("resource_tags", created("resource_tags", assigned_by="employee_id"))),
+        "resource_comments": TableChange(
+            inserts("resource_comments", created("resource_comments")),
+            updates("resource_comments", _newest(of("update_comment"), "comment_id"), "comment_text")),
+        "resource_files": TableChange(inserts("resource_files", created("resource_files", uploaded_by="employee_id"))),
     }
-    with ThreadPoolExecutor(max_workers=_PARALLEL_PLANS) as pool:
-        futures = {
-            table: pool.submit(_new_ids, starts, rows, table, key, "new_id")
-            for table, (rows, key) in inserts.items()
-        }
-        created = {table: f.result() for table, f in futures.items()}
-
-    # Employees: a version per creation and per change of the opt-out flag.
-    points = (
-        tables.employees.select("employee_id", "department_id", "allow_access", begin.alias("at"))
-        .unionByName(created["employees"].select(
-            F.col("new_id").alias("employee_id"), "department_id", F.lit(1).alias("allow_access"), rid.alias("at")))
-        .unionByName(_accepted(decided, "update_access_setting").select(
-            "employee_id", F.lit(None).cast("long").alias("department_id"), "allow_access", rid.alias("at")))
-        .unionByName(_accepted(decided, "restrict_access").where(F.col("restricted_employee_id").isNull()).select(
-            "employee_id", F.lit(None).cast("long").alias("department_id"),
-            F.when(F.col("restrict_all") == 1, 0).otherwise(1).alias("allow_access"), rid.alias("at")))
-    )
-    per_emp = Window.partitionBy("employee_id").orderBy("at")
-    removed = _accepted(decided, "remove_employee").groupBy("employee_id").agg(F.min(rid).alias("_gone"))
-    employees = (
-        points.withColumn("department_id", F.first("department_id", ignorenulls=True).over(
-            per_emp.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("_next", F.lead("at").over(per_emp))
-        .join(removed, "employee_id", "left")
-        .select("employee_id", "department_id", "allow_access", F.col("at").alias("v_from"),
-                F.least("_next", "_gone", F.lit(END)).alias("v_to"))
-    )
-
-    departments = tables.departments.select("department_id", "manager_id", begin.alias("v_from")).unionByName(
-        created["departments"].select(F.col("new_id").alias("department_id"), "manager_id", rid.alias("v_from"))
-    ).withColumn("v_to", F.lit(END))
-
-    res_rows = tables.resources.select("resource_id", "owner_id", begin.alias("v_from")).unionByName(
-        created["resources"].select(F.col("new_id").alias("resource_id"), "owner_id", rid.alias("v_from")))
-    res_removed = _accepted(decided, "remove_resource").select("resource_id", rid.alias("at"))
-    resources = _ended(res_rows, "resource_id", res_removed, [])
-
-    grant_rows = tables.resource_access.select(
-        "access_id", "resource_id", "employee_id", "granted_by", "is_manager_granted", begin.alias("v_from")
-    ).unionByName(created["resource_access"].select(
-        F.col("new_id").alias("access_id"), "resource_id", "employee_id", "granted_by",
-        F.col("flag_value").alias("is_manager_granted"), rid.alias("v_from")))
-    revoked = _accepted(decided, "revoke_resource_access", "revoke_granted_access").select("access_id", rid.alias("at"))
-    grants = _ended(grant_rows, "access_id", revoked, [(res_removed, ["resource_id"])])
-
-    restr_rows = tables.access_restrictions.select(
-        "restriction_id", "employee_id", "restricted_employee_id", begin.alias("v_from")
-    ).unionByName(created["access_restrictions"].select(
-        F.col("new_id").alias("restriction_id"), "employee_id", "restricted_employee_id", rid.alias("v_from")))
-    lifted = _accepted(decided, "remove_access_restriction").select("restriction_id", rid.alias("at"))
-    pair_lifted = _accepted(decided, "restrict_access").where(
-        F.col("restricted_employee_id").isNotNull() & ~F.coalesce(F.col("restrict_all") == 1, F.lit(False))
-    ).select("employee_id", "restricted_employee_id", rid.alias("at"))
-    restrictions = _ended(restr_rows, "restriction_id", lifted,
-                          [(pair_lifted, ["employee_id", "restricted_employee_id"])])
-
-    versions = tables.resource_versions.select("resource_id", "created_by", begin.alias("v_from")).unionByName(
-        created["resource_versions"].select("resource_id", F.col("employee_id").alias("created_by"), rid.alias("v_from"))
-    ).withColumn("v_to", F.lit(END))
-
-    cat_rows = tables.resource_categories.select("category_id", begin.alias("v_from")).unionByName(
-        created["resource_categories"].select(F.col("new_id").alias("category_id"), rid.alias("v_from")))
-    categories = _ended(cat_rows, "category_id",
-                        _accepted(decided, "delete_category").select("category_id", rid.alias("at")), [])
-
-    map_rows = tables.resource_category_mapping.select(
-        "mapping_id", "resource_id", "category_id", "assigned_by", begin.alias("v_from")
-    ).unionByName(created["resource_category_mapping"].select(
-        F.col("new_id").alias("mapping_id"), "resource_id", "category_id",
-        F.col("employee_id").alias("assigned_by"), rid.alias("v_from")))
-    mappings = _ended(map_rows, "mapping_id",
-                      _accepted(decided, "remove_resource_category").select("mapping_id", rid.alias("at")), [])
-
-    tags = tables.tags.select("tag_id", F.lower("name").alias("lname"), begin.alias("v_from")).unionByName(
-        created["tags"].select(F.col("new_id").alias("tag_id"), F.lower("name").alias("lname"), rid.alias("v_from"))
-    ).withColumn("v_to", F.lit(END))
-
-    rtags = tables.resource_tags.select("resource_id", "tag_id", "assigned_by", begin.alias("v_from")).unionByName(
-        created["resource_tags"].select("resource_id", "tag_id", F.col("employee_id").alias("assigned_by"),
-                                        rid.alias("v_from"))
-    ).withColumn("v_to", F.lit(END))
-
-    comments = tables.resource_comments.select("comment_id", "resource_id", "employee_id", begin.alias("v_from")).unionByName(
-        created["resource_comments"].select(F.col("new_id").alias("comment_id"), "resource_id", "employee_id",
-                                            rid.alias("v_from"))
-    ).withColumn("v_to", F.lit(END))
-
-    timeline = Timeline(employees, departments, resources, grants, restrictions, versions, categories,
-                        mappings, tags, rtags, comments)
-    return timeline, created
-
-
-def materialize(t: Timeline) -> Timeline:
-    """Checkpoint every timeline table once per round.
-
-    All command branches then read short, shared scans, which keeps both
-    planning and execution of the round's decisions cheap.
-    """
-    names = [f.name for f in dataclasses.fields(t)]
-    with ThreadPoolExecutor(max_workers=_PARALLEL_PLANS) as pool:
-        done = list(pool.map(lambda n: cut_lineage(getattr(t, n)), names))
-    return Timeline(**dict(zip(names, done)))
-
-
-# --- narrowing ----------------------------------------------------------------
-
-
-def _keys(df: DataFrame, *cols: str) -> DataFrame:
-    """Distinct non-null values of ``cols`` (renamed to ``_k0``, ``_k1``...)."""
-    picked = df.select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(cols)])
-    for i in range(len(cols)):
-        picked = picked.where(F.col(f"_k{i}").isNotNull())
-    return picked.distinct()
-
-
-def _rows_with(rows: DataFrame, key: str, probes: list[tuple[list[str], DataFrame]]) -> DataFrame:
-    """Rows of ``rows`` matching any of the probe key sets, each row once (by ``key``)."""
-    parts = []
-    for cols, keyset in probes:
-        renamed = keyset.toDF(*cols)
-        parts.append(rows.join(renamed, cols, "left_semi"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.dropDuplicates([key])
-
-
-def narrow_for_feed(tables: GovernanceTables, valid: DataFrame) -> GovernanceTables:
-    """The rows any decision about ``valid`` can look at, from the large tables.
-
-    A decision only reads rows whose keys the requests name, or rows one
-    lookup away from those (the grantee and document of a grant being
-    revoked).  Narrowing once, before the rounds, makes every round's work
-    grow with the feed instead of the tables; the small fixed tables
-    (departments, categories, tags) are kept whole.  Keys the feed creates
-    itself come from the timeline, not from these tables.
-    """
-    ids = valid.select(
-        "command", "resource_id", "employee_id", "owner_id", "granted_by", "access_id",
-        "restriction_id", "restricted_employee_id", "category_id", "mapping_id", "tag_id", "comment_id",
-    )
-    removed_people = _keys(ids.where(F.col("command") == "remove_employee"), "employee_id")
-    removed_docs = _keys(ids.where(F.col("command") == "remove_resource"), "resource_id")
-    access_ids = _keys(ids, "access_id")
-    grants = _rows_with(tables.resource_access, "access_id", [
-        (["resource_id", "employee_id"], _keys(ids, "resource_id", "employee_id")),
-        (["access_id"], access_ids),
-        (["employee_id"], removed_people),
-        (["granted_by"], removed_people),
-    ])
-    revoked = tables.resource_access.join(access_ids.toDF("access_id"), "access_id", "left_semi")
-    people = (
-        _keys(ids, "employee_id").unionByName(_keys(ids, "owner_id"))
-        .unionByName(_keys(ids, "granted_by")).unionByName(_keys(ids, "restricted_employee_id"))
-        .unionByName(_keys(revoked, "employee_id")).distinct()
-    )
-    docs = _keys(ids, "resource_id").unionByName(_keys(revoked, "resource_id")).distinct()
-    return tables.replace(
-        employees=tables.employees.join(people.toDF("employee_id"), "employee_id", "left_semi"),
-        resources=_rows_with(tables.resources, "resource_id", [
-            (["resource_id"], docs),
-            (["owner_id"], removed_people),
-        ]),
-        resource_access=grants,
-        access_restrictions=_rows_with(tables.access_restrictions, "restriction_id", [
-            (["employee_id", "restricted_employee_id"], _keys(ids, "employee_id", "granted_by")),
-            (["employee_id", "restricted_employee_id"], _keys(ids, "employee_id", "restricted_employee_id")),
-            (["restriction_id"], _keys(ids, "restriction_id")),
-            (["employee_id"], removed_people),
-            (["restricted_employee_id"], removed_people),
-        ]),
-        resource_versions=_rows_with(tables.resource_versions, "version_id", [
-            (["resource_id"], removed_docs),
-            (["created_by"], removed_people),
-        ]),
-        resource_category_mapping=_rows_with(tables.resource_category_mapping, "mapping_id", [
-            (["resource_id", "category_id"], _keys(ids, "resource_id", "category_id")),
-            (["mapping_id"], _keys(ids, "mapping_id")),
-            (["category_id"], _keys(ids.where(F.col("command") == "delete_category"), "category_id")),
-            (["resource_id"], removed_docs),
-            (["assigned_by"], removed_people),
-        ]),
-        resource_tags=_rows_with(tables.resource_tags, "resource_tag_id", [
-            (["resource_id", "tag_id"], _keys(ids, "resource_id", "tag_id")),
-            (["resource_id"], removed_docs),
-            (["assigned_by"], removed_people),
-        ]),
-        resource_comments=_rows_with(tables.resource_comments, "comment_id", [
-            (["comment_id"], _keys(ids, "comment_id")),
-            (["resource_id"], removed_docs),
-            (["employee_id"], removed_people),
-        ]),
-    )
-
-
-# --- decisions --------------------------------------------------------------
-
-
-def _employee(req: DataFrame, t: Timeline, col: str, prefix: str) -> DataFrame:
-    """Existence, department, flag and department manager of employee ``req[col]`` as of each request."""
-    req = _as_of(req, t.employees, col, "employee_id",
-                 {"employee_id": f"{prefix}_id", "department_id": f"{prefix}_dept",
-                  "allow_access": f"{prefix}_allow"})
-    return _as_of(req, t.departments, f"{prefix}_dept", "department_id", {"manager_id": f"{prefix}_mgr"})
-
-
-def _exists(req: DataFrame, rows: DataFrame, col: str, row_col: str, out: str) -> DataFrame:
-    return _as_of(req, rows, col, row_col, {row_col: f"_{out}_k"}).withColumn(
-        out, F.col(f"_{out}_k").isNotNull()).drop(f"_{out}_k")
+    return changes, history
 
 
-def _decide(cmd: str, r: DataFrame, t: Timeline) -> DataFrame:
-    """Decide the requests ``r`` of one command; adds ``error_code``, ``creates``, ``flag_value``."""
-    c = F.col
-    creates = F.lit(False)
-    flag_value = F.lit(None).cast("int")
-    missing = F.lit(None).cast("string")
-    if cmd == "grant_resource_access":
-        r = _as_of(r, t.resources, "resource_id", "resource_id", {"resource_id": "_res", "owner_id": "_owner"})
-        r = _exists(r, t.employees, "owner_id", "employee_id", "_owner_ok")
-        r = _exists(r, t.employees, "granted_by", "employee_id", "_by_ok")
-        r = _employee(r, t, "employee_id", "_ge")
-        r = _any_as_of(r, t.restrictions, {"employee_id": "employee_id", "granted_by": "restricted_employee_id"}, "_restricted")
-        r = _any_as_of(r, t.grants, {"resource_id": "resource_id", "employee_id": "employee_id"}, "_held")
-        mgr = F.coalesce(c("_ge_mgr") == c("granted_by"), F.lit(False))
-        owner = F.coalesce(c("_owner") == c("granted_by"), F.lit(False))
-        code = _failures(
-            (c("_res").isNull(), "-20004"),
-            (~c("_owner_ok") | c("_ge_id").isNull() | ~c("_by_ok"), "-20002"),
-            (~owner & ~mgr, "-20006"),
-            (c("_ge_allow") == 0, "-20007"),
-            (~mgr & c("_restricted"), "-20008"),
-            (c("_held"), "-20009"),
-        )
-        flag_value = F.when(mgr, 1).otherwise(0)
-        missing = F.when(~c("_owner_ok"), "owner").when(c("_ge_id").isNull(), "employee").when(~c("_by_ok"), "grantor")
-    elif cmd in ("revoke_resource_access", "revoke_granted_access"):
-        r = _as_of(r, t.grants, "access_id", "access_id",
-                   {"access_id": "_g", "resource_id": "_g_res", "employee_id": "_g_emp",
-                    "granted_by": "_g_by", "is_manager_granted": "_g_flag"})
-        r = _employee(r, t, "_g_emp", "_ge")
-        by = c("requested_by")
-        mgr = F.coalesce(c("_ge_mgr") == by, F.lit(False))
-        if cmd == "revoke_resource_access":
-            code = _failures(
-                (c("_g").isNull(), "NOT_FOUND"),
-                (by.isNull() | (~mgr & (by != c("_g_by")) & (by != c("_g_emp"))), "-20010"),
-                ((c("_g_flag") == 1) & ~mgr, "-20011"),
-            )
-        else:
-            r = _as_of(r, t.resources, "_g_res", "resource_id", {"owner_id": "_owner"})
-            owner = F.coalesce(c("_owner") == by, F.lit(False))
-            grantee = F.coalesce(c("_g_emp") == by, F.lit(False))
-            code = _failures(
-                (c("_g").isNull(), "-20033"),
-                (by.isNull() | (~owner & ~mgr & ~grantee), "-20034"),
-                ((c("_g_flag") == 1) & ~mgr, "-20035"),
-            )
-    elif cmd == "add_access_restriction":
-        r = _exists(r, t.employees, "employee_id", "employee_id", "_e_ok")
-        r = _exists(r, t.employees, "restricted_employee_id", "employee_id", "_t_ok")
-        r = _any_as_of(r, t.restrictions, {"employee_id": "employee_id",
-                                           "restricted_employee_id": "restricted_employee_id"}, "_held")
-        code = _failures((~c("_e_ok") | ~c("_t_ok"), "-20002"), (c("_held"), "-20012"))
-        missing = F.when(~c("_e_ok"), "employee").when(~c("_t_ok"), "restricted employee")
-    elif cmd == "remove_access_restriction":
-        r = _as_of(r, t.restrictions, "restriction_id", "restriction_id",
-                   {"restriction_id": "_found", "employee_id": "_owner"})
-        by = c("requested_by")
-        code = _failures((c("_found").isNull(), "NOT_FOUND"), (by.isNull() | (by != c("_owner")), "-20013"))
-    elif cmd == "restrict_access":
-        r = _employee(r, t, "employee_id", "_e")
-        r = _exists(r, t.employees, "restricted_employee_id", "employee_id", "_t_ok")
-        r = _any_as_of(r, t.restrictions, {"employee_id": "employee_id",
-                                           "restricted_employee_id": "restricted_employee_id"}, "_held")
-        target = c("restricted_employee_id")
-        code = _failures(
-            (c("_e_id").isNull(), "-20030"),
-            (target.isNotNull() & ~c("_t_ok"), "-20031"),
-            (target.isNotNull() & (c("_e_mgr") == target), "-20032"),
-        )
-        creates = target.isNotNull() & F.coalesce(c("restrict_all") == 1, F.lit(False)) & ~c("_held")
-    elif cmd == "update_access_setting":
-        r = _exists(r, t.employees, "employee_id", "employee_id", "_e_ok")
-        code = _failures((~c("_e_ok"), "-20002"))
-    elif cmd == "create_resource_version":
-        r = _exists(r, t.resources, "resource_id", "resource_id", "_r_ok")
-        r = _exists(r, t.employees, "employee_id", "employee_id", "_e_ok")
-        code = _failures((~c("_r_ok"), "-20004"), (~c("_e_ok"), "PARENT_MISSING"),
-                         (c("title").isNull(), "NOT_NULL"), (too_long("title", 255), "TOO_LONG"))
-    elif cmd in ("add_resource_category", "add_tag_to_resource"):
-        if cmd == "add_resource_category":
-            target, rows, links, missing, dup = "category_id", t.categories, t.mappings, "-20015", "-20016"
-        else:
-            target, rows, links, missing, dup = "tag_id", t.tags, t.resource_tags, "-20019", "-20020"
-        r = _exists(r, rows, target, target, "_x_ok")
-        r = _any_as_of(r, links, {"resource_id": "resource_id", target: target}, "_held")
-        r = _exists(r, t.resources, "resource_id", "resource_id", "_r_ok")
-        r = _exists(r, t.employees, "employee_id", "employee_id", "_e_ok")
-        code = _failures((~c("_x_ok"), missing), (c("_held"), dup),
-                         (~c("_r_ok") | ~c("_e_ok"), "PARENT_MISSING"))
-    elif cmd == "remove_resource_category":
-        r = _exists(r, t.mappings, "mapping_id", "mapping_id", "_m_ok")
-        r = _exists(r, t.employees, "employee_id", "employee_id", "_e_ok")
-        code = _failures((~c("_m_ok"), "NOT_FOUND"), (c("employee_id").isNotNull() & ~c("_e_ok"), "PARENT_MISSING"))
-    elif cmd == "create_tag":
-        r = r.withColumn("_lname", F.lower("name"))
-        r = _any_as_of(r, t.tags, {"_lname": "lname"}, "_held")
-        code = _failures((c("_held"), "-20021"), (c("name").isNull(), "NOT_NULL"), (too_long("name", 50), "TOO_LONG"))
-    elif cmd in ("add_comment", "attach_file"):
-        r = _any_as_of(r, t.grants, {"resource_id": "resource_id", "employee_id": "employee_id"}, "_granted")
-        r = _as_of(r, t.resources, "resource_id", "resource_id", {"owner_id": "_owner"})
-        may = c("_granted") | F.coalesce(c("_owner") == c("employee_id"), F.lit(False))
-        if cmd == "add_comment":
-            code = _failures((~may, "-20017"), (c("comment_text").isNull(), "NOT_NULL"))
-        else:
-            code = _failures(
-                (~may, "-20017"),
-                (c("file_name").isNull() | c("file_size").isNull(), "NOT_NULL"),
-                (too_long("file_name", 255) | too_long("file_type", 100), "TOO_LONG"),
-            )
-    elif cmd == "update_comment":
-        r = _as_of(r, t.comments, "comment_id", "comment_id", {"comment_id": "_found", "employee_id": "_author"})
-        code = _failures(
-            (c("_found").isNull(), "NOT_FOUND"),
-            (c("employee_id").isNull() | (c("employee_id") != c("_author")), "-20018"),
-            (c("comment_text").isNull(), "NOT_NULL"),
-        )
-    elif cmd == "create_category":
-        code = _failures((c("name").isNull(), "NOT_NULL"),
-                         (too_long("name", 100) | too_long("description", 500), "TOO_LONG"))
-    elif cmd == "update_category":
-        r = _exists(r, t.categories, "category_id", "category_id", "_known")
-        code = _failures((c("_known") & c("name").isNull(), "NOT_NULL"),
-                         (c("_known") & (too_long("name", 100) | too_long("description", 500)), "TOO_LONG"))
-    elif cmd == "delete_category":
-        r = _any_as_of(r, t.mappings, {"category_id": "category_id"}, "_in_use")
-        code = _failures((c("_in_use"), "-20022"))
-    elif cmd == "add_department":
-        code = _failures((c("name").isNull(), "NOT_NULL"), (too_long("name", 100), "TOO_LONG"))
-    elif cmd == "add_child_department":
-        r = _exists(r, t.departments, "parent_id", "department_id", "_p_ok")
-        code = _failures((~c("_p_ok"), "-20014"), (c("name").isNull(), "NOT_NULL"), (too_long("name", 100), "TOO_LONG"))
-    elif cmd == "add_employee":
-        r = _exists(r, t.departments, "department_id", "department_id", "_d_ok")
-        code = _failures(
-            (~c("_d_ok"), "-20001"),
-            (c("first_name").isNull() | c("last_name").isNull(), "NOT_NULL"),
-            (too_long("first_name", 50) | too_long("last_name", 50), "TOO_LONG"),
-        )
-    elif cmd == "remove_employee":
-        r = _exists(r, t.employees, "employee_id", "employee_id", "_e_ok")
-        r = _any_as_of(r, t.departments, {"employee_id": "manager_id"}, "_manages")
-        refs = _employee_references(t)
-        r = _any_as_of(r, refs, {"employee_id": "ref_id"}, "_cited")
-        code = _failures((~c("_e_ok"), "-20002"), (c("_manages"), "-20003"), (c("_cited"), "CHILD_EXISTS"))
-    elif cmd == "add_resource":
-        r = _exists(r, t.employees, "owner_id", "employee_id", "_o_ok")
-        code = _failures((~c("_o_ok"), "-20002"), (c("title").isNull(), "NOT_NULL"), (too_long("title", 255), "TOO_LONG"))
-        missing = F.when(~c("_o_ok"), "owner")
-    elif cmd == "remove_resource":
-        r = _as_of(r, t.resources, "resource_id", "resource_id", {"resource_id": "_res", "owner_id": "_owner"})
-        children = _resource_children(t)
-        r = _any_as_of(r, children, {"resource_id": "resource_id"}, "_cited")
-        code = _failures(
-            (c("_res").isNull(), "-20004"),
-            (c("employee_id").isNull() | (c("employee_id") != c("_owner")), "-20005"),
-            (c("_cited"), "CHILD_EXISTS"),
-        )
-    else:
-        raise ValueError(f"unknown command {cmd}")
-    return r.select(
-        "request_id",
-        code.alias("error_code"),
-        F.coalesce(creates, F.lit(False)).alias("creates"),
-        flag_value.cast("int").alias("flag_value"),
-        F.when(code == "-20002", missing).alias("missing"),
-    )
-
-
-def _employee_references(t: Timeline) -> DataFrame:
-    cols = [
-        (t.resources, "owner_id"), (t.grants, "employee_id"), (t.grants, "granted_by"),
-        (t.restrictions, "employee_id"), (t.restrictions, "restricted_employee_id"),
-        (t.versions, "created_by"), (t.mappings, "assigned_by"), (t.resource_tags, "assigned_by"),
-        (t.comments, "employee_id"),
-    ]
-    out = None
-    for df, col in cols:
-        part = df.select(F.col(col).alias("ref_id"), "v_from", "v_to")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _resource_children(t: Timeline) -> DataFrame:
-    out = None
-    for df in (t.versions, t.mappings, t.resource_tags, t.comments):
-        part = df.select("resource_id", "v_from", "v_to")
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-# Request columns each command reads.
-_PARAMS = (
-    "request_id", "command", "requested_at", "resource_id", "employee_id", "owner_id", "granted_by",
-    "access_id", "requested_by", "restriction_id", "restricted_employee_id", "restrict_all",
-    "allow_access", "department_id", "manager_id", "parent_id", "category_id", "mapping_id", "tag_id",
-    "comment_id", "name", "description", "first_name", "last_name", "title", "content",
-    "comment_text", "file_name", "file_size", "file_type", "file_content",
-)
-
-
-def decide_all(valid: DataFrame, t: Timeline, commands) -> DataFrame:
-    """Decide every valid request against the timeline."""
-    with ThreadPoolExecutor(max_workers=_PARALLEL_PLANS) as pool:
-        parts = list(pool.map(lambda cmd: _decide(cmd, valid.where(F.col("command") == cmd), t), commands))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn(
-        "status", F.when(F.col("error_code").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED))
-    )
-
-
-# Commands whose new rows later requests build on.
-_CREATIONS = ("add_department", "add_child_department", "add_employee", "add_resource", "create_category", "create_tag")
-
-
-def apply_feed(
-    tables: GovernanceTables,
-    requests: DataFrame,
-    last_ids: dict[str, int] | None = None,
-) -> FeedResult:
-    """Apply the feed to ``tables`` in request order; see the module docstring.
-
-    ``last_ids`` carries sequence values already used (by earlier feeds
-    whose newest rows may since have been deleted), so ids are never reused.
-    """
-    valid, quarantined = split_feed(requests)
-    # The source database stores '' as NULL; only the command name is taken as given.
-    texts = [f.name for f in valid.schema.fields if f.dataType.typeName() == "string" and f.name != "command"]
-    valid = valid.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in texts})
-    valid = cut_lineage(valid.select(*_PARAMS))
-    commands = [r["command"] for r in valid.select("command").distinct().collect()]
-    starts = sequence_starts(tables)
-    if last_ids:
-        starts = {t: max(v, int(last_ids.get(t, 0))) for t, v in starts.items()}
-    narrowed = narrow_for_feed(tables, valid)
-    names = ["employees", "resources", "resource_access", "access_restrictions", "resource_versions",
-             "resource_category_mapping", "resource_tags", "resource_comments"]
-    with ThreadPoolExecutor(max_workers=_PARALLEL_PLANS) as pool:
-        cut = list(pool.map(lambda n: cut_lineage(narrowed[n]), names))
-    narrowed = narrowed.replace(**dict(zip(names, cut)))
-    # Start as if everything that can be created were: chains of valid creations then settle at once.
-    decisions = valid.where(F.col("command").isin(*_CREATIONS)).select(
-        "request_id", F.lit(None).cast("string").alias("error_code"), F.lit(False).alias("creates"),
-        F.lit(None).cast("int").alias("flag_value"), F.lit(None).cast("string").alias("missing"),
-        F.lit(ACCEPTED).alias("status"),
-    )
-    rounds = 0
-    while True:
-        rounds += 1
-        decided = cut_lineage(valid.join(decisions, "request_id", "left"))
-        timeline = materialize(build_timeline(narrowed, decided, starts)[0])
-        fresh = cut_lineage(decide_all(valid, timeline, commands))
-        if rounds > 1:
-            changed = fresh.alias("a").join(decisions.alias("b"), "request_id").where(
-                ~F.col("a.error_code").eqNullSafe(F.col("b.error_code"))
-                | (F.col("a.creates") != F.col("b.creates"))
-                | ~F.col("a.flag_value").eqNullSafe(F.col("b.flag_value"))
-            ).limit(1).count()
-            if changed == 0:
-                decisions = fresh
-                break
-        decisions = fresh
-    decided = cut_lineage(valid.join(decisions, "request_id"))
-    final_tables, audit, timeline = _final_tables(tables, decided, starts)
-    grants = timeline.grants.select(
-        "access_id", "resource_id", "employee_id", "granted_by",
-        F.nullif("v_from", F.lit(BEGIN)).alias("granted_request_id"), F.nullif("v_to", F.lit(END)).alias("ended_request_id"),
-    )
-    rejections = decided.where(F.col("status") == REJECTED).select("request_id", "command", "error_code", "missing")
-    outcomes = decided.select("request_id", "command", "status", "error_code").unionByName(
-        quarantined.select("request_id", "command", F.lit(INVALID).alias("status"),
-                           F.lit(UNKNOWN_COMMAND).alias("error_code"))
-    )
-    final_ids = _last_ids(decided, starts)
-    return FeedResult(outcomes=outcomes, rejections=rejections, grants=grants, tables=final_tables, audit=audit,
-                      rounds=rounds, last_ids=final_ids)
-
-
-# Commands that insert rows, by the table that receives them.
-_INSERTS = {
-    "employees": ("add_employee",),
-    "departments": ("add_department", "add_child_department"),
-    "resources": ("add_resource",),
-    "resource_access": ("grant_resource_access",),
-    "access_restrictions": ("add_access_restriction",),
-    "resource_versions": ("create_resource_version",),
-    "resource_categories": ("create_category",),
-    "resource_category_mapping": ("add_resource_category",),
-    "tags": ("create_tag",),
-    "resource_tags": ("add_tag_to_resource",),
-    "resource_comments": ("add_comment",),
-    "resource_files": ("attach_file",),
-}
-_UNLOGGED = ("revoke_granted_access", "restrict_access")
-
-
-def _last_ids(decided: DataFrame, starts: dict[str, int]) -> dict[str, int]:
-    """Sequence values after the feed: ids are consecutive, so start plus accepted inserts."""
-    counts = {
-        r["command"]: (r["n"], r["created"])
-        for r in decided.where(F.col("status") == ACCEPTED)
-        .groupBy("command")
-        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("creates"), F.lit(1))).alias("created"))
-        .collect()
-    }
-    last = {}
-    for table, start in starts.items():
-        if table == "logs":
-            added = sum(n for cmd, (n, _) in counts.items() if cmd not in _UNLOGGED)
-        else:
-            added = sum(counts.get(cmd, (0, 0))[0] for cmd in _INSERTS.get(table, ()))
-            if table == "access_restrictions":
-                added += counts.get("restrict_access", (0, 0))[1]
-        last[table] = start + added
-    return last
-
-
-# --- final tables -------------------------------------------------------------
-
-
-def _last_by(df: DataFrame, key: str) -> DataFrame:
-    w = Window.partitionBy(key).orderBy(F.desc("request_id"))
-    return df.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
-
-
-def _overlay(base: DataFrame, key: str, updates: DataFrame, cols: list[str]) -> DataFrame:
-    """Replace ``cols`` of rows whose key appears in ``updates`` (one row per key)."""
-    upd = updates.select(F.col(key).alias("_uk"), *[F.col(c).alias(f"_u_{c}") for c in cols])
-    out = base.join(upd, F.col(key) == F.col("_uk"), "left")
-    for c in cols:
-        out = out.withColumn(c, F.when(F.col("_uk").isNotNull(), F.col(f"_u_{c}")).otherwise(F.col(c)))
-    return out.drop("_uk", *[f"_u_{c}" for c in cols])
-
-
-def _alive(rows: DataFrame, timeline_rows: DataFrame, key: str) -> DataFrame:
-    ended = timeline_rows.where(F.col("v_to") < F.lit(END)).select(key)
-    return rows.join(ended, key, "left_anti")
-
-
-def _final_tables(
-    tables: GovernanceTables, decided: DataFrame, starts: dict[str, int]
-) -> tuple[GovernanceTables, DataFrame, Timeline]:
-    t, created = build_timeline(tables, decided, starts)
-    rid, at = F.col("request_id"), F.col("requested_at")
-    c = created
-
-    employees = tables.employees.unionByName(c["employees"].select(
-        F.col("new_id").alias("employee_id"), "first_name", "last_name", "department_id",
-        F.lit(1).alias("allow_access"), at.alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at")))
-    flag_changes = _accepted(decided, "update_access_setting").select("request_id", "employee_id", "allow_access", at.alias("updated_at")).unionByName(
-        _accepted(decided, "restrict_access").where(F.col("restricted_employee_id").isNull()).select(
-            "request_id", "employee_id", F.when(F.col("restrict_all") == 1, 0).otherwise(1).alias("allow_access"),
-            at.alias("updated_at")))
-    employees = _overlay(employees, "employee_id", _last_by(flag_changes, "employee_id"), ["allow_access", "updated_at"])
-    employees = employees.join(_accepted(decided, "remove_employee").select("employee_id"), "employee_id", "left_anti")
-
-    departments = tables.departments.unionByName(c["departments"].select(
-        F.col("new_id").alias("department_id"), "name", "manager_id", "parent_id"))
-
-    resources = tables.resources.unionByName(c["resources"].select(
-        F.col("new_id").alias("resource_id"), "title", "owner_id", at.alias("created_at"),
-        F.lit(None).cast("timestamp_ntz").alias("updated_at")))
-    retitled = _last_by(_accepted(decided, "create_resource_version").select(
-        "request_id", "resource_id", "title", at.alias("updated_at")), "resource_id")
-    resources = _overlay(resources, "resource_id", retitled, ["title", "updated_at"])
-    resources = _alive(resources, t.resources, "resource_id")
-
-    grants = tables.resource_access.unionByName(c["resource_access"].select(
-        F.col("new_id").alias("access_id"), "resource_id", "employee_id", "granted_by",
-        at.alias("granted_at"), F.col("flag_value").alias("is_manager_granted")))
-    grants = _alive(grants, t.grants, "access_id")
-
-    restrictions = tables.access_restrictions.unionByName(c["access_restrictions"].select(
-        F.col("new_id").alias("restriction_id"), "employee_id", "restricted_employee_id", at.alias("created_at")))
-    restrictions = _alive(restrictions, t.restrictions, "restriction_id")
-
-    numbered = c["resource_versions"].withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("resource_id").orderBy("request_id")))
-    tops = tables.resource_versions.groupBy("resource_id").agg(F.max("version_number").alias("_top"))
-    numbered = numbered.join(tops, "resource_id", "left").withColumn(
-        "version_number", F.coalesce("_top", F.lit(0)) + F.col("_rank"))
-    versions = tables.resource_versions.unionByName(numbered.select(
-        F.col("new_id").alias("version_id"), "resource_id", "title", "content", "version_number",
-        at.alias("created_at"), F.col("employee_id").alias("created_by")))
-
-    categories = tables.resource_categories.unionByName(c["resource_categories"].select(
-        F.col("new_id").alias("category_id"), "name", "description"))
-    renamed = _last_by(_accepted(decided, "update_category").select("request_id", "category_id", "name", "description"), "category_id")
-    known = t.categories.select("category_id", "v_from", "v_to")
-    renamed = renamed.join(known, "category_id").where(_visible(rid)).drop("v_from", "v_to")
-    categories = _overlay(categories, "category_id", renamed, ["name", "description"])
-    categories = _alive(categories, t.categories, "category_id")
-
-    mappings = tables.resource_category_mapping.unionByName(c["resource_category_mapping"].select(
-        F.col("new_id").alias("mapping_id"), "resource_id", "category_id", at.alias("assigned_at"),
-        F.col("employee_id").alias("assigned_by")))
-    mappings = _alive(mappings, t.mappings, "mapping_id")
-
-    tags = tables.tags.unionByName(c["tags"].select(F.col("new_id").alias("tag_id"), "name"))
-    rtags = tables.resource_tags.unionByName(c["resource_tags"].select(
-        F.col("new_id").alias("resource_tag_id"), "resource_id", "tag_id", at.alias("assigned_at"),
-        F.col("employee_id").alias("assigned_by")))
-
-    comments = tables.resource_comments.unionByName(c["resource_comments"].select(
-        F.col("new_id").alias("comment_id"), "resource_id", "employee_id", "comment_text",
-        at.alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("updated_at")))
-    edits = _last_by(_accepted(decided, "update_comment").select(
-        "request_id", "comment_id", "comment_text", at.alias("updated_at")), "comment_id")
-    comments = _overlay(comments, "comment_id", edits, ["comment_text", "updated_at"])
-
-    files = tables.resource_files.unionByName(c["resource_files"].select(
-        F.col("new_id").alias("file_id"), "resource_id", "file_name", "file_size", "file_type", "file_content",
-        at.alias("uploaded_at"), F.col("employee_id").alias("uploaded_by")))
-
-    audit = feed_audit_rows(decided, c, numbered)
-    numbered_audit = conform(
-        assign_sequence(audit, "request_id", "log_id", starts["logs"]), "logs")
-    final = tables.replace(**{
-        name: conform(df, name) for name, df in {
-            "employees": employees, "departments": departments, "resources": resources,
-            "resource_access": grants, "access_restrictions": restrictions,
-            "resource_versions": versions, "resource_categories": categories,
-            "resource_category_mapping": mappings, "tags": tags, "resource_tags": rtags,
-            "resource_comments": comments, "resource_files": files,
-        }.items()
-    }, logs=tables.logs.unionByName(numbered_audit))
-    return final, numbered_audit, t
-
-
-def feed_audit_rows(decided: DataFrame, created: dict[str, DataFrame], numbered_versions: DataFrame) -> DataFrame:
-    """One audit entry per accepted request of the twenty-two logged commands."""
-    ok = decided.where(F.col("status") == ACCEPTED)
-    new_id = {
-        "add_department": created["departments"], "add_child_department": created["departments"],
-        "add_employee": created["employees"], "create_category": created["resource_categories"],
-        "add_resource": created["resources"], "grant_resource_access": created["resource_access"],
-        "add_access_restriction": created["access_restrictions"], "create_tag": created["tags"],
-        "add_comment": created["resource_comments"], "attach_file": created["resource_files"],
-    }
-    ids = None
-    for cmd, df in new_id.items():
-        part = df.where(F.col("command") == cmd).select("request_id", "new_id")
-        ids = part if ids is None else ids.unionByName(part)
-    ok = ok.join(ids, "request_id", "left").join(
-        numbered_versions.select("request_id", F.col("version_number").alias("_vnum")), "request_id", "left")
+def feed_audit_rows(decided: DataFrame, versions: DataFrame) -> DataFrame:
+    """One audit entry per accepted request of the twenty-two logged commands; ``versions`` are the new ones."""
+    numbers = versions.select(F.col("version_id").alias("new_id"), F.lit("create_resource_version").alias("command"),
+                              F.col("version_number").alias("_vnum"))
+    ok = decided.where("error_code is null").join(numbers, ["command", "new_id"], "left")
     c = F.col
     spec = {
         # command: (action_type, entity_type, entity_id, performed_by, details)
@@ -895,8 +199,8 @@ def feed_audit_rows(decided: DataFrame, created: dict[str, DataFrame], numbered_
                                     text("created new version ", c("_vnum"))),
         "add_resource_category": ("add", "category", c("category_id"), c("employee_id"),
                                   text("added category to resource ", c("resource_id"))),
-        "remove_resource_category": ("remove", "category", c("category_id"), c("employee_id"),
-                                     text("removed category from resource ", c("resource_id"))),
+        "remove_resource_category": ("remove", "category", c("v.b"), c("employee_id"),
+                                     text("removed category from resource ", c("v.a"))),
         "add_comment": ("add", "comment", c("new_id"), c("employee_id"),
                         text("added comment to resource ", c("resource_id"))),
         "update_comment": ("update", "comment", c("comment_id"), c("employee_id"), F.lit("comment updated")),
@@ -921,43 +225,34 @@ def feed_audit_rows(decided: DataFrame, created: dict[str, DataFrame], numbered_
         pick(1).alias("entity_type"),
         pick(2).cast("long").alias("entity_id"),
         pick(3).cast("long").alias("performed_by"),
-        c("requested_at").alias("performed_at"),
+        "requested_at",
         pick(4).alias("details"),
     )
 
 
 # --- the job ------------------------------------------------------------------
 
-FEED_COMPLETE_MARKER = "_FEED_APPLIED"
 
+def apply_command_requests_job(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Apply the feed stored under ``source`` and save the results under ``target``; return the outcomes.
 
-def apply_command_requests_job(spark, source: str, target: str) -> DataFrame:
-    """Apply the feed stored under ``source`` and write the results under ``target``.
-
-    Writes ``outcomes``, ``quarantine``, ``audit`` and a ``tables/<name>``
-    snapshot of every governance table, then a completion marker.  A rerun
-    after a stop finds the marker and returns the written outcomes instead
-    of applying any request again; a run stopped before the marker simply
-    rewrites the same deterministic result.
+    Writes ``changes`` (new, changed and deleted rows per table), ``outcomes``,
+    ``quarantine`` and ``audit``, and then the new version of every changed table
+    to ``target/tables``.  Everything decided is saved before the tables are touched,
+    and merging it twice changes nothing more, so a job that was stopped goes on where
+    it was and no request takes effect twice.
     """
-    import os
-
-    from grantwise.plans.feed import split_feed as _split
-    from grantwise.sources.tables import load_requests, load_tables
-
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(os.path.join(target, FEED_COMPLETE_MARKER))
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(marker):
-        return spark.read.parquet(os.path.join(target, "outcomes"))
-    requests = load_requests(spark, source, normalize=False)
-    result = apply_feed(load_tables(spark, source), requests)
-    result.outcomes.write.mode("overwrite").parquet(os.path.join(target, "outcomes"))
-    _split(requests)[1].write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
-    result.audit.write.mode("overwrite").parquet(os.path.join(target, "audit"))
-    for name, df in result.tables.items():
-        df.write.mode("overwrite").parquet(os.path.join(target, "tables", f"{name}.parquet"))
-    fs.create(marker, True).close()
+    if not exists(spark, os.path.join(target, "decided")):
+        tables = load_tables(spark, source)
+        result = apply_feed(tables, load_requests(spark, source, normalize=False))
+        write_table(result.outcomes, os.path.join(target, "outcomes"))
+        write_table(result.quarantined, os.path.join(target, "quarantine"))
+        write_table(result.audit, os.path.join(target, "audit"))
+        save_changes(tables, result.changes | {"logs": TableChange(inserted=result.audit)}, os.path.join(target, "changes"))
+        mark(spark, os.path.join(target, "decided"))
+    if not exists(spark, os.path.join(target, "merged")):
+        merge_changes(load_tables(spark, source), os.path.join(target, "changes"), os.path.join(target, "tables"))
+        mark(spark, os.path.join(target, "merged"))
     return spark.read.parquet(os.path.join(target, "outcomes"))
 
 
@@ -970,9 +265,5 @@ def feed_outcome_summary(outcomes: DataFrame) -> DataFrame:
 
 def write_deduplicated_links(tables: GovernanceTables, target: str) -> None:
     """Write the four link tables keeping only the earliest row of each repeated pair."""
-    import os
-
-    from grantwise.operators.audits import deduplicated_links
-
     for table, df in deduplicated_links(tables).items():
         df.write.mode("overwrite").parquet(os.path.join(target, f"{table}.parquet"))

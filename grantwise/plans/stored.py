@@ -273,14 +273,11 @@ COMMAND_JOBS = {
 }
 
 
-def run_command(spark: SparkSession, path: str, command: str):
-    """Decide the stored feed's ``command`` requests against the stored tables."""
-    return COMMAND_JOBS[command](load_tables(spark, path), load_requests(spark, path))
-
-
 def apply_command(spark: SparkSession, path: str, command: str) -> DataFrame:
     """Apply one command's batch, save it in a fresh folder of the session's checkpoint folder, return the outcomes."""
-    return _batches.write_batch(run_command(spark, path, command), _batches.fresh_folder(spark, command))
+    tables = load_tables(spark, path)
+    result = COMMAND_JOBS[command](tables, load_requests(spark, path))
+    return _batches.write_batch(tables, result, _batches.fresh_folder(spark, command))
 
 
 def grant_resource_access(spark: SparkSession, path: str) -> DataFrame:
@@ -384,10 +381,9 @@ def write_command_batches(spark: SparkSession, path: str) -> DataFrame:
     tables, requests = load_tables(spark, path), load_requests(spark, path)
 
     def saved(command: str) -> DataFrame:
-        target = _batches.fresh_folder(spark, command)
         result = COMMAND_JOBS[command](tables, requests)
-        _batches.write_batch(result, target)
-        return _batches.batch_changes(tables, requests, command, result.changed, target)
+        _batches.write_batch(tables, result, _batches.fresh_folder(spark, command))
+        return _batches.batch_changes(tables, command, result)
 
     with ThreadPoolExecutor(max_workers=4) as pool:  # batches are independent
         changes = list(pool.map(saved, COMMAND_JOBS))
@@ -404,11 +400,11 @@ def assign_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
-    """Rows that each command's batch inserts or updates, with defaults filled and times stamped."""
+    """Rows that each command's batch inserts or updates, with the defaults and times they got."""
     tables, requests = load_tables(spark, path), load_requests(spark, path)
 
     def saved(command: str) -> DataFrame:
-        rows = _batches.written_rows(tables, requests, command, COMMAND_JOBS[command](tables, requests))
+        rows = _batches.written_rows(tables, command, COMMAND_JOBS[command](tables, requests))
         return _batches.write_table(rows, _batches.fresh_folder(spark, f"{command}-rows"))
 
     with ThreadPoolExecutor(max_workers=4) as pool:  # batches are independent
@@ -416,7 +412,8 @@ def apply_defaults(spark: SparkSession, path: str) -> DataFrame:
 
 
 def apply_command_requests(spark: SparkSession, path: str) -> DataFrame:
-    return _replay.apply_feed(load_tables(spark, path), load_requests(spark, path, normalize=False)).outcomes
+    """Apply the whole feed and save tables, audit rows, outcomes and quarantined requests in a fresh folder."""
+    return _replay.apply_command_requests_job(spark, path, _batches.fresh_folder(spark, "feed"))
 
 
 def audit_log(spark: SparkSession, path: str) -> DataFrame:
@@ -460,4 +457,5 @@ def deduplicated_link_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def feed_outcome_summary(spark: SparkSession, path: str) -> DataFrame:
-    return _replay.feed_outcome_summary(apply_command_requests(spark, path))
+    applied = _replay.apply_feed(load_tables(spark, path), load_requests(spark, path, normalize=False))
+    return _replay.feed_outcome_summary(applied.outcomes)

@@ -8,6 +8,9 @@ machine-local folder.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +33,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return it with a short plan."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder by column and return it as read back.
+
+    For wide rows of which later steps need a few columns each.
+    """
+    location = os.path.join(checkpoint_dir(df.sparkSession), "grantwise-tables", uuid.uuid4().hex)
+    df.write.parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)

@@ -175,6 +175,32 @@ FOREIGN_KEYS: dict[tuple[str, str], str] = {
     ("logs", "performed_by"): "employees",
 }
 
+# When a column is filled: in any case, where it is NULL, or where a row comes without it.
+ALWAYS, IF_NULL, IF_OMITTED = "always", "if null", "if omitted"
+# The time at which a row is inserted or updated.
+NOW = object()
+
+# Values that inserted and updated rows get by themselves: table -> column -> (when, value).
+DEFAULTS: dict[str, dict[str, dict[str, tuple[str, object]]]] = {
+    "insert": {
+        "employees": {"created_at": (ALWAYS, NOW), "allow_access": (IF_OMITTED, 1)},
+        "resources": {"created_at": (ALWAYS, NOW)},
+        "resource_comments": {"created_at": (ALWAYS, NOW)},
+        "resource_access": {"granted_at": (IF_NULL, NOW), "is_manager_granted": (IF_OMITTED, 0)},
+        "access_restrictions": {"created_at": (IF_NULL, NOW)},
+        "resource_versions": {"created_at": (IF_NULL, NOW)},
+        "resource_category_mapping": {"assigned_at": (IF_NULL, NOW)},
+        "resource_tags": {"assigned_at": (IF_NULL, NOW)},
+        "resource_files": {"uploaded_at": (IF_NULL, NOW)},
+        "logs": {"performed_at": (IF_OMITTED, NOW)},
+    },
+    "update": {
+        "employees": {"updated_at": (ALWAYS, NOW)},
+        "resources": {"updated_at": (ALWAYS, NOW)},
+        "resource_comments": {"updated_at": (ALWAYS, NOW)},
+    },
+}
+
 # The twenty-four governance commands of the feed.
 COMMANDS: tuple[str, ...] = (
     "grant_resource_access",

@@ -3,15 +3,18 @@
 import os
 import tempfile
 
+import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from grantwise.operators.history import grant_history
+from grantwise.plans import replay
 from grantwise.plans.replay import apply_command_requests_job, apply_feed
+from grantwise.plans.store import load_store, merge_changes
 from grantwise.sources.tables import load_requests, load_tables
-from grantwise.streaming.apply import stream_command_requests
-from grantwise.streaming.feed import stream_dedupe_requests, stream_request_counts_hourly
+from grantwise.streaming.apply import current_tables, start_feed_application, stream_outcomes
+from grantwise.streaming.feed import read_feed_stream, stream_dedupe_requests, stream_request_counts_hourly
 from tests.sequential_model import Model
 from tests.test_commands import TABLES
 
@@ -68,25 +71,46 @@ def test_audit_has_one_row_per_logged_acceptance(feed_result):
     assert audit.where("action_type IS NULL OR entity_type IS NULL OR details IS NULL").count() == 0
 
 
-def test_job_writes_once_and_resumes(spark, small):
+def rows_of(tables):
+    return {name: sorted(map(repr, rows.collect())) for name, rows in tables.items()}
+
+
+def test_job_saves_the_tables_and_resumes(spark, small, feed_result, monkeypatch):
+    """A job stopped between deciding and merging goes on with what it had decided."""
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    first = {tuple(r) for r in apply_command_requests_job(spark, small, target).collect()}
-    again = {tuple(r) for r in apply_command_requests_job(spark, small, target).collect()}
-    assert first == again
-    assert spark.read.parquet(os.path.join(target, "tables", "resource_access.parquet")).count() > 0
-
-
-def test_stream_matches_batch_however_split(spark, small, feed_result):
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    table = pq.read_table(os.path.join(small, "requests.parquet"))
-    cut = table.num_rows // 2
-    pq.write_table(table.slice(0, cut), os.path.join(folder, "part-0.parquet"))
-    pq.write_table(table.slice(cut), os.path.join(folder, "part-1.parquet"))
-    # Files arrive in order of their modification times, which may be equal for two quick writes.
-    os.utime(os.path.join(folder, "part-0.parquet"), (1_700_000_000, 1_700_000_000))
-    streamed = {tuple(r) for r in stream_command_requests(spark, folder, small, max_files_per_trigger=1).collect()}
-    batch = {tuple(r) for r in feed_result.outcomes.collect()}
-    assert streamed == batch
+
+    def stopped(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken:
+        broken.setattr(replay, "merge_changes", stopped)
+        with pytest.raises(InterruptedError):
+            apply_command_requests_job(spark, small, target)
+    with monkeypatch.context() as broken:
+        broken.setattr(replay, "apply_feed", stopped)  # nothing may be decided again
+        outcomes = {tuple(r) for r in apply_command_requests_job(spark, small, target).collect()}
+        assert outcomes == {tuple(r) for r in apply_command_requests_job(spark, small, target).collect()}
+    assert outcomes == {tuple(r) for r in feed_result.outcomes.collect()}
+    given = load_tables(spark, small)
+    expected = rows_of(feed_result.tables)
+    assert rows_of(load_store(spark, os.path.join(target, "tables"), given)) == expected
+    merge_changes(given, os.path.join(target, "changes"), os.path.join(target, "tables"))  # as after a stop while merging
+    assert rows_of(load_store(spark, os.path.join(target, "tables"), given)) == expected
+
+
+def test_stream_equals_batch_in_any_order(spark, small, feed_result):
+    """Requests arrive shuffled in three files, with a restart after the first."""
+    folder, output, checkpoint = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(3))
+    feed = pq.read_table(os.path.join(small, "requests.parquet"))
+    feed = feed.take(np.random.default_rng(4).permutation(feed.num_rows))
+    for part in range(3):
+        pq.write_table(feed.slice(part * 100, 100 if part < 2 else None), os.path.join(folder, f"part-{part}.parquet"))
+        if part == 1:
+            continue
+        stream = read_feed_stream(spark, folder, 1)
+        start_feed_application(spark, stream, small, output, checkpoint, {"availableNow": True}).awaitTermination()
+    assert {tuple(r) for r in stream_outcomes(spark, output).collect()} == {tuple(r) for r in feed_result.outcomes.collect()}
+    assert rows_of(current_tables(spark, small, output)) == rows_of(feed_result.tables)
 
 
 def test_stream_dedupe_and_hourly_counts(spark, small):
