@@ -61,7 +61,7 @@ def _merged(rows: DataFrame, name: str, written: DataFrame, deleted: DataFrame)
 
 def with_changes(tables: GovernanceTables, folder: str) -> GovernanceTables:
     """The tables with the changes saved in ``folder`` applied; neither is written again."""
-    spark = SparkSession.getActiveSession()
+    spark = tables.departments.sparkSession
     return tables.replace(**{
         name: _merged(tables[name], name, *saved_change(spark, folder, name)) for name in names_in(spark, folder) if name in SCHEMAS
     })
@@ -76,7 +76,7 @@ def merge_changes(tables: GovernanceTables, folder: str, store: str) -> list[str
 
     A table that the store does not hold yet is taken from ``tables`` and written whole.
     """
-    spark = SparkSession.getActiveSession()
+    spark = tables.departments.sparkSession
 
     def merge(name: str) -> str | None:
         written, deleted = saved_change(spark, folder, name)
@@ -84,7 +84,9 @@ def merge_changes(tables: GovernanceTables, folder: str, store: str) -> list[str
         named = written.select(key).unionByName(deleted)
         if named.isEmpty():
             return None
-        if exists(spark, os.path.join(location, "_SUCCESS")):
+        # The mark of a complete write tells whether the whole table is there; later writes leave it.
+        mode = "dynamic" if exists(spark, os.path.join(location, "_SUCCESS")) else "static"
+        if mode == "dynamic":
             touched = named.select(part_of(key)).distinct()
             parts = spark.read.parquet(location).join(F.broadcast(touched), "part", "left_semi").where(F.col(key).isNotNull())
             rows = _merged(parts.select(*SCHEMAS[name].names), name, written, deleted).select("*", part_of(key))
@@ -92,7 +94,7 @@ def merge_changes(tables: GovernanceTables, folder: str, store: str) -> list[str
             rows = rows.unionByName(touched, allowMissingColumns=True)
         else:
             rows = _merged(tables[name], name, written, deleted).select("*", part_of(key))
-        writer = rows.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.repartition("part").write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy("part").parquet(location)
         return name
 
