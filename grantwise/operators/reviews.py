@@ -179,3 +179,33 @@ def document_catalog(tables: GovernanceTables) -> DataFrame:
             F.coalesce("reader_count", F.lit(0)).cast("long").alias("reader_count"),
         )
     )
+
+
+def route_grant_requests(tables: GovernanceTables, requests: DataFrame) -> DataFrame:
+    """Whom to ask for a document: per requested document and employee, who could grant it now, or what blocks it.
+
+    Returns resource_id, employee_id, blocked_by (-20007: the employee refuses all grants,
+    -20009: holds one already), manager_id and owner_id.  The owner cannot help an
+    employee who refuses the owner's grants, unless the owner is the manager too.
+    """
+    asked = requests.where(F.col("command") == "grant_resource_access").select("resource_id", "employee_id").distinct()
+    people = tables.employees.join(tables.departments.select("department_id", "manager_id"), "department_id", "left")
+    known = asked.join(people.select("employee_id", "allow_access", "manager_id"), "employee_id").join(
+        tables.resources.select("resource_id", "owner_id"), "resource_id")
+    held = tables.resource_access.join(asked, ["resource_id", "employee_id"], "left_semi").select("resource_id", "employee_id").distinct()
+    refused = tables.access_restrictions.select("employee_id", F.col("restricted_employee_id").alias("owner_id")).join(
+        known, ["employee_id", "owner_id"], "left_semi").distinct()
+    exists = tables.employees.select("employee_id")
+    judged = (
+        known.join(held.withColumn("_held", F.lit(True)), ["resource_id", "employee_id"], "left")
+        .join(refused.withColumn("_refused", F.lit(True)), ["employee_id", "owner_id"], "left")
+        .join(exists.select(F.col("employee_id").alias("manager_id"), F.lit(True).alias("_manager")), "manager_id", "left")
+        .join(exists.select(F.col("employee_id").alias("owner_id"), F.lit(True).alias("_owner")), "owner_id", "left")
+    )
+    blocked = F.when(F.col("allow_access") == 0, "-20007").when(F.col("_held"), "-20009")
+    may_own = F.col("_refused").isNull() | F.coalesce(F.col("owner_id") == F.col("manager_id"), F.lit(False))
+    return judged.withColumn("blocked_by", blocked).select(
+        "resource_id", "employee_id", "blocked_by",
+        F.when(F.col("blocked_by").isNull() & F.col("_manager"), F.col("manager_id")).alias("manager_id"),
+        F.when(F.col("blocked_by").isNull() & F.col("_owner") & may_own, F.col("owner_id")).alias("owner_id"),
+    )

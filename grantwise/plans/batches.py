@@ -23,6 +23,11 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "grantwise-jobs", name, uuid.uuid4().hex)
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """The folder that all runs of a job share, under the session's checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "grantwise-jobs", name)
+
+
 def write_batch(tables: GovernanceTables, result: CommandResult, target: str, store: str | None = None) -> DataFrame:
     """Save a command batch that was applied to ``tables`` and return its outcomes.
 

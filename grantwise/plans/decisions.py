@@ -165,7 +165,7 @@ def _given_facts(t: GovernanceTables) -> DataFrame:
         (t.tags, [_fact("tag", "tag_id"), _fact("tag name", "0", name="lower(name)")]),
         (t.resource_tags, [_fact("tagged", "resource_id", "tag_id"), *link]),
         (t.resource_comments, [
-            _fact("comment", "comment_id", values=("employee_id",)), _fact("children", "resource_id"), _fact("cites", "employee_id"),
+            _fact("comment", "comment_id", values=("employee_id", "resource_id")), _fact("children", "resource_id"), _fact("cites", "employee_id"),
         ]),
     ]
     return reduce(DataFrame.unionByName, [_rows_of(rows, _array(*facts)) for rows, facts in parts])
@@ -227,7 +227,7 @@ def _effects() -> dict[str, str]:
             _fact("children", "v.a", n="-1"), _fact("cites", "v.c", n="-1")),
         "create_tag": _array(_fact("tag", "new_id"), _fact("tag name", "0", name="lower_name")),
         "add_tag_to_resource": _array(_fact("tagged", "resource_id", "tag_id"), *link),
-        "add_comment": _array(_fact("comment", "new_id", values=("employee_id",)), *link),
+        "add_comment": _array(_fact("comment", "new_id", values=("employee_id", "resource_id")), *link),
     }
 
 
@@ -353,7 +353,7 @@ def _decision() -> list[Column]:
     """The columns that decide a request with its ``facts``."""
     pair = flag(c("restrict_all") == 1) & c("restricted_employee_id").isNotNull() & ~_there("refuses")
     manager = flag(_id("employee") == c("granted_by"))
-    named = F.coalesce(*[c("facts")[a]["v"] for a in ("grant", "restriction", "mapping", "department")])
+    named = F.coalesce(*[c("facts")[a]["v"] for a in ("grant", "restriction", "mapping", "department", "comment")])
     total = F.coalesce(c("facts")["refuses"]["n"], c("facts")["category"]["n"], F.lit(0))
     return [
         c("request_id"),

@@ -30,7 +30,8 @@ class FeedResult:
     """Outcome per distinct request, the changes to the tables and the new audit rows.
 
     ``rejections`` (request_id, command, error_code, missing) also tells which
-    person a rejected request named in vain.  ``grants`` holds every grant
+    person a rejected request named in vain.  ``decided`` are the requests of known
+    commands, whole and with what was decided.  ``grants`` holds every grant
     there ever was, with the requests that created and ended it.  ``tables`` are
     the given tables with the changes and audit rows applied.
     """
@@ -38,6 +39,7 @@ class FeedResult:
     outcomes: DataFrame
     rejections: DataFrame
     quarantined: DataFrame
+    decided: DataFrame
     grants: DataFrame
     tables: GovernanceTables
     changes: dict[str, TableChange]
@@ -70,6 +72,7 @@ def apply_feed(tables: GovernanceTables, requests: DataFrame, used_ids: dict[str
         outcomes=outcomes,
         rejections=decided.where("error_code is not null").select("request_id", "command", "error_code", "missing"),
         quarantined=quarantined,
+        decided=decided,
         grants=grants,
         tables=apply_changes(tables, changes | {"logs": TableChange(inserted=audit)}),
         changes=changes,

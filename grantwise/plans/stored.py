@@ -20,8 +20,10 @@ from grantwise.operators.commands import organization as _org
 from grantwise.operators.search import search_resources as _search
 from grantwise.plans import batches as _batches
 from grantwise.plans import feed as _feed
+from grantwise.plans import feed_reports as _feed_reports
 from grantwise.plans import publish as _publish
 from grantwise.plans import replay as _replay
+from grantwise.plans import store as _store
 from grantwise.sources import ingest as _ingest
 from grantwise.streaming import apply as _stream_apply
 from grantwise.streaming import feed as _stream_feed
@@ -203,7 +205,7 @@ def removal_blockers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def document_catalog(spark: SparkSession, path: str) -> DataFrame:
-    catalog = reviews.document_catalog(load_tables(spark, path))
+    catalog = reviews.document_catalog(load_tables(spark, path, normalize=False))  # texts as stored
     return _batches.write_table(catalog, _batches.fresh_folder(spark, "catalog"))
 
 
@@ -432,12 +434,32 @@ def grant_history(spark: SparkSession, path: str) -> DataFrame:
     return _batches.write_table(held, _batches.fresh_folder(spark, "grant-history"))
 
 
+def export_feed_changes(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the whole feed, save new rows and deleted ids per table, and list what changed."""
+    tables = load_tables(spark, path)
+    applied = _replay.apply_feed(tables, load_requests(spark, path, normalize=False))
+    _store.save_changes(tables, applied.changes, _batches.fresh_folder(spark, "feed-changes"))
+    return _feed_reports.feed_changes_by_row(tables, applied)
+
+
+def notify_document_owners(spark: SparkSession, path: str) -> DataFrame:
+    tables = load_tables(spark, path)
+    applied = _replay.apply_feed(tables, load_requests(spark, path, normalize=False))
+    notices = _feed_reports.notify_document_owners(tables, applied)
+    return _batches.write_table(notices, _batches.fresh_folder(spark, "notices"))
+
+
+def route_grant_requests(spark: SparkSession, path: str) -> DataFrame:
+    return reviews.route_grant_requests(load_tables(spark, path), load_requests(spark, path))
+
+
 def ingest_governance_tables(spark: SparkSession, path: str) -> DataFrame:
     return _ingest.ingest_governance_tables(spark, path, _batches.fresh_folder(spark, "ingested"))
 
 
 def publish_access_reports(spark: SparkSession, path: str) -> DataFrame:
-    return _publish.publish_access_reports(spark, load_tables(spark, path), _batches.fresh_folder(spark, "reports"))
+    """Publish the reports where every run does, so that a complete run takes the place of the one before."""
+    return _publish.publish_access_reports(spark, load_tables(spark, path), _batches.shared_folder(spark, "reports"))
 
 
 def stream_dedupe_requests(spark: SparkSession, path: str) -> DataFrame:

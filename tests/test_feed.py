@@ -10,6 +10,7 @@ import pytest
 
 from grantwise.operators.history import grant_history
 from grantwise.plans import replay
+from grantwise.plans.feed_reports import feed_changes_by_row, notify_document_owners
 from grantwise.plans.replay import apply_command_requests_job, apply_feed
 from grantwise.plans.store import load_store, merge_changes
 from grantwise.sources.tables import load_requests, load_tables
@@ -134,3 +135,33 @@ def test_outcome_summary_counts_every_request(feed_result):
     assert sum(r["requests"] for r in rows) == feed_result.outcomes.count()
     assert all(r["error_code"] is None for r in rows if r["status"] == "accepted")
     assert {r["error_code"] for r in rows if r["status"] == "invalid"} <= {"UNKNOWN_COMMAND"}
+
+
+def test_feed_changes_turn_the_given_tables_into_the_final_ones(spark, small, feed_result):
+    given = load_tables(spark, small)
+    changes = feed_changes_by_row(given, feed_result).toPandas()
+    for name, change in feed_result.changes.items():
+        key = change.inserted.columns[0]
+        old, new = ({r[key]: r.asDict() for r in tables[name].collect()} for tables in (given, feed_result.tables))
+        mine = changes[changes["table_name"] == name]
+        assert set(mine.loc[mine["change"] == "deleted", "row_id"]) == set(old) - set(new), name
+        assert len(mine[mine["change"] == "inserted"]) == len(set(new) - set(old)), name
+        updated = {i: sorted(c for c in old[i] if old[i][c] != new[i][c]) for i in set(old) & set(new) if old[i] != new[i]}
+        rows = mine[mine["change"] == "updated"]
+        assert {i: list(c) for i, c in zip(rows["row_id"], rows["changed_columns"])} == updated, name
+
+
+def test_owners_hear_what_others_did(spark, small, feed_result):
+    notices = notify_document_owners(load_tables(spark, small), feed_result).toPandas()
+    requests = pd.read_parquet(os.path.join(small, "requests.parquet")).drop_duplicates("request_id").set_index("request_id")
+    accepted = {r["request_id"] for r in feed_result.outcomes.where("status = 'accepted'").collect()}
+    owners = {r["resource_id"]: r["owner_id"] for r in load_tables(spark, small).resources.collect()}
+    assert set(notices["request_id"]) <= accepted and notices["request_id"].is_unique
+    about = {"grant_resource_access": "granted_by", "create_resource_version": "employee_id", "add_comment": "employee_id"}
+    for command, actor in about.items():
+        rows = requests[(requests["command"] == command) & requests.index.isin(accepted)]
+        expected = {i for i, r in rows.iterrows() if r["resource_id"] in owners and owners[r["resource_id"]] != r[actor]}
+        assert set(notices.loc[notices["command"] == command, "request_id"]) >= expected
+    revoked = notices[notices["command"].str.startswith("revoke_")]
+    grants = {r["access_id"]: r["resource_id"] for r in load_tables(spark, small).resource_access.collect()}
+    assert all(r.resource_id == grants[requests.loc[r.request_id, "access_id"]] for r in revoked.itertuples())
