@@ -37,6 +37,17 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(location)
 
 
+#: Stands for a missing document id where ids are kept as plain numbers.
+NO_ID = -(1 << 63)
+
+
+def rows_once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each doc_id and text; only rows of repeated ids are shuffled, rows without id all stay."""
+    repeated = stored(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(once)
+
+
 def drawn(doc_id: Column, wanted: int, size: int) -> Column:
     """Whether a document is among about ``wanted`` of ``size``, by the whole 64-bit hash of its id."""
     if size <= wanted:

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +24,12 @@ Q = 8
 #: Edits that a copy may have, as a share of the passage's length. Below 1 / Q, else matches prove nothing.
 EDIT_SHARE = 0.08
 #: Passages are looked for in blocks of so many characters, one pass over the documents each.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 10_000_000
 #: Characters of documents examined at once.
 CHUNK_CHARS = 400_000
 
 LEAK_SCHEMA = "doc_id long, item_id long, start long, stop long, edits int"
-TABLE_BITS = 22
+LEAK_TYPES = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()]
 
 
 def normalised(text: str | None) -> str:
@@ -76,9 +76,9 @@ def alignment(passage: np.ndarray, text: np.ndarray, first: int, width: int, mos
 
 @dataclass
 class PassageIndex:
-    """Where each q-gram occurs in a bounded block of passages."""
+    """Where each q-gram occurs in a bounded block of passages; shorter ones are looked for as whole words."""
 
-    items: np.ndarray
+    items: list[int]
     passages: list[np.ndarray]
 
     def __post_init__(self) -> None:
@@ -88,18 +88,21 @@ class PassageIndex:
         hashes = [_gram_hashes(p) for p in self.passages]
         grams = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
         order = np.argsort(grams, kind="stable")
-        self.passage = np.repeat(np.arange(len(hashes)), [len(h) for h in hashes])[order]
-        self.place = np.concatenate([np.arange(len(h)) for h in hashes] or [np.zeros(0, np.int64)])[order]
+        self.passage = np.repeat(np.arange(len(hashes), dtype=np.int32), [len(h) for h in hashes])[order]
+        self.place = np.concatenate([np.arange(len(h), dtype=np.int32) for h in hashes] or [np.zeros(0, np.int32)])[order]
         self.grams, self.begin = np.unique(grams[order], return_index=True)
         self.begin = np.append(self.begin, len(grams))
-        self.maybe = np.zeros(1 << TABLE_BITS, dtype=bool)
-        self.maybe[self.grams >> np.uint64(64 - TABLE_BITS)] = True
+        # A table of first bits, mostly empty, in which most of a text's q-grams are not found.
+        self.unused_bits = np.uint64(64 - max(22, len(self.grams).bit_length() + 2))
+        self.maybe = np.zeros(1 << (64 - int(self.unused_bits)), dtype=bool)
+        self.maybe[self.grams >> self.unused_bits] = True
         self.longest = int(lengths.max(initial=0))
+        self.short = [(i, f" {p.tobytes().decode('utf-32-le', 'surrogatepass')} ") for i, p in enumerate(self.passages) if len(p) < Q]
 
     def regions(self, codes: np.ndarray, document: np.ndarray) -> np.ndarray:
         """Rows (document, passage, first diagonal) of the bands with enough matches."""
         hashes = _gram_hashes(codes)
-        at = np.flatnonzero(self.maybe[hashes >> np.uint64(64 - TABLE_BITS)])
+        at = np.flatnonzero(self.maybe[hashes >> self.unused_bits])
         gram = np.minimum(np.searchsorted(self.grams, hashes[at]), len(self.grams) - 1)
         same = self.grams[gram] == hashes[at] if len(self.grams) else np.zeros(0, bool)
         at, gram = at[same], gram[same]
@@ -108,18 +111,19 @@ class PassageIndex:
         entry = np.arange(total) - np.repeat(np.cumsum(times) - times, times) + np.repeat(self.begin[gram], times)
         at, passage = np.repeat(at, times), self.passage[entry]
         band = (at - self.place[entry] + self.longest) // (self.budget[passage] + 1)
-        key = (document[at].astype(np.int64) << 44) | (passage.astype(np.int64) << 24) | band
-        bands, matches = np.unique(key, return_counts=True)
+        pairs, pair = np.unique(document[at].astype(np.int64) * len(self.passages) + passage, return_inverse=True)
+        bands, matches = np.unique((pair.astype(np.int64) << 32) | band, return_counts=True)
         following = np.searchsorted(bands, bands + 1)
         next_matches = np.where(
             (following < len(bands)) & (bands[np.minimum(following, len(bands) - 1)] == bands + 1) if len(bands) else False,
             matches[np.minimum(following, len(bands) - 1)] if len(bands) else 0,
             0,
         )
-        passage = (bands >> 24) & 0xFFFFF
-        found = bands[matches + next_matches >= self.least[passage]]
-        passage = (found >> 24) & 0xFFFFF
-        return np.column_stack([found >> 44, passage, (found & 0xFFFFFF) * (self.budget[passage] + 1) - self.longest])
+        found, total = pairs[bands >> 32], matches + next_matches
+        passage = found % len(self.passages)
+        enough = total >= self.least[passage]
+        diagonal = (bands & 0xFFFFFFFF) * (self.budget[passage] + 1) - self.longest
+        return np.column_stack([found // len(self.passages), passage, diagonal])[enough]
 
     def leaks(self, texts: list[str]) -> list[tuple[int, int, int, int, int]]:
         """(text number, passage number, start, stop, edits) of the best copy of each passage in each text."""
@@ -137,6 +141,11 @@ class PassageIndex:
             found = alignment(self.passages[passage], codes[text], diagonal - int(begins[text]) - budget, 4 * budget + 2, budget)
             if found and (not known or found[0] < known[0]):
                 best[text, passage] = (found[0], max(0, found[1] - len(self.passages[passage])), found[1])
+        for p, words in self.short:
+            for t, text in enumerate(texts):
+                start = f" {text} ".find(words)
+                if start >= 0:
+                    best[t, p] = (0, start, start + len(words) - 2)
         return [(t, p, start, stop, edits) for (t, p), (edits, start, stop) in best.items()]
 
 
@@ -146,16 +155,16 @@ def _passage_blocks(benchmark: DataFrame) -> Iterator[PassageIndex]:
     rows = benchmark.where(F.col("text").isNotNull()).select("item_id", "text").distinct().toLocalIterator()
     for row in rows:
         codes = _codes(normalised(row["text"]))
-        if len(codes) < Q:
+        if not len(codes):
             continue
         items.append(row["item_id"])
         passages.append(codes)
         size += len(codes)
         if size >= BLOCK_CHARS:
-            yield PassageIndex(np.array(items), passages)
+            yield PassageIndex(items, passages)
             items, passages, size = [], [], 0
     if items:
-        yield PassageIndex(np.array(items), passages)
+        yield PassageIndex(items, passages)
 
 
 def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
@@ -174,23 +183,25 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and passage: the best copy's ``start`` and ``stop`` in
     the document with single spaces, and its number of edits.  Documents
-    without a passage have no row.  Passages of fewer than eight characters
-    and null texts match nothing.
+    without a passage have no row.  Passages of fewer than eight characters are
+    found where they are whole words, unchanged; null and empty ones match nothing.
     """
     spark = docs.sparkSession
     found = spark.createDataFrame([], LEAK_SCHEMA)
     for block in _passage_blocks(benchmark):
-        index = spark.sparkContext.broadcast(block)
+        index = spark.sparkContext.broadcast(vars(block))  # plain arrays, which executors can read without this package
 
-        def find(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            block = index.value
+        def find(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            block = PassageIndex.__new__(PassageIndex)
+            vars(block).update(index.value)
             for batch in batches:
-                ids, texts = batch["doc_id"].to_numpy(), [normalised(t or None) for t in batch["text"]]
+                ids, texts = batch["doc_id"].to_pylist(), [normalised(t.as_py()) for t in batch["text"]]
                 for begin, chunk in _chunks(texts):
                     leaks = [(ids[begin + t], block.items[p], *rest) for t, p, *rest in block.leaks(chunk)]
-                    yield pd.DataFrame(leaks, columns=["doc_id", "item_id", "start", "stop", "edits"])
+                    columns = [pa.array(c, k) for c, k in zip(zip(*leaks), LEAK_TYPES)] if leaks else [pa.array([], k) for k in LEAK_TYPES]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "stop", "edits"])
 
-        found = found.unionByName(docs.select("doc_id", "text").mapInPandas(find, LEAK_SCHEMA))
+        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(find, LEAK_SCHEMA))
     return found
 
 

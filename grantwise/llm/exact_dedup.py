@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantwise.llm.corpus import FREQUENT_SHARE, stored
+from grantwise.llm.corpus import FREQUENT_SHARE, rows_once, stored
 
 #: White space that never tells two texts apart: space, tab, line feed, vertical
 #: tab, form feed and carriage return.
@@ -57,6 +57,9 @@ def exact_duplicates(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) ->
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller doc_id holds."""
+    """``docs`` without the rows whose text another row with a smaller doc_id holds.
+
+    Of rows that repeat an id and its text one stays; rows without an id all stay.
+    """
     dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return rows_once(docs.join(dropped, "doc_id", "left_anti").select(docs.columns))

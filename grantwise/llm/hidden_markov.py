@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantwise.llm.chains import Layout, forward, forward_backward
-from grantwise.llm.corpus import stored
+from grantwise.llm.corpus import NO_ID, stored
 
 STATES = 8
 #: Baum-Welch passes over all training documents, after a start from a small sample.
@@ -75,7 +75,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
                 found = (text or "").encode().lower().split()
                 found.append(b"")
                 tokens.append(np.fromiter(map(words.__getitem__, found), dtype=np.uint32, count=len(found)))
-                ids.append(doc_id)
+                ids.append(NO_ID if doc_id is None else int(doc_id))
                 held.append(bool(out))
                 size += len(text or "")
                 if size >= BLOCK_CHARS:
@@ -86,7 +86,7 @@ def _blocks(docs: DataFrame, held_out: Column) -> DataFrame:
         if ids:
             yield block()
 
-    return docs.select("doc_id", "text", held_out.alias("held_out")).mapInPandas(number, BLOCK_SCHEMA)
+    return docs.select(F.col("doc_id").cast("string"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInPandas(number, BLOCK_SCHEMA)
 
 
 def _encode(blocks: DataFrame, words: DataFrame, totals: dict) -> DataFrame:
@@ -265,5 +265,5 @@ def language_model_scores(docs: DataFrame, held_out: Column, states: int = STATE
             yield batch.drop(columns=["within_class", "classes"]).assign(score=scores)
 
     return encoded.mapInPandas(score, SCORE_SCHEMA).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -14,12 +14,14 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -71,11 +73,28 @@ SMOOTHING = np.array([0.1, 0.2, 0.4, 0.2, 0.1])
 ARTICLE_SHARE = 0.9
 
 
+#: Every tag that ends some open element by being opened.
+CLOSERS = frozenset().union(*CLOSED_BY.values())
+
+
+@dataclass
+class Element:
+    """An element of a page, known by its place in the list of all; 0 is the page itself, around all others."""
+
+    tag: str
+    parent: int
+    path: int  # number of the tags from the root to here, the same for all elements reached by the same tags
+    depth: int
+    in_article: bool  # lies in an article or main element, or is one
+    out: bool  # never content, nor is what lies in it
+    named: int  # the innermost element around it, or itself, whose names tell that it is not the article; -1 if none
+
+
 @dataclass
 class Block:
-    """Text between two block boundaries: (names of the open elements, text) of each node."""
+    """Text between two block boundaries: (element, text) of each node."""
 
-    texts: list[tuple[tuple[str, ...], str]] = field(default_factory=list)
+    texts: list[tuple[int, str]] = field(default_factory=list)
 
 
 @dataclass
@@ -83,8 +102,9 @@ class Named:
     """An element whose class, id or role tells that it is not the article."""
 
     share: float  # of the page's text, up to which it is left out
-    around: tuple[int, ...]  # the named elements it lies in
+    around: int  # the named element it lies in, -1 if none
     size: int = 0
+    within: int = 1  # named elements from this one to the last it holds
 
 
 def _attributes(raw: str) -> dict[str, str]:
@@ -111,43 +131,67 @@ def _named_share(tag: str, attributes: dict[str, str], in_article: bool) -> floa
     return share
 
 
-def _left_out(named: list[Named], total: int) -> set[int]:
-    """Which of the ``named`` elements do not hold most of the page's ``total`` text.
+def _left_out(named: list[Named], total: int) -> list[bool]:
+    """Whether each of the ``named`` elements, or one around it, is left out, as it does not hold most of the page's text.
 
     The plainest names are judged first, and small elements before large ones, each by the text that is left.
     """
-    out = set()
+    for element in reversed(named):  # inner elements come after those around them
+        if element.around >= 0:
+            named[element.around].size += element.size
+            named[element.around].within += element.within
+    out = [False] * len(named)
+    removed = [0] * (len(named) + 1)  # partial sums of the text taken out with each element, by binary ranges
+
+    def removed_before(i: int) -> int:
+        found = 0
+        while i:
+            found += removed[i]
+            i &= i - 1
+        return found
+
     for i in sorted(range(len(named)), key=lambda i: (-named[i].share, named[i].size, -i)):
-        size = named[i].size
+        size = named[i].size - removed_before(i + named[i].within) + removed_before(i)
         if size <= named[i].share * total:
-            out.add(i)
+            out[i] = True
             total -= size
-            for k in (i, *named[i].around):
-                named[k].size -= size
+            k = i + 1
+            while size and k < len(removed):
+                removed[k] += size
+                k += k & -k
+    for i, element in enumerate(named):
+        out[i] = out[i] or (element.around >= 0 and out[element.around])
     return out
 
 
-def content_blocks(page: str) -> list[Block]:
-    """Blocks of text outside the parts that are never content, in page order."""
+def content_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of text outside the parts that are never content, in page order, and all elements of the page."""
     blocks = [Block()]
-    open_tags = []  # (tag, name, numbered if it can hold an article, whether left out, named elements it lies in or is)
+    elements = [Element("", -1, 0, 0, False, False, -1)]
+    paths: dict[tuple[int, str], int] = {}
+    stack = [0]  # the open elements
+    open_count: Counter[str] = Counter()
+    limits: list[int] = []  # places in the stack of elements that others end, or that keep others from being ended
     named: list[Named] = []
-    apart: dict[tuple[int, int], tuple[int, ...]] = {}  # by block and text, the named elements around it
     total = 0
 
     def text(raw: str) -> None:
         nonlocal total
-        if raw and not (open_tags and open_tags[-1][2]):
-            texts = blocks[-1].texts
+        inner = elements[stack[-1]]
+        if raw and not inner.out:
             size = len(raw.strip())
             total += size
-            if open_tags and open_tags[-1][3]:
-                apart[len(blocks) - 1, len(texts)] = open_tags[-1][3]
-                for i in open_tags[-1][3]:
-                    named[i].size += size
-            texts.append((tuple(t[1] for t in open_tags), html.unescape(raw)))
+            if inner.named >= 0:
+                named[inner.named].size += size
+            blocks[-1].texts.append((stack[-1], html.unescape(raw)))
 
-    at = elements = 0
+    def close(place: int) -> None:
+        open_count.subtract(elements[e].tag for e in stack[place:])
+        del stack[place:]
+        while limits and limits[-1] >= place:
+            limits.pop()
+
+    at = 0
     for m in MARKUP.finditer(page):
         text(page[at : m.start()])
         at = m.end()
@@ -159,48 +203,52 @@ def content_blocks(page: str) -> list[Block]:
         if tag in BLOCKS and blocks[-1].texts:
             blocks.append(Block())
         if m["close"]:
-            for i in range(len(open_tags) - 1, -1, -1):
-                if open_tags[i][0] == tag:
-                    del open_tags[i:]
-                    break
+            if open_count[tag] > 0:
+                place = len(stack) - 1
+                while elements[stack[place]].tag != tag:
+                    place -= 1
+                close(place)
             continue
-        for i in range(len(open_tags) - 1, -1, -1):
-            if tag in CLOSED_BY.get(open_tags[i][0], ()):
-                del open_tags[i:]
+        for place in reversed(limits) if tag in CLOSERS else ():
+            if tag in CLOSED_BY.get(elements[stack[place]].tag, ()):
+                close(place)
                 break
-            if open_tags[i][0] in SCOPES:
+            if elements[stack[place]].tag in SCOPES:
                 break
         if tag not in VOID and not m["attributes"].endswith("/"):
-            elements += 1
-            out, around = open_tags[-1][2:] if open_tags else (False, ())
-            in_article = any(t[0] in ("article", "main") for t in open_tags)
-            out = out or tag in NEVER_CONTENT or (tag == "header" and not in_article)
+            around = elements[stack[-1]]
+            in_article = around.in_article
+            out = around.out or tag in NEVER_CONTENT or (tag == "header" and not in_article)
+            innermost = around.named
             if not out and tag not in WHOLE_PAGE and m["attributes"].strip():
                 attributes = _attributes(m["attributes"])
                 out = "hidden" in attributes
                 if share := 0.0 if out else _named_share(tag, attributes, in_article):
-                    named.append(Named(share, around))
-                    around = (*around, len(named) - 1)
-            name = tag if tag not in SCOPES else f"{tag} {elements}"
-            open_tags.append((tag, name, out, around))
+                    named.append(Named(share, innermost))
+                    innermost = len(named) - 1
+            path = paths.setdefault((around.path, tag), len(paths) + 1)
+            in_article = in_article or tag in ("article", "main")
+            if tag in CLOSED_BY or tag in SCOPES:
+                limits.append(len(stack))
+            open_count[tag] += 1
+            elements.append(Element(tag, stack[-1], path, around.depth + 1, in_article, out, innermost))
+            stack.append(len(elements) - 1)
     text(page[at:])
     left_out = _left_out(named, total)
-    for (block, k), around in reversed(apart.items()):
-        if not left_out.isdisjoint(around):
-            del blocks[block].texts[k]
-    return [b for b in blocks if any(t.strip() for _, t in b.texts)]
+    for block in blocks:
+        block.texts = [(e, t) for e, t in block.texts if elements[e].named < 0 or not left_out[elements[e].named]]
+    return [b for b in blocks if any(t.strip() for _, t in b.texts)], elements
 
 
 def main_text(page: str | None) -> str:
     """The article of a page, its blocks joined by line feeds; empty if there is none."""
-    blocks = content_blocks(page or "")
+    blocks, elements = content_blocks(page or "")
     if not blocks:
         return ""
-    paths: dict[tuple[str, ...], list[int]] = {}  # nodes, characters, punctuation
+    paths: dict[int, list[int]] = {}  # nodes, characters, punctuation
     for block in blocks:
-        for path, text in block.texts:
-            kinds = tuple(name.partition(" ")[0] for name in path)
-            counts = paths.setdefault(kinds, [0, 0, 0])
+        for element, text in block.texts:
+            counts = paths.setdefault(elements[element].path, [0, 0, 0])
             for k, n in enumerate((1, len(text.strip()), len(PUNCTUATION.findall(text)))):
                 counts[k] += n
     counts = np.array(list(paths.values()), dtype=np.float64)
@@ -209,24 +257,27 @@ def main_text(page: str | None) -> str:
     scores = smooth[:, 0] * (1 + smooth[:, 1])
     content = {p for p, s in zip(paths, scores, strict=True) if s >= THRESHOLD * scores.max()}
 
-    held: dict[tuple[str, ...], int] = {}
+    held = [0] * len(elements)
     for block in blocks:
-        for path, text in block.texts:
-            if tuple(name.partition(" ")[0] for name in path) in content:
-                for depth in range(len(path) + 1):
-                    if not depth or path[depth - 1].partition(" ")[0] not in TEXT_BLOCKS:
-                        held[path[:depth]] = held.get(path[:depth], 0) + len(text.strip())
-    whole = held.get((), 0)
-    article = max((p for p, n in held.items() if n >= ARTICLE_SHARE * whole and p and " " in p[-1]), key=len, default=())
-    all_of_it = bool(article) and article[-1].partition(" ")[0] not in ("html", "body")
+        for element, text in block.texts:
+            if elements[element].path in content:
+                held[element] += len(text.strip())
+    for element in range(len(elements) - 1, 0, -1):  # inner elements come after those around them
+        held[elements[element].parent] += held[element]
+    large = [
+        e for e, n in enumerate(held)
+        if n >= ARTICLE_SHARE * held[0] and elements[e].tag in SCOPES and elements[e].tag not in TEXT_BLOCKS
+    ]
+    article = max(large, key=lambda e: elements[e].depth, default=0)
+    inside = [False] * len(elements)
+    if elements[article].tag not in ("", "html", "body"):
+        inside[article] = True
+        for element in range(article + 1, len(elements)):
+            inside[element] = inside[elements[element].parent]
 
     found = []
     for block in blocks:
-        kept = [
-            text
-            for path, text in block.texts
-            if (path[: len(article)] == article if all_of_it else tuple(n.partition(" ")[0] for n in path) in content)
-        ]
+        kept = [text for element, text in block.texts if (inside[element] if inside[article] else elements[element].path in content)]
         line = " ".join("".join(kept).split())
         if line:
             found.append(line)
@@ -239,13 +290,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     A null or empty page, or one without an article, has an empty text.
     """
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(page or None) for page in batch["html"]]
-            yield pd.DataFrame(
-                {"page_id": batch["page_id"], "url": batch["url"], "text": texts, "n_chars": [len(t) for t in texts]}
+            texts = [main_text(page.as_py()) for page in batch["html"]]
+            lengths = pa.array([len(t) for t in texts], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch["page_id"], batch["url"], pa.array(texts, pa.string()), lengths], ["page_id", "url", "text", "n_chars"]
             )
 
-    source = pages.select("page_id", "url", "html")
+    source = pages.select("page_id", F.col("url").cast("string"), "html")
     kinds = dict(source.dtypes)
-    return source.mapInPandas(extract, f"page_id {kinds['page_id']}, url string, text string, n_chars long")
+    return source.mapInArrow(extract, f"page_id {kinds['page_id']}, url string, text string, n_chars long")

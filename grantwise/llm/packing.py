@@ -29,7 +29,7 @@ END_ID = 2
 #: Examples from which the next one is chosen.
 POOL = 512
 
-PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+PIECE_SCHEMA = "doc_id string, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
 class Packer:
@@ -152,7 +152,9 @@ def pack_documents(
     if loss_spans:
         ends = F.transform(loss_spans, lambda s: F.array(*[s[c].cast("long") for c in docs.schema[loss_spans].dataType.elementType.names]))
         spans = F.flatten(ends)
-    return docs.select("doc_id", "text", spans.alias("spans")).mapInPandas(pack, PIECE_SCHEMA)
+    # Ids travel as text: next to a missing one, pandas would turn them into inexact numbers.
+    source = docs.select(F.col("doc_id").cast("string"), "text", spans.alias("spans"))
+    return source.mapInPandas(pack, PIECE_SCHEMA).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def piece_digests(pieces: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantwise.llm.components import connected_components
-from grantwise.llm.corpus import join_to_groups, stored
+from grantwise.llm.corpus import join_to_groups, rows_once, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -166,7 +166,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``docs`` with one document, the one with the smallest doc_id, of each group of near duplicates."""
+    """``docs`` with one document, the one with the smallest doc_id, of each group of near duplicates.
+
+    Of rows that repeat an id and its text one stays; rows without an id all stay.
+    """
     near = near_duplicates(docs, shingle_words, max_bits)
     dropped = near.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return rows_once(docs.join(dropped, "doc_id", "left_anti").select(docs.columns))

@@ -74,15 +74,16 @@ class Tokenizers:
             first = end
         return ids + self.a.encode_ordinary(text[first:])
 
-    def encode(self, text: str | None) -> tuple[list[int], list[int]]:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Ids of A and B for the text after a space; none if it is empty or either loses a byte of it."""
+        nothing = np.zeros(0, dtype=np.int32)
         if not text:
-            return [], []
+            return nothing, nothing
         whole = b" " + text.encode()
         a, b = self.encode_a(" " + text), self.b.encode(text)
         if b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
-            return [], []
-        return a, b
+            return nothing, nothing
+        return np.array(a, dtype=np.int32), np.array(b, dtype=np.int32)
 
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, stretch: int = STRETCH) -> tuple[np.ndarray, np.ndarray]:
@@ -133,10 +134,10 @@ def _aligner(folder: str) -> Callable:
         names = [f"{i}{mark}" for mark in (",", "|", ",", ";") for i in range(most)]
         row = TaskContext.get().partitionId() << 40
 
-        def aligned(doc_ids: list, tokens: list[tuple[list[int], list[int]]]) -> pa.RecordBatch:
+        def aligned(doc_ids: list, tokens: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
             nonlocal row
             n_a, n_b = (np.array([len(t[side]) for t in tokens], dtype=np.int64) for side in (0, 1))
-            ids_a, ids_b = (np.fromiter((i for t in tokens for i in t[side]), np.int64) for side in (0, 1))
+            ids_a, ids_b = (np.concatenate([t[side] for t in tokens]).astype(np.int64) for side in (0, 1))
             # Texts follow each other without gaps, so their ends ascend throughout and every text's last one is a cut.
             cut_a, cut_b = common_ends(np.cumsum(size_a[ids_a]), np.cumsum(size_b[ids_b]))
             doc = np.repeat(np.arange(len(tokens)), n_a)[cut_a]

@@ -109,6 +109,8 @@ def test_benchmark_leaks(spark, docs):
     items = spark.createDataFrame([(1, None), (2, ""), (3, "short"), (4, "two three four five six")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"], r["edits"]) for r in decontaminate.benchmark_leaks(docs, items).collect()}
     assert got == ({(3, 4, 0), (4, 4, 0), (5, 4, 0)} if docs.count() else set())
+    words = spark.createDataFrame([(5, "six"), (6, "si")], "item_id long, text string")  # whole words only
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.benchmark_leaks(docs, words).collect()} == {(d, 5) for d, *_ in got}
     assert decontaminate.benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
@@ -118,3 +120,26 @@ def test_pages(spark, docs):
     if got:
         assert got[0] == got[1] == got[2] == ""
         assert got[5] == "one two three four five six"
+
+
+def test_ids_are_kept_next_to_missing_ones(spark):
+    """Ids too large for exact floating-point numbers, in the same batch as a null."""
+    ids = [9007199254740993, None, 9007199254740995]
+    docs = spark.createDataFrame([(i, f"copied passage of words {i}") for i in ids], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([(9007199254740997, "copied passage of words")], "item_id long, text string")
+    pages = docs.selectExpr("doc_id as page_id", "null as url", "text as html")
+    results = [
+        packing.pack_documents(docs), decontaminate.benchmark_leaks(docs, items), hidden_markov.language_model_scores(docs, F.lit(False)),
+        main_text.extract_main_text(pages),
+    ]
+    for result in results:
+        assert {r[0] for r in result.collect()} == set(ids)
+
+
+def test_repeated_rows_stay_once(spark):
+    texts = {1: "a b c d e f g h", 2: "a  b c d e f g h", 3: "quite another text with other words", 4: None}
+    rows = [(i, t, i * 2) for i, t in texts.items()] * 3 + [(3, "the same id with yet another text", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, count long")
+    for dropped in (exact_dedup.drop_exact_duplicates(docs), simhash_dedup.drop_near_duplicates(docs)):
+        kept = sorted((r["doc_id"], r["text"] or "") for r in dropped.collect())
+        assert kept == sorted([(1, texts[1]), (3, texts[3]), (3, rows[-1][1]), (4, "")])
