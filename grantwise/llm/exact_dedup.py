@@ -62,4 +62,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     Of rows that repeat an id and its text one stays; rows without an id all stay.
     """
     dropped = exact_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return rows_once(docs.join(dropped, "doc_id", "left_anti").select(docs.columns))
+    return rows_once(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)

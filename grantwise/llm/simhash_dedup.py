@@ -172,4 +172,4 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     """
     near = near_duplicates(docs, shingle_words, max_bits)
     dropped = near.where("doc_id <> component_id").select("doc_id").distinct()
-    return rows_once(docs.join(dropped, "doc_id", "left_anti").select(docs.columns))
+    return rows_once(docs).join(dropped, "doc_id", "left_anti").select(docs.columns)
