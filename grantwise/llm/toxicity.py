@@ -1,11 +1,14 @@
-"""Toxicity from two class-conditional Kneser-Ney models.
-
-One character model is learned from words of toxic documents, one from words
-of ordinary ones.  An expression is as toxic as the difference of its
-length-normalised log-likelihoods under the two.  Both models back off to the
-same continuation counts, pooled over the classes, so a rare expression that
-neither class knows well scores the same under both.  A document is as toxic
-as its most toxic expression: a few insults in a long text count in full.
+"""Toxicity from class-conditional Kneser-Ney models.
+
+One model is learned from words of toxic documents, one from words of ordinary
+ones.  An expression is as toxic as the difference of its length-normalised
+log-likelihoods under the two.  A word counts once for each different word
+before it, so copies of one document do not make its words look usual in a
+class.  Words that the sample does not know are scored by their characters;
+there, both models back off to the same continuation counts, pooled over the
+classes, so an expression that neither class knows well scores the same under
+both.  A document is as toxic as its most toxic expression:
+a few insults in a long text count in full.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,13 +29,17 @@ from grantwise.llm.remembered import Remembered
 
 #: Labelled documents of each label that the models are fitted on, at most about this many.
 SAMPLE_PER_LABEL = 2000
-#: Share of the sample that fits the curve from expression scores to probabilities, and no counts.
+#: Share of the sample that fits the curve from expression scores to probabilities.
 CURVE_SHARE = 0.3
 ORDER = 5
 #: Up to this many characters, both classes share their counts.
 SHARED_ORDER = 2
 #: The largest discount: what a single document shows is left to the backoff.
 DISCOUNT = 1.0
+#: Discount of the counts of whole words, which already leave out repeated contexts.
+WORD_DISCOUNT = 0.5
+#: A word is known from this many different words before it, in both classes together.
+KNOWN_FROM = 2
 ALPHABET = 200
 #: Expressions remembered at a time; bounds the memory of a task.
 REMEMBERED = 500_000
@@ -44,6 +51,37 @@ def expressions(text: str | None) -> list[str]:
     return EXPRESSION.findall((text or "").lower())
 
 
+def continuations(texts: Iterable[str | None]) -> Counter:
+    """For each word, the number of different words before it (the start of a text is one)."""
+    pairs = set()
+    for text in texts:
+        words = expressions(text)
+        pairs.update(zip(["", *words], words, strict=False))
+    return Counter(word for _, word in pairs)
+
+
+def word_ratios(toxic: Counter, ordinary: Counter) -> dict[str, float]:
+    """Log-likelihood ratio of each known word, from ``continuations`` of both classes.
+
+    What the discount frees is shared equally by all words that either class has.
+    """
+    words = toxic + ordinary
+    chances = []
+    for counts in (toxic, ordinary):
+        total, left = max(counts.total(), 1), WORD_DISCOUNT * max(len(counts), 1) / max(len(words), 1)
+        chances.append(lambda word, counts=counts, total=total, left=left: (max(counts[word] - WORD_DISCOUNT, 0) + left) / total)
+    return {w: math.log(chances[0](w) / chances[1](w)) for w, n in words.items() if n >= KNOWN_FROM}
+
+
+def fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+    """(level, rise) of the straight line nearest to ``y`` over ``x``; the identity if ``x`` does not vary."""
+    spread = np.var(x) if len(x) else 0.0
+    if not spread:
+        return 0.0, 1.0
+    rise = np.mean((x - x.mean()) * (y - y.mean())) / spread
+    return float(y.mean() - rise * x.mean()), float(rise)
+
+
 class CharacterModel:
     """Interpolated Kneser-Ney model of the characters of words, with marked word ends.
 
@@ -84,12 +122,15 @@ class CharacterModel:
 class ToxicityModel:
     """Log-likelihood ratios of the class models, and the curve from the worst expression to a probability.
 
-    ``ratio`` has the n-grams that either class has seen.  Any other n-gram has
+    ``words`` has those of known words.  For the characters of others, ``ratio`` has the n-grams that either class has seen.  Any other n-gram has
     the ratio of the one without its first character plus ``backoff``, the ratio
     of what the classes' contexts leave to shorter n-grams.
     """
 
-    def __init__(self, toxic: Counter, ordinary: Counter):
+    def __init__(self, toxic: list[str | None], ordinary: list[str | None]):
+        self.words = word_ratios(continuations(toxic), continuations(ordinary))
+        # Each text counts once for each of its words.
+        toxic, ordinary = (Counter(w for text in texts for w in set(expressions(text))) for texts in (toxic, ordinary))
         classes, shared = (CharacterModel(toxic), CharacterModel(ordinary)), CharacterModel(toxic + ordinary)
         chances: dict[str, tuple[float, float]] = {}
         for gram in sorted({*classes[0].seen, *classes[1].seen}, key=len):
@@ -99,6 +140,8 @@ class ToxicityModel:
         self.ratio = {g: math.log(t / o) for g, (t, o) in chances.items() if len(g) > SHARED_ORDER}
         contexts = {g[:-1] for g in self.ratio}
         self.backoff = {c: math.log(classes[0].left(c) / classes[1].left(c)) for c in contexts}
+        # Known words show how much the characters of a word tell about it.
+        self.level, self.rise = fit_line(np.array([self.excess(w) for w in self.words]), np.array([*self.words.values()]))
         self.slope, self.shift = 0.0, 0.0
 
     def excess(self, word: str) -> float:
@@ -116,9 +159,13 @@ class ToxicityModel:
                 gram = gram[1:]
         return total / (len(word) + 1)
 
-    def worst(self, texts: Iterator[str | None]) -> np.ndarray:
+    def toxicity(self, word: str) -> float:
+        known = self.words.get(word)
+        return self.level + self.rise * self.excess(word) if known is None else known
+
+    def worst(self, texts: Iterable[str | None]) -> np.ndarray:
         """Score of the most toxic expression of each text; 0 without expressions."""
-        known = Remembered(self.excess)
+        known = Remembered(self.toxicity)
         found = []
         for text in texts:
             if len(known) > REMEMBERED:
@@ -126,21 +173,24 @@ class ToxicityModel:
             found.append(max(map(known.__getitem__, expressions(text)), default=0.0))
         return np.array(found)
 
-    def scores(self, texts: Iterator[str | None]) -> np.ndarray:
+    def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts) + self.shift, -30, 30)))
 
 
 def fit_toxicity(texts: list[str | None], labels: np.ndarray) -> ToxicityModel:
-    """Fit to texts labelled 1 (toxic) or 0; each text counts once for each of its words."""
+    """Fit to texts labelled 1 (toxic) or 0.
+
+    The curve is fitted to texts that a first model has not seen; the model returned has seen all.
+    """
     for_curve = np.random.default_rng(0).random(len(texts)) < CURVE_SHARE
-    counts = (Counter(), Counter())
-    for text, label, held in zip(texts, labels, for_curve, strict=True):
-        if not held:
-            counts[int(label)].update(set(expressions(text)))
-    model = ToxicityModel(counts[1], counts[0])
-    chosen = [t for t, held in zip(texts, for_curve, strict=True) if held]
-    model.slope, model.shift = fit_logistic(model.worst(chosen), labels[for_curve], penalty=1e-4)
-    return model
+
+    def model(chosen: np.ndarray) -> ToxicityModel:
+        return ToxicityModel(*([t for t, label, c in zip(texts, labels, chosen, strict=True) if c and label == k] for k in (1, 0)))
+
+    first, whole = model(~for_curve), model(np.ones(len(texts), bool))
+    worst = first.worst(t for t, c in zip(texts, for_curve, strict=True) if c)
+    whole.slope, whole.shift = fit_logistic(worst, labels[for_curve], penalty=1e-4)
+    return whole
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
