@@ -53,6 +53,12 @@ def saved_change(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame
     )
 
 
+def changed_keys(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The keys of all rows of one table that the changes saved in ``folder`` write or delete."""
+    written, deleted = saved_change(spark, folder, name)
+    return written.select(key_column(name)).unionByName(deleted)
+
+
 def _merged(rows: DataFrame, name: str, written: DataFrame, deleted: DataFrame) -> DataFrame:
     key = key_column(name)
     named = written.select(key).unionByName(deleted)

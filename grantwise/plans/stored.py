@@ -442,6 +442,17 @@ def export_feed_changes(spark: SparkSession, path: str) -> DataFrame:
     return _feed_reports.feed_changes_by_row(tables, applied)
 
 
+def constraint_violations_after_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the whole feed, save its changes, and bring the report of broken table rules up to date with them."""
+    tables = load_tables(spark, path)
+    applied = _replay.apply_feed(tables, load_requests(spark, path, normalize=False))
+    folder = _batches.fresh_folder(spark, "feed-changes")
+    _store.save_changes(tables, applied.changes, folder)
+    changed = {name: _store.changed_keys(spark, folder, name) for name in applied.changes if name in constraints.CHECKED_TABLES}
+    report = constraints.recheck_constraints(tables, _store.with_changes(tables, folder), changed, check_constraints(spark, path))
+    return _batches.write_table(report, _batches.fresh_folder(spark, "violations"))
+
+
 def notify_document_owners(spark: SparkSession, path: str) -> DataFrame:
     tables = load_tables(spark, path)
     applied = _replay.apply_feed(tables, load_requests(spark, path, normalize=False))

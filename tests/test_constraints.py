@@ -1,10 +1,13 @@
 """Declared table rules on hand-made rows."""
 
 import datetime as dt
+import os
 
-from grantwise.operators.constraints import check_constraints
+from pyspark.sql import functions as F
+
+from grantwise.operators.constraints import check_constraints, recheck_constraints
 from grantwise.sources.schemas import SCHEMAS
-from grantwise.sources.tables import GovernanceTables, empty_strings_to_null
+from grantwise.sources.tables import GovernanceTables, empty_strings_to_null, load_tables
 
 
 def _bundle(spark, **rows):
@@ -39,3 +42,29 @@ def test_each_rule_is_reported(spark):
         ("tags", 1, "name", "DUPLICATE_KEY"),
         ("tags", 2, "name", "DUPLICATE_KEY"),
     }
+
+
+def test_checking_changed_rows_gives_the_full_report(spark, data_dir):
+    before = load_tables(spark, os.path.join(data_dir, "odd"))
+    people, tags, grants = before.employees, before.tags, before.resource_access
+    found = check_constraints(before).checkpoint()
+    missing = found.where("table_name = 'resource_access' and column_name = 'employee_id'")
+    # A cited employee who was missing appears, others vanish; names and tags start and stop to break rules.
+    cited = grants.join(missing.select(F.col("row_id").alias("access_id")), "access_id").select("employee_id").distinct().checkpoint()
+    lost = F.coalesce(F.col("employee_id") % 5 == 0, F.lit(False))
+    added = people.where(~lost).limit(1).drop("employee_id").crossJoin(cited).select(*people.columns)
+    renamed = F.when(F.col("tag_id") % 4 == 0, F.lit("same")).when(F.col("tag_id") % 4 == 1, F.col("tag_id").cast("string"))
+    after = before.replace(
+        employees=people.where(~lost).withColumn(
+            "first_name", F.when(F.col("employee_id") % 5 == 1, F.lit("x" * 51)).otherwise(F.col("first_name"))
+        ).unionByName(added),
+        tags=tags.withColumn("name", F.coalesce(renamed, "name")),
+    )
+    changed = {
+        "employees": people.where("employee_id % 5 < 2").select("employee_id").unionByName(cited),
+        "tags": tags.where("tag_id % 4 < 2").select("tag_id"),
+    }
+    old, new, got = ({tuple(r) for r in df.collect()} for df in (found, check_constraints(after), recheck_constraints(before, after, changed, found)))
+    assert got == new
+    assert old - new and new - old
+    assert recheck_constraints(before, before, {}, found) is found
