@@ -6,6 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from grantwise.operators.constraints import check_constraints, recheck_constraints
+from grantwise.plans import stored
+from grantwise.plans.store import with_changes
 from grantwise.sources.schemas import SCHEMAS
 from grantwise.sources.tables import GovernanceTables, empty_strings_to_null, load_tables
 
@@ -68,3 +70,17 @@ def test_checking_changed_rows_gives_the_full_report(spark, data_dir):
     assert got == new
     assert old - new and new - old
     assert recheck_constraints(before, before, {}, found) is found
+
+
+def test_report_after_the_feed_is_that_of_the_changed_tables(spark, data_dir, tmp_path, monkeypatch):
+    folders = []
+
+    def folder(spark, name):
+        folders.append(str(tmp_path / f"{name}-{len(folders)}"))
+        return folders[-1]
+
+    monkeypatch.setattr(stored._batches, "fresh_folder", folder)
+    path = os.path.join(data_dir, "odd")
+    got = {tuple(r) for r in stored.constraint_violations_after_feed(spark, path).collect()}
+    (changes,) = [f for f in folders if "feed-changes" in f]
+    assert got == {tuple(r) for r in check_constraints(with_changes(load_tables(spark, path), changes)).collect()}
