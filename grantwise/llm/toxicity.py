@@ -7,8 +7,8 @@ before it, so copies of one document do not make its words look usual in a
 class.  Words that the sample does not know are scored by their characters;
 there, both models back off to the same continuation counts, pooled over the
 classes, so an expression that neither class knows well scores the same under
-both.  A document is as toxic as its most toxic expression:
-a few insults in a long text count in full.
+both.  A document is as toxic as its most toxic expression: a few insults in a
+long text count in full.
 """
 
 from __future__ import annotations
@@ -122,9 +122,11 @@ class CharacterModel:
 class ToxicityModel:
     """Log-likelihood ratios of the class models, and the curve from the worst expression to a probability.
 
-    ``words`` has those of known words.  For the characters of others, ``ratio`` has the n-grams that either class has seen.  Any other n-gram has
-    the ratio of the one without its first character plus ``backoff``, the ratio
-    of what the classes' contexts leave to shorter n-grams.
+    ``words`` has those of known words.  For the characters of others, ``ratio``
+    has the n-grams that either class has seen.  Any other n-gram has the ratio of
+    the one without its first character plus ``backoff``, the ratio of what the
+    classes' contexts leave to shorter n-grams.  ``level`` and ``rise`` put what
+    characters tell on the scale of known words.
     """
 
     def __init__(self, toxic: list[str | None], ordinary: list[str | None]):
