@@ -66,7 +66,8 @@ def test_checking_changed_rows_gives_the_full_report(spark, data_dir):
         "employees": people.where("employee_id % 5 < 2").select("employee_id").unionByName(cited),
         "tags": tags.where("tag_id % 4 < 2").select("tag_id"),
     }
-    old, new, got = ({tuple(r) for r in df.collect()} for df in (found, check_constraints(after), recheck_constraints(before, after, changed, found)))
+    reports = found, check_constraints(after), recheck_constraints(before, after, changed, found)
+    old, new, got = ({tuple(r) for r in df.collect()} for df in reports)
     assert got == new
     assert old - new and new - old
     assert recheck_constraints(before, before, {}, found) is found
