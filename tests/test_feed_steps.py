@@ -1,10 +1,11 @@
-"""What applying a feed stores on its way: texts once."""
+"""What applying a feed stores on its way: texts once, and effects only of requests that are not settled."""
 
 import datetime
 
 import pytest
 
 from grantwise.plans import decisions, replay
+from grantwise.plans.decisions import KEY
 from grantwise.sources.schemas import SCHEMAS
 from tests.test_given_facts import _tables
 
@@ -36,3 +37,9 @@ def test_texts_are_stored_once(applied):
     outcomes, stored = applied
     assert outcomes == [(i, None) for i in range(1, 10)] + [(10, "-20012")]
     assert len([df for df in stored if "comment_text" in df.columns]) == 1
+
+
+def test_effects_of_settled_requests_are_not_worked_out_again(applied):
+    effects = [df for df in applied[1] if df.columns[:8] == ["at", *KEY, "n", "v", "w"]]
+    assert max(df.count() for df in effects) == 10  # the repeated one too, until it is decided again
+    assert effects[-1].count() == 0
